@@ -47,13 +47,13 @@ def snapshot_foreign_key_audit(spark: SparkSession, folder: str) -> DataFrame:
     return A.snapshot_foreign_key_audit(audit_tables(spark, folder))
 
 
-def audit_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+def audit_outcomes(spark: SparkSession, folder: str, reconciliation: rec.Reconciliation | None = None) -> DataFrame:
     """Every audit of a daily run with its violation count and outcome."""
     fk = snapshot_foreign_key_audit(spark, folder)
     sums = {r["check_name"]: int(r["v"]) for r in
             fk.groupBy("check_name").agg(F.sum("child_rows").alias("v")).collect()}
     results = [A.AuditResult(c.check_name, False, sums.get(c.check_name, 0)) for c in A.SNAPSHOT_FOREIGN_KEYS]
-    r = rec.reconcile(spark, folder)
+    r = reconciliation or rec.reconcile(spark, folder)
     unique = {row["check_name"]: int(row["n"]) for row in
               R.reconciliation_unique_audit(r.keys, r.pairs).groupBy("check_name").count()
               .withColumnRenamed("count", "n").collect()}
