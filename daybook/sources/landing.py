@@ -67,10 +67,11 @@ def discover(landing: DataFrame, holidays: DataFrame, feeds: Mapping[str, FeedSp
 
 
 def file_lines(files: DataFrame) -> DataFrame:
-    """Non-blank physical lines of each file: (path, line_index, text, separators, before).
+    """Non-blank physical lines of each file: (path, line_index, text, separators, before, ...).
 
     ``line_index`` is 1 for the header. ``separators`` counts quote-tab-quote in the line,
-    ``before`` sums it over the file's earlier data lines.
+    ``before`` sums it over the file's earlier data lines and ``previous_separators`` is
+    the previous data line's count. All come from one window ordered by line.
     """
     decoded = F.decode(F.col("content"), "ISO-8859-1")
     lines = (files.select("path", F.posexplode(F.split(decoded, "\n")).alias("pos", "raw"))
@@ -82,18 +83,26 @@ def file_lines(files: DataFrame) -> DataFrame:
     numbered = lines.select("path", "pos", "text", seps.alias("separators"),
                             F.row_number().over(by_file).alias("line_index"))
     data_seps = F.when(F.col("line_index") > 1, F.col("separators")).otherwise(F.lit(0))
-    return numbered.withColumn(
-        "before", F.coalesce(F.sum(data_seps).over(by_file.rowsBetween(Window.unboundedPreceding, -1)),
-                             F.lit(0)).cast("long"))
+    return numbered.withColumns({
+        "before": F.coalesce(F.sum(data_seps).over(by_file.rowsBetween(Window.unboundedPreceding, -1)),
+                             F.lit(0)).cast("long"),
+        "previous_separators": F.coalesce(F.lag(data_seps).over(by_file), F.lit(0)).cast("long")})
 
 
 def _strip_outer(fields: Column) -> Column:
-    """Drop the first character of the first field and the last character of the last field."""
+    """Drop the opening quote of the first field and the closing quote of the last field.
+
+    A record whose text does not start (or end) with a quote keeps that character: this
+    happens when a line break inside a record's last field started a new record early.
+    """
     n = F.size(fields)
-    return F.transform(fields, lambda x, i: F.when((i == 0) & (n == 1), F.substring(x, F.lit(2), F.length(x) - 2))
-                       .when(i == 0, F.substring(x, F.lit(2), F.length(x)))
-                       .when(i == n - 1, F.substring(x, F.lit(1), F.length(x) - 1))
-                       .otherwise(x))
+
+    def strip(x: Column, i: Column) -> Column:
+        head = F.when((i == 0) & x.startswith('"'), F.substring(x, F.lit(2), F.length(x))).otherwise(x)
+        return F.when((i == n - 1) & head.endswith('"'),
+                      F.substring(head, F.lit(1), F.length(head) - 1)).otherwise(head)
+
+    return F.transform(fields, strip)
 
 
 def headers(lines: DataFrame) -> DataFrame:
@@ -193,7 +202,9 @@ def records(lines: DataFrame, accepted_paths: DataFrame, heads: DataFrame | None
     data = lines.filter(F.col("line_index") > 1).join(accepted_paths, "path", "left_semi").join(n, "path")
     k = F.col("n_fields") - 1
     rec = F.when(k > 0, F.floor(F.col("before") / k)).otherwise(F.col("line_index") - 2).cast("long")
-    single = F.when(k > 0, (F.pmod(F.col("before"), k) == 0) & (F.col("separators") == k)).otherwise(F.lit(True))
+    starts = (F.col("line_index") == 2) | (F.col("previous_separators") > 0)
+    single = F.when(k > 0, (F.pmod(F.col("before"), k) == 0) & (F.col("separators") == k) & starts) \
+        .otherwise(F.lit(True))
     data = data.select("path", "line_index", "text", rec.alias("rec"), single.alias("single"))
     whole = data.filter("single").select("path", "rec", F.col("text").alias("record_text"))
     parts = (data.filter(~F.col("single"))
