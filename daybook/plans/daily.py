@@ -4,7 +4,8 @@
 2. Rebuild the day's snapshots, replacing exactly that day in each stored table, and
    report transactions the rebuild reads whose process date lies outside the day.
 3. Rebuild cancellation pairs and key statuses in full, run the audit gate, and only then
-   write the reconciliation tables and the effective-transactions table.
+   write the reconciliation tables and the effective-transactions table. A failing
+   blocking audit stops the run here; the report names it.
 4. Overwrite the data-quality violations table for the latest delivered day.
 
 Returns one row per step and table with the number of rows written.
@@ -47,7 +48,12 @@ def run_day(spark: SparkSession, folder: str, warehouse_root: str, day: str | No
 
     r = rec.reconcile(spark, folder, today=today)
     outcomes = audit_jobs.audit_outcomes(spark, folder, r)
-    A.enforce(outcomes)
+    try:
+        A.enforce(outcomes)
+    except A.AuditFailure:
+        for row in outcomes.filter(F.col("outcome") == "FAIL").collect():
+            report.append(("audit", f"blocked by {row['audit_name']}", int(row["violations"])))
+        return report
     store.overwrite(r.pairs, f"{wh.root}/silver/transaction_cancellation_pairs")
     store.overwrite(r.keys, f"{wh.root}/silver/transaction_cancellation_keys")
     store.overwrite(r.effective, f"{wh.root}/gold/transactions_effective", ["process_date"])
