@@ -5,17 +5,20 @@ reverse each other share a sign-blind *match key*; within a key, the n-th positi
 pairs with the n-th negative row. Each key then gets a status, and every transaction an
 effective cancelled flag.
 
-Plan shape: the key filter is a semi-join, the ranking is one window hashed on
-(key, side), pairing is an equi-join on (key, rank), and the key statistics are a
-partial (map-side) aggregation. Nothing is collected to the driver.
+Plan shape: the key filter is a semi-join; the ranking within (key, side) is a global
+sort (``ranking.row_number_within``), so even a key holding a large share of all rows is
+ranked by many tasks; pairing is an equi-join on (key, rank), whose hash spreads a hot
+key by rank; key statistics are partial (map-side) aggregations. Nothing is collected to
+the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.fingerprints import md5_of
+from daybook.operators.ranking import row_number_within
 
 START_DATE = "2026-02-17"
 KEY = "cancel_match_key"
@@ -79,13 +82,13 @@ def cancellation_pairs(enriched: DataFrame) -> DataFrame:
                   .select(KEY, "row_id", "is_cancelled", "description", "time_sequencer",
                           _side().alias("side"))
                   .filter(F.col("side") != 0))
-    order = Window.partitionBy(KEY, "side").orderBy(
-        F.when(F.col("is_cancelled"), 0).otherwise(1),
-        F.coalesce(F.col("description"), F.lit("")),
-        F.col("time_sequencer").asc_nulls_last(),
-        F.col("row_id"))
-    ranked = candidates.withColumn("match_rank", F.row_number().over(order)).select(KEY, "side", "row_id",
-                                                                                     "match_rank")
+    candidates = candidates.withColumns({
+        "__cancel_first": F.when(F.col("is_cancelled"), 0).otherwise(1),
+        "__description": F.coalesce(F.col("description"), F.lit(""))})
+    order = [F.col("__cancel_first").asc(), F.col("__description").asc(),
+             F.col("time_sequencer").asc_nulls_last(), F.col("row_id").asc()]
+    ranked = row_number_within(candidates, [KEY, "side"], order, "match_rank").select(
+        KEY, "side", "row_id", "match_rank")
     pos = ranked.filter(F.col("side") == 1).select(KEY, "match_rank", F.col("row_id").alias("pos_id"))
     neg = ranked.filter(F.col("side") == -1).select(KEY, "match_rank", F.col("row_id").alias("neg_id"))
     paired = pos.join(neg, [KEY, "match_rank"], "inner")
