@@ -27,8 +27,15 @@ _AUDIT_COLUMNS = {
 }
 
 
+PARENTS = {"accounts", "clients", "securities"}
+
+
 def audit_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Key columns of every snapshot over all days, each computed once."""
+    """Key columns of every snapshot over all days.
+
+    Parent tables, read by several checks, are materialized once; each child is read by
+    its own checks only.
+    """
     builders = {
         "accounts": snap.accounts_snapshot, "clients": snap.clients_snapshot,
         "addresses": snap.addresses_snapshot, "associated_parties": snap.associated_parties_snapshot,
@@ -39,7 +46,8 @@ def audit_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     tables = {}
     for name, build in builders.items():
         cols = list(dict.fromkeys(_AUDIT_COLUMNS[name] + [A.DAY]))
-        tables[name] = materialize(build(spark, folder).select(*cols))
+        keys = build(spark, folder).select(*cols)
+        tables[name] = materialize(keys) if name in PARENTS else keys
     return tables
 
 

@@ -15,6 +15,7 @@ and its rerun loads the files again under a new load time.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,7 @@ LEDGER_COLUMNS = ["source_name", "raw_file_metadata_signature", "spec_hash", "ra
 LINEAGE_COLUMNS = ["source_name", "raw_file_metadata_signature", "spec_hash", "target_table_fqn", "run_id",
                    "loaded_at_utc"]
 SYSTEM_COLUMNS = ["__source_file", "__ingested_at", "__data_as_of_date"]
+PARALLEL_FEEDS = 4
 
 
 @dataclass
@@ -100,7 +102,8 @@ def ingest(landing: DataFrame, holiday_rows: DataFrame, ledger_history: DataFram
     load_ts = F.lit(loaded_at).cast("timestamp_ntz")
 
     feeds = [r["source_name"] for r in accepted.select("source_name").distinct().orderBy("source_name").collect()]
-    for feed in feeds:
+
+    def load_feed(feed: str) -> None:
         paths = accepted.filter(F.col("source_name") == feed).select("path", "data_as_of_date")
         columns = _feed_columns(scanned, paths, feed)
         wide = (scanned.feed_table(feed, columns).drop("data_as_of_date", "delivered_at")
@@ -111,6 +114,12 @@ def ingest(landing: DataFrame, holiday_rows: DataFrame, ledger_history: DataFram
                            F.col("data_as_of_date").alias("__data_as_of_date"))
         store.append(rows, warehouse.bronze(feed), ["__data_as_of_date"])
 
+    # Each feed's append is an independent Spark job; submitting them together lets the
+    # scheduler run them side by side. All appends finish before any ledger row is written.
+    with ThreadPoolExecutor(max_workers=max(1, min(len(feeds), PARALLEL_FEEDS))) as pool:
+        for done in [pool.submit(load_feed, feed) for feed in feeds]:
+            done.result()
+
     ledger_rows = accepted.select(
         "source_name", "raw_file_metadata_signature", "spec_hash", F.col("path").alias("raw_file_path"),
         "data_as_of_date", F.col("records").alias("rows_loaded"), F.lit(run_id).alias("run_id"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from daybook.operators import rules as V
 from daybook.operators import snapshots as S
+from daybook.session import materialize
 from daybook.tables import read_table
 
 
@@ -17,13 +18,19 @@ def latest_delivered_day(spark: SparkSession, folder: str) -> str | None:
 
 
 def latest_snapshots(spark: SparkSession, folder: str, today: str = S.TODAY) -> dict[str, DataFrame]:
-    """The four snapshots restricted to the latest day, so each scan reads one day."""
+    """The four snapshots restricted to the latest day, so each scan reads one day.
+
+    One day of each entity is small next to the history; it is materialized once and
+    shared by the scope and all four rule sets.
+    """
     day = latest_delivered_day(spark, folder)
     return {
-        "accounts": S.accounts_snapshot(read_table(spark, folder, "bronze_accounts"), day, day, today),
-        "clients": S.clients_snapshot(read_table(spark, folder, "bronze_clients"), day, day, today),
-        "parties": S.associated_parties_snapshot(read_table(spark, folder, "bronze_parties"), day, day, today),
-        "addresses": S.addresses_snapshot(read_table(spark, folder, "bronze_addresses"), day, day, today),
+        "accounts": materialize(S.accounts_snapshot(read_table(spark, folder, "bronze_accounts"), day, day, today)),
+        "clients": materialize(S.clients_snapshot(read_table(spark, folder, "bronze_clients"), day, day, today)),
+        "parties": materialize(S.associated_parties_snapshot(read_table(spark, folder, "bronze_parties"), day, day,
+                                                             today)),
+        "addresses": materialize(S.addresses_snapshot(read_table(spark, folder, "bronze_addresses"), day, day,
+                                                      today)),
     }
 
 
