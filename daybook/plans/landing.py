@@ -99,15 +99,19 @@ def pending_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def content_hashes(landing: DataFrame) -> DataFrame:
-    """SHA-256 per file and the smallest other path with the same digest."""
+    """SHA-256 per file and the smallest other path with the same digest.
+
+    The two smallest paths per digest come from two ``min`` aggregations, combined map-side,
+    so a digest shared by a great many copies never gathers its files in one task.
+    """
     digests = landing.select("path", "length", F.sha2(F.col("content"), 256).alias("sha256"))
-    same = Window.partitionBy("sha256").orderBy("path")
-    ranked = digests.withColumn("__first", F.first("path").over(same)) \
-        .withColumn("__second", F.nth_value("path", 2).over(same.rowsBetween(Window.unboundedPreceding,
-                                                                             Window.unboundedFollowing)))
-    return ranked.select("path", "length", "sha256",
-                         F.when(F.col("path") == F.col("__first"), F.col("__second"))
-                         .otherwise(F.col("__first")).alias("duplicate_of"))
+    first = digests.groupBy("sha256").agg(F.min("path").alias("__first"))
+    second = (digests.join(first, "sha256").filter(F.col("path") != F.col("__first"))
+              .groupBy("sha256").agg(F.min("path").alias("__second")))
+    return (digests.join(first, "sha256").join(second, "sha256", "left")
+            .select("path", "length", "sha256",
+                    F.when(F.col("path") == F.col("__first"), F.col("__second"))
+                    .otherwise(F.col("__first")).alias("duplicate_of")))
 
 
 def file_content_hashes(spark: SparkSession, folder: str) -> DataFrame:

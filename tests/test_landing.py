@@ -98,3 +98,15 @@ def test_signature_text(spark):
                                "t timestamp")
     got = [r[0] for r in df.select(L.epoch_seconds_text(F.col("t"))).collect()]
     assert got == ["1772430120.045978", "1772430120"]
+
+
+def test_duplicate_copies(spark):
+    from daybook.plans.landing import content_hashes
+    files = {"c.txt": b"same", "a.txt": b"same", "b.txt": b"same", "u.txt": b"unique", "e.txt": b""}
+    got = {r["path"].split("/")[-1]: (r["duplicate_of"].split("/")[-1] if r["duplicate_of"] else None, r["sha256"])
+           for r in content_hashes(listing(spark, files)).collect()}
+    assert got["a.txt"][0] == "b.txt"
+    assert got["b.txt"][0] == "a.txt"
+    assert got["c.txt"][0] == "a.txt"
+    assert got["u.txt"][0] is None
+    assert got["e.txt"] == (None, "e3b0c44298fc1c149afbf4c8996fb92427ae41e4649b934ca495991b7852b855")
