@@ -11,6 +11,8 @@ from daybook.plans import calendar as K
 from daybook.plans import landing as L
 from daybook.plans import reconciliation as P
 from daybook.plans import reconciliation_sql as Q
+from daybook.plans import snapshots as S
+from daybook.plans import snapshots_sql as SQ
 
 SQL_DIR = Path(P.__file__).parent / "sql"
 
@@ -21,6 +23,12 @@ CASES = {
     "cancellation_key_status": (Q.CANCELLATION_KEY_STATUS_SQL, P.cancellation_key_status),
     "transactions_effective": (Q.TRANSACTIONS_EFFECTIVE_SQL, P.transactions_effective),
     "cancellation_status_summary": (Q.CANCELLATION_STATUS_SUMMARY_SQL, P.cancellation_status_summary),
+    "clients_snapshot": (SQ.CLIENTS_SNAPSHOT_SQL, S.clients_snapshot),
+    "accounts_snapshot": (SQ.ACCOUNTS_SNAPSHOT_SQL, S.accounts_snapshot),
+    "addresses_snapshot": (SQ.ADDRESSES_SNAPSHOT_SQL, S.addresses_snapshot),
+    "associated_parties_snapshot": (SQ.ASSOCIATED_PARTIES_SNAPSHOT_SQL, S.associated_parties_snapshot),
+    "securities_snapshot": (SQ.SECURITIES_SNAPSHOT_SQL, S.securities_snapshot),
+    "trades_snapshot": (SQ.TRADES_SNAPSHOT_SQL, S.trades_snapshot),
     "market_holidays": ((SQL_DIR / "market_holidays.sql").read_text(), K.market_holidays),
     "business_day_calendar": ((SQL_DIR / "business_day_calendar.sql").read_text(), K.business_day_calendar),
     "file_content_hashes": ((SQL_DIR / "file_content_hashes.sql").read_text(), L.file_content_hashes),
