@@ -78,3 +78,11 @@ def audit_outcomes(spark: SparkSession, folder: str, reconciliation: rec.Reconci
 
 def snapshot_audit_gate(spark: SparkSession, folder: str) -> DataFrame:
     return audit_outcomes(spark, folder)
+
+
+def crs_party_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Self-certification records whose (client, party sequence) has no associated party that day."""
+    crs = dlv.crs_records_snapshot(spark, folder)
+    parties = snap.associated_parties_snapshot(spark, folder).select("client_code", "sequence_number", A.DAY)
+    return A.composite_fk_same_day(crs, parties, ["client_code", "associated_party_sequence_number"],
+                                   ["client_code", "sequence_number"], "crs_records.associated_party")

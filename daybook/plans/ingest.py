@@ -112,7 +112,7 @@ def ingest(landing: DataFrame, holiday_rows: DataFrame, ledger_history: DataFram
                            file_name(F.col("path")).alias("__source_file"),
                            load_ts.cast("timestamp").alias("__ingested_at"),
                            F.col("data_as_of_date").alias("__data_as_of_date"))
-        store.append(rows, warehouse.bronze(feed), ["__data_as_of_date"])
+        store.append(rows, warehouse.bronze(feed), ["__data_as_of_date"], evolve=True)
 
     # Each feed's append is an independent Spark job; submitting them together lets the
     # scheduler run them side by side. All appends finish before any ledger row is written.
