@@ -19,14 +19,11 @@ def latest_per_key(df: DataFrame, keys: Sequence[str],
 
     ``row_number() == 1`` is planned as a window group limit: Spark keeps the top row of
     each key inside every map task before the shuffle, so a key with many copies sends
-    at most one row per task across the network.
+    at most one row per task across the network. Rows tied on every ordering column may
+    win either way; the order uses only load time and file name so that a query reading
+    a few columns of a snapshot still prunes the rest.
     """
-    if order is None:
-        # Rows tied on load time and file (repeats inside one file) are ordered by a hash
-        # of their values, so the winner never depends on how the data was partitioned.
-        rest = [F.col(f"`{c}`") for c in df.columns if c not in keys]
-        order = newest_first() + [F.xxhash64(*rest).desc()]
-    w = Window.partitionBy(*keys).orderBy(*order)
+    w = Window.partitionBy(*keys).orderBy(*(order or newest_first()))
     return (df.withColumn("__rank", F.row_number().over(w))
               .filter(F.col("__rank") == 1)
               .drop("__rank"))

@@ -26,7 +26,11 @@ def scd_hash(columns: Sequence[str]) -> Column:
 
 
 def snapshot_dates(snapshot: DataFrame) -> DataFrame:
-    """Distinct snapshot dates numbered 1.. with the following date (a day-sized table)."""
+    """Distinct snapshot dates numbered 1.. with the following date.
+
+    One row per day of data, so its size is bounded by the calendar, never by the data
+    volume; joins to it are broadcast.
+    """
     dates = snapshot.select(F.col(DAY).alias("snapshot_date")).filter(F.col("snapshot_date").isNotNull()).distinct()
     w = Window.orderBy("snapshot_date")
     return dates.select("snapshot_date", F.row_number().over(w).alias("snapshot_number"),
@@ -40,7 +44,7 @@ def scd2_history(snapshot: DataFrame, key: str, excluded: Sequence[str] = SYSTEM
     rows = (snapshot.filter(F.col(DAY).isNotNull())
             .select(*[F.col(f"`{c}`") for c in value_columns], scd_hash(value_columns).alias("scd_hash"),
                     F.col(DAY).alias("snapshot_date"))
-            .join(dates.select("snapshot_date", "snapshot_number"), "snapshot_date"))
+            .join(F.broadcast(dates.select("snapshot_date", "snapshot_number")), "snapshot_date"))
     by_key = Window.partitionBy(key).orderBy("snapshot_number")
     prev_number = F.lag("snapshot_number").over(by_key)
     prev_hash = F.lag("scd_hash").over(by_key)
@@ -56,7 +60,7 @@ def scd2_history(snapshot: DataFrame, key: str, excluded: Sequence[str] = SYSTEM
         F.max("snapshot_number").alias("last_number"))
     following = dates.select(F.col("snapshot_number").alias("last_number"),
                              F.col("next_snapshot_date").alias("valid_to"))
-    return (versions.join(following, "last_number", "left")
+    return (versions.join(F.broadcast(following), "last_number", "left")
             .select(*[F.col(key) if c == key else F.col(f"v.`{c}`").alias(c) for c in value_columns],
                     F.col("v.scd_hash").alias("scd_hash"), "valid_from", "valid_to"))
 

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.operators import audits as A
+from daybook.operators import delivered as D
 from daybook.operators import reconcile as R
 from daybook.plans import delivered as dlv
 from daybook.plans import reconciliation as rec
 from daybook.plans import snapshots as snap
+from daybook.plans.landing import scan
 from daybook.session import materialize
 
 # The columns each snapshot contributes to the checks (as child or parent).
@@ -36,12 +38,14 @@ def audit_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     Parent tables, read by several checks, are materialized once; each child is read by
     its own checks only.
     """
+    delivered = scan(spark, folder, ["kyc_information", "restrictions"])
     builders = {
         "accounts": snap.accounts_snapshot, "clients": snap.clients_snapshot,
         "addresses": snap.addresses_snapshot, "associated_parties": snap.associated_parties_snapshot,
-        "kyc": dlv.kyc_snapshot, "positions": snap.positions_snapshot, "securities": snap.securities_snapshot,
-        "restrictions": dlv.restrictions_snapshot, "trades": snap.trades_snapshot,
-        "transactions": snap.transactions_snapshot,
+        "kyc": lambda s, f: D.kyc_snapshot(delivered.feed_table("kyc_information")),
+        "positions": snap.positions_snapshot, "securities": snap.securities_snapshot,
+        "restrictions": lambda s, f: D.restrictions_snapshot(delivered.feed_table("restrictions")),
+        "trades": snap.trades_snapshot, "transactions": snap.transactions_snapshot,
     }
     tables = {}
     for name, build in builders.items():
