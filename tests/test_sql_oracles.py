@@ -23,6 +23,11 @@ CASES = {
     "cancellation_key_status": (Q.CANCELLATION_KEY_STATUS_SQL, P.cancellation_key_status),
     "transactions_effective": (Q.TRANSACTIONS_EFFECTIVE_SQL, P.transactions_effective),
     "cancellation_status_summary": (Q.CANCELLATION_STATUS_SUMMARY_SQL, P.cancellation_status_summary),
+    "enriched_not_null_audit": (Q.ENRICHED_NOT_NULL_AUDIT_SQL, P.enriched_not_null_audit),
+    "reconciliation_unique_audit": (Q.RECONCILIATION_UNIQUE_AUDIT_SQL, P.reconciliation_unique_audit),
+    "pair_net_zero_audit": (Q.PAIR_NET_ZERO_AUDIT_SQL, P.pair_net_zero_audit),
+    "cancellations_pairable_audit": (Q.CANCELLATIONS_PAIRABLE_AUDIT_SQL, P.cancellations_pairable_audit),
+    "late_transaction_report": (Q.LATE_TRANSACTION_REPORT_SQL, P.late_transaction_report),
     "clients_snapshot": (SQ.CLIENTS_SNAPSHOT_SQL, S.clients_snapshot),
     "accounts_snapshot": (SQ.ACCOUNTS_SNAPSHOT_SQL, S.accounts_snapshot),
     "addresses_snapshot": (SQ.ADDRESSES_SNAPSHOT_SQL, S.addresses_snapshot),
