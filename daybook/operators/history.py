@@ -109,6 +109,12 @@ def accounts_as_of(history: DataFrame, start_ds: str, end_ds: str) -> DataFrame:
         "day", "account_number", "client_code", "status", "scd_hash", "valid_from", "valid_to")
 
 
+def midnight_utc(day: Column) -> Column:
+    """The instant a day starts in UTC, whatever the session time zone."""
+    return F.make_timestamp(F.year(day), F.month(day), F.dayofmonth(day), F.lit(0), F.lit(0), F.lit(0),
+                            F.lit("UTC"))
+
+
 def scd_foreign_key_audit(accounts_history: DataFrame, clients_history: DataFrame, start_ds: str,
                           end_ds: str) -> DataFrame:
     """Per day, account versions in effect whose client has no version in effect."""
@@ -118,5 +124,5 @@ def scd_foreign_key_audit(accounts_history: DataFrame, clients_history: DataFram
     clients = (versions_on_days(clients_history.select("client_code", "valid_from", "valid_to"), start_ds, end_ds)
                .filter(F.col("client_code").isNotNull()).select("day", "client_code").distinct())
     return (accounts.join(clients, ["day", "client_code"], "left_anti")
-            .select(F.col("day").alias("__audit_ds"), F.col("day").cast("timestamp").alias("__audit_as_of_ts"),
+            .select(F.col("day").alias("__audit_ds"), midnight_utc(F.col("day")).alias("__audit_as_of_ts"),
                     "account_number", "client_code", "valid_from"))
