@@ -32,7 +32,6 @@ LEDGER_COLUMNS = ["source_name", "raw_file_metadata_signature", "spec_hash", "ra
                   "rows_loaded", "run_id", "loaded_at_utc"]
 LINEAGE_COLUMNS = ["source_name", "raw_file_metadata_signature", "spec_hash", "target_table_fqn", "run_id",
                    "loaded_at_utc"]
-SYSTEM_COLUMNS = ["__source_file", "__ingested_at", "__data_as_of_date"]
 PARALLEL_FEEDS = 4
 
 
