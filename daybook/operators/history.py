@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 DAY = "__data_as_of_date"
 SYSTEM_COLUMNS = ("__ingested_at", DAY)
-NULL_SENTINEL = "\u0000<NULL>\u0000"
+NULL_SENTINEL = "\u2400"  # SYMBOL FOR NULL: no Latin-1 feed text can contain it
 
 
 def scd_hash(columns: Sequence[str]) -> Column:

@@ -1,4 +1,6 @@
-"""Reference SQL (DuckDB dialect) for the bronze-fed snapshots, used to test the Spark jobs.
+"""Reference SQL (DuckDB dialect) for the bronze-fed snapshots and their SCD2 histories.
+
+Used to test the Spark jobs.
 
 The helpers write one cast each as SQL text; each constant is a complete query over the
 bronze tables registered as views under their names, over all days, with today 2026-03-04.
@@ -88,7 +90,7 @@ def _snapshot(table: str, columns: list[tuple[str, str]], keys: list[str], where
             f"QUALIFY row_number() OVER (PARTITION BY {part} ORDER BY __ingested_at DESC, __source_file DESC) = 1")
 
 
-CLIENTS_SNAPSHOT_SQL = _snapshot("bronze_clients", [
+_CLIENT_COLUMNS = [
     ("client_code", _int("client_code")), ("client_id", "client_id"), ("status_code", "status_code"),
     ("status", _status("status_code")), ("ia_code", "ia_code"),
     ("recipient_type_code", _int("recipient_type_code")),
@@ -110,12 +112,13 @@ CLIENTS_SNAPSHOT_SQL = _snapshot("bronze_clients", [
     ("household_id", _int("household_id")), ("verification_id", "verification_id"),
     ("consolidate", _bool("consolidate")), ("branch_code", "branch_code"),
     ("open_date", _date("open_date")), ("close_date", _date("close_date")), ("is_dormant", _bool("is_dormant")),
-], ["client_code", "__data_as_of_date"])
+]
+CLIENTS_SNAPSHOT_SQL = _snapshot("bronze_clients", _CLIENT_COLUMNS, ["client_code", "__data_as_of_date"])
 
 _ACCOUNT_DATES = ["opened_date", "closed_date", "inception_date_override", "crm2_inception_date", "last_activity_date",
                   "last_interest_date", "last_roi_date", "last_statement_date", "last_seg_date", "last_trade_date"]
 
-ACCOUNTS_SNAPSHOT_SQL = _snapshot("bronze_accounts", [
+_ACCOUNT_COLUMNS = [
     ("account_number", _account("account_number")), ("client_code", _int("client_code")), ("ia_code", "ia_code"),
     ("short_name", "short_name"), ("status", _status("status")),
     ("account_type_code", _int(_part("account_type", 1))),
@@ -143,7 +146,8 @@ ACCOUNTS_SNAPSHOT_SQL = _snapshot("bronze_accounts", [
 ] + [(d, _date(d, "%m/%d/%Y" if d == "inception_date_override" else "%m/%d/%y")) for d in _ACCOUNT_DATES] + [
     ("use_spouses_birthdate", "use_spouses_birthdate"), ("open_items", _bool("open_items")),
     ("closed_reason", "closed_reason"), ("check_credit", _bool("check_credit")),
-], ["account_number", "__data_as_of_date"])
+]
+ACCOUNTS_SNAPSHOT_SQL = _snapshot("bronze_accounts", _ACCOUNT_COLUMNS, ["account_number", "__data_as_of_date"])
 
 _ADDRESS_TEXT = ["unit_number", "unit_type", "civic_number", "street", "street_type", "direction", "city", "province",
                  "postal_code", "country", "mail_mode", "mail_box", "mail_id", "mail_station", "station_name",
@@ -199,3 +203,40 @@ TRADES_SNAPSHOT_SQL = _snapshot("bronze_trades", [
     ("other_side_account_number", _account("other_side_account_number")), ("cusip", _cusip("cusip")),
     ("process_date", _date("process_date")), ("quantity", _num("quantity")),
 ], ["trade_number", "process_date"])
+
+
+def _history(snapshot_sql: str, key: str, columns: list[str]) -> str:
+    """Type 2 history over a snapshot query: versions of unchanged hash on consecutive snapshot dates."""
+    hashed = ", ".join(f"coalesce(CAST({c} AS VARCHAR), chr(9216))" for c in columns)
+    listed = ", ".join(f"f.{c}" for c in columns)
+    return f"""WITH snap AS (
+{snapshot_sql}
+),
+hashed AS (SELECT *, md5(concat_ws('|', {hashed})) AS scd_hash FROM snap WHERE __data_as_of_date IS NOT NULL),
+dates AS (
+    SELECT d, row_number() OVER (ORDER BY d) AS n, lead(d) OVER (ORDER BY d) AS next_d
+    FROM (SELECT DISTINCT __data_as_of_date AS d FROM hashed)
+),
+numbered AS (SELECT h.*, t.n FROM hashed h JOIN dates t ON h.__data_as_of_date = t.d),
+flagged AS (
+    SELECT *, CASE WHEN lag(n) OVER w IS NULL OR lag(n) OVER w <> n - 1 OR lag(scd_hash) OVER w <> scd_hash
+                   THEN 1 ELSE 0 END AS starts
+    FROM numbered WINDOW w AS (PARTITION BY {key} ORDER BY n)
+),
+versioned AS (
+    SELECT *, sum(starts) OVER (PARTITION BY {key} ORDER BY n ROWS UNBOUNDED PRECEDING) AS v FROM flagged
+),
+firsts AS (SELECT * FROM versioned QUALIFY row_number() OVER (PARTITION BY {key}, v ORDER BY n) = 1),
+lasts AS (SELECT {key}, v, max(n) AS last_n FROM versioned GROUP BY {key}, v)
+SELECT {listed}, f.scd_hash, f.__data_as_of_date AS valid_from, t.next_d AS valid_to
+FROM firsts f
+JOIN lasts l ON f.{key} IS NOT DISTINCT FROM l.{key} AND f.v = l.v
+JOIN dates t ON t.n = l.last_n"""
+
+
+def _names(snapshot_sql_columns: list[tuple[str, str]]) -> list[str]:
+    return [name for name, _ in snapshot_sql_columns]
+
+
+ACCOUNT_HISTORY_SCD2_SQL = _history(ACCOUNTS_SNAPSHOT_SQL, "account_number", _names(_ACCOUNT_COLUMNS))
+CLIENT_HISTORY_SCD2_SQL = _history(CLIENTS_SNAPSHOT_SQL, "client_code", _names(_CLIENT_COLUMNS))
