@@ -240,3 +240,24 @@ def _names(snapshot_sql_columns: list[tuple[str, str]]) -> list[str]:
 
 ACCOUNT_HISTORY_SCD2_SQL = _history(ACCOUNTS_SNAPSHOT_SQL, "account_number", _names(_ACCOUNT_COLUMNS))
 CLIENT_HISTORY_SCD2_SQL = _history(CLIENTS_SNAPSHOT_SQL, "client_code", _names(_CLIENT_COLUMNS))
+
+QUALITY_SCOPE_SQL = f"""WITH accounts AS (
+{ACCOUNTS_SNAPSHOT_SQL}
+),
+clients AS (
+{CLIENTS_SNAPSHOT_SQL}
+),
+latest AS (SELECT max(__data_as_of_date) AS d FROM accounts),
+scoped AS (
+    SELECT a.* FROM accounts a JOIN latest l ON a.__data_as_of_date = l.d
+    WHERE a.account_number LIKE '0%' AND a.account_number NOT LIKE '091%' AND a.account_number NOT LIKE '093%'
+      AND a.status = 'ACTIVE' AND a.account_type IS NOT NULL AND a.account_type <> 'COD'
+)
+SELECT s.account_number, s.client_code, substr(s.account_number, 1, 3) AS account_number_prefix,
+       right(s.account_number, 1) AS account_number_suffix,
+       s.portfolio_type = 'Managed' AS is_managed, s.portfolio_type = 'SMA' AS is_sma,
+       s.portfolio_type = 'Fee-Based' AS is_fee_based, s.portfolio_type = 'Commission' AS is_commission,
+       s.sub_type_code IS NOT NULL AS is_registered,
+       EXISTS (SELECT 1 FROM clients c JOIN latest l ON c.__data_as_of_date = l.d
+               WHERE c.client_code = s.client_code) AS has_client
+FROM scoped s"""

@@ -9,6 +9,7 @@ import pytest
 
 from daybook.plans import calendar as K
 from daybook.plans import history as H
+from daybook.plans import quality as DQ
 from daybook.plans import landing as L
 from daybook.plans import reconciliation as P
 from daybook.plans import reconciliation_sql as Q
@@ -37,6 +38,7 @@ CASES = {
     "trades_snapshot": (SQ.TRADES_SNAPSHOT_SQL, S.trades_snapshot),
     "account_history_scd2": (SQ.ACCOUNT_HISTORY_SCD2_SQL, H.account_history_scd2),
     "client_history_scd2": (SQ.CLIENT_HISTORY_SCD2_SQL, H.client_history_scd2),
+    "quality_scope": (SQ.QUALITY_SCOPE_SQL, DQ.quality_scope),
     "market_holidays": ((SQL_DIR / "market_holidays.sql").read_text(), K.market_holidays),
     "business_day_calendar": ((SQL_DIR / "business_day_calendar.sql").read_text(), K.business_day_calendar),
     "file_content_hashes": ((SQL_DIR / "file_content_hashes.sql").read_text(), L.file_content_hashes),
