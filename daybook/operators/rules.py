@@ -274,7 +274,7 @@ def party_rules(accounts: DataFrame, clients: DataFrame, parties: DataFrame) ->
         mismatch("PRIMARY_PROCESSING_RECORD_004", "residence_code", "residence code"),
         mismatch("PRIMARY_PROCESSING_RECORD_005", "birth_date", "birth date"),
     ]
-    entity_id = F.concat_ws(" - ", A("client_code").cast("string"), A("sequence_number").cast("string"))
+    entity_id = F.concat(A("client_code").cast("string"), F.lit(" - "), A("sequence_number").cast("string"))
     return rule_fanout(df, rules, "ASSOCIATED_PARTY_CODING", "associated_party", entity_id)
 
 
@@ -297,7 +297,7 @@ def address_rules(accounts: DataFrame, clients: DataFrame, addresses: DataFrame)
                              F.when(A("province").isNull(), F.lit("province")),
                              F.when(A("postal_code").isNull(), F.lit("postal code"))), ".")),
     ]
-    entity_id = F.concat_ws(" - ", A("client_code").cast("string"), A("sequence_number").cast("string"))
+    entity_id = F.concat(A("client_code").cast("string"), F.lit(" - "), A("sequence_number").cast("string"))
     return rule_fanout(df, rules, "ADDRESS_CODING", "address", entity_id)
 
 

@@ -69,3 +69,13 @@ def test_matches_reference_sql(spark, duck, name):
     got = sorted((_plain(tuple(r)) for r in df.collect()), key=repr)
     assert [d[0] for d in result.description] == df.columns
     assert got == want
+
+
+def test_rule_violations_match_reference_sql(spark, duck):
+    from collections import Counter
+
+    from daybook.plans import quality
+    con, folder = duck
+    want = Counter(tuple(r) for r in con.execute(SQ.RULE_VIOLATIONS_SQL).fetchall())
+    got = Counter(tuple(r) for r in quality.client_data_quality_report(spark, folder).drop("message").collect())
+    assert got == want
