@@ -123,3 +123,22 @@ def test_summary_counts_every_row(spark, small):
     rec = P.reconcile(spark, small)
     summary = R.status_summary(rec.effective).agg(F.sum("row_count")).first()[0]
     assert summary == rec.enriched.count()
+
+
+def test_results_do_not_depend_on_partitioning(spark, small):
+    def run():
+        rec = P.reconcile(spark, small)
+        pairs = {tuple(r) for r in rec.pairs.collect()}
+        flags = sorted((r["row_id"], r["is_cancelled_effective"], r["cancellation_recon_status"] or "")
+                       for r in rec.effective.collect())
+        return pairs, flags
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        one = run()
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        many = run()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert one == many
