@@ -105,3 +105,36 @@ def boolean(c: Column | str, true_values: tuple[str, ...] | None = None,
         return F.when(raw.isNull(), F.lit(None).cast("boolean")).otherwise(
             ~norm.isin([t.upper() for t in false_values]))
     return raw.try_cast("boolean")
+
+
+def from_spec(c: Column | str, caster: str | None, today: str | dt.date = "2026-03-04") -> Column:
+    """The lenient cast a feed spec names for a column, e.g. ``"date, pivot, pivot_year_short=50"``.
+
+    Casters: ``integer``; ``decimal`` with at most one of ``positive_suffix``,
+    ``negative_suffix``, ``positive_prefix``, ``negative_prefix``; ``date`` with
+    ``prefer_past``, ``prefer_future`` or ``pivot`` (and ``pivot_year_short``); ``boolean``
+    with optional ``true_values`` / ``false_values`` (``|``-separated). No caster keeps the text.
+    """
+    if not caster:
+        return col(c)
+    parts = [p.strip() for p in caster.split(",")]
+    kind, flags = parts[0], parts[1:]
+    options = dict(p.split("=", 1) for p in flags if "=" in p)
+    words = {p for p in flags if "=" not in p}
+    if kind == "integer":
+        return integer(c)
+    if kind == "decimal":
+        for key, value in options.items():
+            side, where = key.split("_", 1)
+            positive = value if side == "positive" else None
+            negative = value if side == "negative" else None
+            return decimal(c, positive_marker=positive, negative_marker=negative, suffix=(where == "suffix"))
+        return decimal(c)
+    if kind == "date":
+        mode = "pivot" if "pivot" in words else "prefer_future" if "prefer_future" in words else "prefer_past"
+        return date(c, mode=mode, pivot=int(options.get("pivot_year_short", 25)), today=today)
+    if kind == "boolean":
+        trues = tuple(options["true_values"].split("|")) if "true_values" in options else None
+        falses = tuple(options["false_values"].split("|")) if "false_values" in options else None
+        return boolean(c, trues, falses)
+    raise ValueError(f"unknown caster: {caster}")
