@@ -11,6 +11,7 @@ from daybook.plans import calendar as K
 from daybook.plans import history as H
 from daybook.plans import quality as DQ
 from daybook.plans import landing as L
+from daybook.plans import landing_sql as LQ
 from daybook.plans import reconciliation as P
 from daybook.plans import reconciliation_sql as Q
 from daybook.plans import snapshots as S
@@ -42,6 +43,7 @@ CASES = {
     "market_holidays": ((SQL_DIR / "market_holidays.sql").read_text(), K.market_holidays),
     "business_day_calendar": ((SQL_DIR / "business_day_calendar.sql").read_text(), K.business_day_calendar),
     "file_content_hashes": ((SQL_DIR / "file_content_hashes.sql").read_text(), L.file_content_hashes),
+    "landing_file_discovery": (LQ.LANDING_FILE_DISCOVERY_SQL, L.landing_file_discovery),
 }
 
 
