@@ -47,3 +47,29 @@ SELECT d.path, d.source_name, d.file_name, d.length, d.modification_time, d.file
                  rtrim(lpad(CAST(epoch_us(d.modification_time) % 1000000 AS VARCHAR), 6, '0'), '0')
        END AS raw_file_metadata_signature
 FROM dated d LEFT JOIN previous p ON d.file_date = p.file_date"""
+
+_OWN_HASHES = ",\n        ".join(f"('{spec.name}', '{spec.spec_hash()}')" for spec in FEEDS.values())
+
+PENDING_FILES_SQL = f"""WITH discovered AS (
+{LANDING_FILE_DISCOVERY_SQL}
+),
+current_hash AS (
+    SELECT source_name, arg_max(spec_hash, loaded_at_utc) AS spec_hash FROM load_ledger GROUP BY source_name
+),
+own AS (
+    SELECT * FROM (VALUES
+        {_OWN_HASHES}
+    ) AS t(source_name, own_hash)
+),
+hashes AS (
+    SELECT o.source_name, coalesce(c.spec_hash, o.own_hash) AS spec_hash
+    FROM own o LEFT JOIN current_hash c ON o.source_name = c.source_name
+)
+SELECT d.path, d.source_name, d.raw_file_metadata_signature, h.spec_hash,
+       EXISTS (SELECT 1 FROM load_ledger l WHERE l.source_name = d.source_name AND l.raw_file_path = d.path)
+           AS is_reload
+FROM discovered d JOIN hashes h ON d.source_name = h.source_name
+WHERE NOT EXISTS (
+    SELECT 1 FROM load_ledger l
+    WHERE l.source_name = d.source_name AND l.raw_file_metadata_signature = d.raw_file_metadata_signature
+      AND l.spec_hash = h.spec_hash)"""

@@ -44,6 +44,7 @@ CASES = {
     "business_day_calendar": ((SQL_DIR / "business_day_calendar.sql").read_text(), K.business_day_calendar),
     "file_content_hashes": ((SQL_DIR / "file_content_hashes.sql").read_text(), L.file_content_hashes),
     "landing_file_discovery": (LQ.LANDING_FILE_DISCOVERY_SQL, L.landing_file_discovery),
+    "pending_files": (LQ.PENDING_FILES_SQL, L.pending_files),
 }
 
 
