@@ -401,3 +401,42 @@ dc AS (SELECT ad.* FROM adr ad JOIN cli c ON ad.client_code = c.client_code)
           "CAST(client_code AS VARCHAR) || ' - ' || CAST(sequence_number AS VARCHAR)", "dc",
           "country IN ('CAN', 'USA') AND (city IS NULL OR province IS NULL OR postal_code IS NULL)"),
 ])
+
+_AFFECTED = ("(SELECT * FROM bronze_accounts WHERE __data_as_of_date IN (SELECT __data_as_of_date FROM bronze_accounts "
+             "GROUP BY 1 HAVING count(DISTINCT (__source_file, __ingested_at)) > 1))")
+
+LATE_REDELIVERY_REFRESH_SQL = f"""WITH refreshed AS (
+{_snapshot(_AFFECTED, _ACCOUNT_COLUMNS, ["account_number", "__data_as_of_date"])}
+)
+SELECT account_number, __data_as_of_date, client_code, status, settlement_date_cash_balance, __ingested_at
+FROM refreshed"""
+
+TRANSACTION_RULES_SQL = """WITH tx AS (
+{transactions}
+),
+accounts AS (
+{accounts}
+),
+clients AS (
+{clients}
+),
+current AS (SELECT * FROM tx WHERE process_date > make_date(year(DATE '2026-03-04') - 1, 12, 31)),
+latest AS (SELECT max(process_date) AS d FROM current),
+joined AS (
+    SELECT t.* FROM current t
+    JOIN accounts a ON a.account_number = t.account_number AND a.__data_as_of_date = (SELECT d FROM latest)
+    JOIN clients c ON c.client_code = a.client_code AND c.__data_as_of_date = (SELECT d FROM latest)
+)
+SELECT 'TRANSACTION_VALIDATION' AS rule_group, 'DISCRETIONARY_FLAG_001' AS rule_id, 'ERROR' AS severity,
+       'transaction' AS entity_type, journal_reference_number AS entity_id,
+       'Transaction ' || coalesce(journal_reference_number, '<null>') || ' is in USD.' AS message
+FROM joined WHERE currency = 'USD'"""
+
+
+def _transaction_rules_sql() -> str:
+    from daybook.plans.reconciliation_sql import TRANSACTIONS_SNAPSHOT_SQL
+    return TRANSACTION_RULES_SQL.format(transactions=TRANSACTIONS_SNAPSHOT_SQL, accounts=ACCOUNTS_SNAPSHOT_SQL,
+                                        clients=CLIENTS_SNAPSHOT_SQL)
+
+
+TRANSACTION_RULES_SQL = _transaction_rules_sql()

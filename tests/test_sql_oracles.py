@@ -9,6 +9,7 @@ import pytest
 
 from daybook.plans import calendar as K
 from daybook.plans import history as H
+from daybook.plans import maintenance as MP
 from daybook.plans import quality as DQ
 from daybook.plans import landing as L
 from daybook.plans import landing_sql as LQ
@@ -40,6 +41,10 @@ CASES = {
     "account_history_scd2": (SQ.ACCOUNT_HISTORY_SCD2_SQL, H.account_history_scd2),
     "client_history_scd2": (SQ.CLIENT_HISTORY_SCD2_SQL, H.client_history_scd2),
     "quality_scope": (SQ.QUALITY_SCOPE_SQL, DQ.quality_scope),
+    "late_redelivery_refresh": (SQ.LATE_REDELIVERY_REFRESH_SQL, MP.late_redelivery_refresh),
+    "transaction_rules": (SQ.TRANSACTION_RULES_SQL, DQ.transaction_rules),
+    "delivery_date_coverage_audit": ((SQL_DIR / "delivery_date_coverage_audit.sql").read_text(),
+                                     K.delivery_date_coverage_audit),
     "market_holidays": ((SQL_DIR / "market_holidays.sql").read_text(), K.market_holidays),
     "business_day_calendar": ((SQL_DIR / "business_day_calendar.sql").read_text(), K.business_day_calendar),
     "file_content_hashes": ((SQL_DIR / "file_content_hashes.sql").read_text(), L.file_content_hashes),
