@@ -45,6 +45,8 @@ CASES = {
     "transaction_rules": (SQ.TRANSACTION_RULES_SQL, DQ.transaction_rules),
     "delivery_date_coverage_audit": ((SQL_DIR / "delivery_date_coverage_audit.sql").read_text(),
                                      K.delivery_date_coverage_audit),
+    "calendar_mapping_audit": ((SQL_DIR / "calendar_mapping_audit.sql").read_text(), K.calendar_mapping_audit),
+    "calendar_monotonic_audit": ((SQL_DIR / "calendar_monotonic_audit.sql").read_text(), K.calendar_monotonic_audit),
     "market_holidays": ((SQL_DIR / "market_holidays.sql").read_text(), K.market_holidays),
     "business_day_calendar": ((SQL_DIR / "business_day_calendar.sql").read_text(), K.business_day_calendar),
     "file_content_hashes": ((SQL_DIR / "file_content_hashes.sql").read_text(), L.file_content_hashes),
