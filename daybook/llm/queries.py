@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm import mixing, packing, quality
+from daybook.llm import jaccard, mixing, packing, quality
 from daybook.tables import read_table
 
 
@@ -34,3 +34,9 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     whole = F.when(F.length("text") < 300, 0.5).otherwise(1.0)
     return mixing.mix(docs, preference=whole).drop("source", "copies")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate documents: each one's component, number of links and whether it stays."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return jaccard.similar(docs).drop("text")
