@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm import jaccard, mixing, packing, quality
+from daybook.llm import jaccard, language_model, mixing, packing, quality
 from daybook.tables import read_table
 
 
@@ -40,3 +40,12 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate documents: each one's component, number of links and whether it stays."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return jaccard.similar(docs).drop("text")
+
+
+def text_perplexity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log probability by a model that a seventh of the documents never enter."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    model = language_model.learn(docs.where(~held_out))
+    return language_model.score(docs.withColumn("held_out", held_out), model).drop("text").withColumn(
+        "train_tokens", F.lit(model.tokens).cast("long"))
