@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm import jaccard, language_model, mixing, packing, quality
+from daybook.llm import jaccard, language_model, line_dedup, mixing, packing, quality
 from daybook.tables import read_table
 
 
@@ -49,3 +49,8 @@ def text_perplexity(spark: SparkSession, folder: str) -> DataFrame:
     model = language_model.learn(docs.where(~held_out))
     return language_model.score(docs.withColumn("held_out", held_out), model).drop("text").withColumn(
         "train_tokens", F.lit(model.tokens).cast("long"))
+
+
+def line_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that repeat, or nearly repeat, earlier ones."""
+    return line_dedup.dedup_lines(read_table(spark, folder, "documents").select("doc_id", "text"))

@@ -78,6 +78,26 @@ def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, fold: np.n
     return out
 
 
+class Sequences:
+    """Hashes of runs inside a long row of hashes, with or without one of their members."""
+
+    def __init__(self, hashes: np.ndarray):
+        size = len(hashes) + 1
+        self.up, self.down = _powers(_ODD, size), _powers(pow(_ODD, -1, 1 << 64), size)
+        self.sums = np.zeros(size, np.uint64)
+        np.cumsum(hashes * self.up[:-1], out=self.sums[1:])
+
+    def whole(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """The hash of members ``first`` up to but not including ``last``."""
+        return mix((self.sums[last] - self.sums[first]) * self.down[first] + (last - first).astype(np.uint64))
+
+    def without(self, first: np.ndarray, last: np.ndarray, one: np.ndarray) -> np.ndarray:
+        """What ``whole`` gives for the run once member ``one`` is deleted from it."""
+        left = (self.sums[one] - self.sums[first]) * self.down[first]
+        right = (self.sums[last] - self.sums[one + 1]) * self.down[first] * self.down[1]
+        return mix(left + right + (last - first - 1).astype(np.uint64))
+
+
 class Texts:
     """The texts of an Arrow string array (null: empty) and the spans inside them."""
 
