@@ -87,3 +87,22 @@ def local_roots(linked: np.ndarray) -> np.ndarray:
                 edge = np.flatnonzero(linked[edge].any(0) & ~reached)
             root[reached] = i
     return root
+
+
+def linked_rows(members: DataFrame, classes: DataFrame, found: DataFrame) -> DataFrame:
+    """For every row with a link: row_id, n_links, component_id and kept.
+
+    ``members`` (row_id, id, class_id) says which class of equal rows each row is in, or
+    none; ``classes`` (node, copies) how many rows a class has; ``found`` (node, links,
+    root) the links that a comparison found for a class, and a class it is connected to.
+    """
+    roots = components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
+    links = found.groupBy("node").agg(F.sum("links").alias("links"))
+    classes = classes.join(links, "node", "left").join(roots, "node", "left").select(
+        F.col("node").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        F.coalesce("root", "node").alias("root")).where("n_links > 0")
+    known = written(members.join(classes, "class_id"), "linked-rows")
+    first = known.groupBy("root").agg(F.min(F.struct(F.col("id").isNull(), "id", "row_id")).alias("first")).select(
+        "root", F.col("first.id").alias("component_id"), F.col("first.row_id").alias("first_row"))
+    return known.join(first, "root").select(
+        "row_id", "n_links", "component_id", (F.col("row_id") == F.col("first_row")).alias("kept"))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.components import components, in_blocks, local_roots, runs
+from daybook.llm.components import components, in_blocks, linked_rows, local_roots, runs
 from daybook.llm.tables import written
 from daybook.llm.words import LOWER, Texts, mix, slices, span_hashes, windows
 
@@ -180,20 +180,8 @@ def similar(docs: DataFrame, threshold: float = 0.8, recall: float = 0.99, n: in
     keys = ["crowd", "left", "right"]
     found = written(in_blocks(sets, ["crowd"], "node", BLOCK).repartition(*keys).sortWithinPartitions(*keys).mapInArrow(
         _compared(threshold), "node long, links long, root long"), "similar-pairs")
-    roots = components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
-    links = found.groupBy("node").agg(F.sum("links").alias("links"))
-
-    known = written(labelled.drop("labels").join(rows.select("row_id", "doc_id"), "row_id").join(
-        classes.select(F.col("node").alias("class_id"), "copies"), "class_id", "left").join(
-        links.withColumnRenamed("node", "class_id"), "class_id", "left").join(
-        roots.withColumnRenamed("node", "class_id"), "class_id", "left").select(
-        "row_id", "doc_id", (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
-        F.coalesce("root", "class_id").alias("root")), "linked-documents")
-    first = known.where("n_links > 0").groupBy("root").agg(
-        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_id")).alias("first")).select(
-        "root", F.col("first.doc_id").alias("component_id"), F.col("first.row_id").alias("first_row"))
-    linked = known.where("n_links > 0").join(first, "root").select(
-        "row_id", "n_links", "component_id", (F.col("row_id") == F.col("first_row")).alias("kept"))
+    members = labelled.drop("labels").join(rows.select("row_id", F.col("doc_id").alias("id")), "row_id")
+    linked = linked_rows(members, classes.select("node", "copies"), found)
     return rows.join(linked, "row_id", "left").withColumns({
         "component_id": F.when(F.col("kept").isNull(), F.col("doc_id")).otherwise(F.col("component_id")),
         "n_links": F.coalesce("n_links", F.lit(0)), "kept": F.coalesce("kept", F.lit(True))}).drop("row_id")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm import jaccard, language_model, line_dedup, mixing, packing, quality
+from daybook.llm import embedding_dedup, jaccard, language_model, line_dedup, mixing, packing, quality
 from daybook.tables import read_table
 
 
@@ -54,3 +54,9 @@ def text_perplexity(spark: SparkSession, folder: str) -> DataFrame:
 def line_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that repeat, or nearly repeat, earlier ones."""
     return line_dedup.dedup_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's near duplicates: their number, their component and which one stays."""
+    found = embedding_dedup.near_vectors(read_table(spark, folder, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
