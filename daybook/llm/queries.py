@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm import embedding_dedup, jaccard, language_model, line_dedup, mixing, packing, quality
+from daybook.llm import embedding_dedup, jaccard, language_model, line_dedup, mixing, packing, quality, toxicity
 from daybook.tables import read_table
 
 
@@ -60,3 +60,11 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every vector's near duplicates: their number, their component and which one stays."""
     found = embedding_dedup.near_vectors(read_table(spark, folder, "embeddings"))
     return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, learned without the labels of a held-out fifth."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text").withColumn("held_out", held_out)
+    model = toxicity.learn(docs, read_table(spark, folder, "labels").where(~held_out))
+    return toxicity.score(docs, model)

@@ -145,17 +145,23 @@ def windows(hashes: np.ndarray, text: np.ndarray, n: int) -> tuple[np.ndarray, n
     return out[at], at
 
 
+def places(keys: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``keys`` are in the short sorted array ``known``, and where there."""
+    if not len(known):
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    short = np.zeros(1 << 16, bool)     # most keys are ruled out by their low bits
+    short[(known & np.uint64(0xFFFF)).astype(np.int64)] = True
+    maybe = np.flatnonzero(short[(keys & np.uint64(0xFFFF)).astype(np.int64)])
+    at = np.minimum(np.searchsorted(known, keys[maybe]), len(known) - 1)
+    found = known[at] == keys[maybe]
+    return maybe[found], at[found]
+
+
 def repeated(keys: np.ndarray) -> np.ndarray:
     """Marks the values that occur twice or more."""
     ordered = np.sort(keys)
-    twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
     out = np.zeros(len(keys), bool)
-    if len(twice):
-        short = np.zeros(1 << 16, bool)     # most values are ruled out by their low bits
-        short[(twice & np.uint64(0xFFFF)).astype(np.int64)] = True
-        maybe = np.flatnonzero(short[(keys & np.uint64(0xFFFF)).astype(np.int64)])
-        at = np.minimum(np.searchsorted(twice, keys[maybe]), len(twice) - 1)
-        out[maybe] = twice[at] == keys[maybe]
+    out[places(keys, np.unique(ordered[1:][ordered[1:] == ordered[:-1]]))[0]] = True
     return out
 
 
