@@ -25,6 +25,7 @@ NEAR_WORDS = 10          # shorter lines are dropped only for equal ones
 NOT_NEWLINE = np.ones(256, bool)
 NOT_NEWLINE[10] = False
 CHANGED, SHORTENED, ENTIRE = range(3)
+FILTER_BITS = 1 << 25
 
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,7 +82,7 @@ def _deletions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part = slice(a, a + (1 << 16))
             yield pa.RecordBatch.from_arrays([
                 pa.array(keys[part].view(np.int64)), pa.array(kinds[part]),
-                *(batch.column(c).take(owner[part]) for c in ("hash", "first"))], ["variant", "kind", "hash", "first"])
+                batch.column("rank").take(owner[part])], ["variant", "kind", "rank"])
 
 
 def within_one_edit(a: list[str], b: list[str]) -> bool:
@@ -101,6 +102,28 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("hash").filter(pa.array(near, pa.bool_()))], ["hash"])
 
 
+def likely_in(keys: DataFrame, rows: DataFrame) -> DataFrame:
+    """Rows whose long ``_key`` may be one of ``keys``, so that few others are shuffled to a join.
+
+    The keys' lowest bits are marked in a bitmap of 4 MB whatever their number; the more
+    there are, the more other rows pass.
+    """
+    spot = F.col("_key").bitwiseAND(F.lit(FILTER_BITS - 1))
+    parts = keys.groupBy(F.shiftright(spot, 15).alias("part")).agg(
+        F.bitmap_construct_agg(spot.bitwiseAND(F.lit(32767))).alias("bits")).collect()
+    bits = np.zeros((FILTER_BITS >> 15, 4096), np.uint8)
+    for row in parts:
+        bits[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    bits = bits.ravel()
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column("_key").to_numpy() & (FILTER_BITS - 1)
+            yield batch.filter(pa.array(bits[at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1))
+
+    return rows.mapInArrow(choose, rows.schema)
+
+
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         texts = batch.column("text").to_pylist()
@@ -135,23 +158,23 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     halves = first.select("hash", F.explode(F.array_distinct("halves")).alias("half"))
     shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("half")
     chosen = first.join(halves.join(shared, "half", "left_semi").select("hash").distinct(), "hash", "left_semi")
-    wanted = chosen.groupBy(F.col("first.key").alias("_key")).agg(
-        F.collect_list(F.struct(F.col("first.line").alias("line"), "hash")).alias("lines"))
-    texts = docs.select(key.alias("_key"), "text").join(wanted, "_key").select("text", "lines").mapInArrow(
-        _texts_of_lines, "hash long, words string").dropDuplicates(["hash"])
-    chosen = written(texts.join(first.select("hash", "first"), "hash"), "lines-with-neighbours")
-
-    variants = written(chosen.mapInArrow(
-        _deletions, f"variant long, kind int, hash long, first {first.schema['first'].dataType.simpleString()}"), "deletions")
-    line = F.struct("first", "hash")
-    least = variants.groupBy("variant").agg(*(F.min(F.when(F.col("kind") == k, line)).alias(f"least{k}")
+    wanted = written(chosen.groupBy(F.col("first.key").alias("_key")).agg(
+        F.collect_list(F.struct(F.col("first.line").alias("line"), "hash")).alias("lines")), "wanted-lines")
+    texts = likely_in(wanted.select("_key"), docs.select(key.alias("_key"), "text")).join(wanted, "_key").select(
+        "text", "lines").mapInArrow(_texts_of_lines, "hash long, words string").dropDuplicates(["hash"])
+    # Sorted rows get rising numbers, which stand for the lines and their order from here on.
+    chosen = written(texts.join(first.select("hash", "first"), "hash").sort("first").select(
+        "hash", "words", F.monotonically_increasing_id().alias("rank")), "lines-with-neighbours")
+
+    variants = chosen.select("words", "rank").mapInArrow(_deletions, "variant long, kind int, rank long")
+    least = variants.groupBy("variant").agg(*(F.min(F.when(F.col("kind") == k, F.col("rank"))).alias(f"least{k}")
                                               for k in (CHANGED, SHORTENED, ENTIRE)), F.count(F.lit(1)).alias("n")).where("n > 1")
-    other = F.when(F.col("kind") == CHANGED, F.col(f"least{CHANGED}")).when(
+    earlier = F.when(F.col("kind") == CHANGED, F.col(f"least{CHANGED}")).when(
         F.col("kind") == SHORTENED, F.col(f"least{ENTIRE}")).otherwise(F.col(f"least{SHORTENED}"))
-    matched = variants.join(least, "variant").withColumn("other", other).where("other.first < first").groupBy("hash").agg(
-        F.min("other").alias("other")).select("hash", F.col("other.hash").alias("earlier"))
-    near = matched.join(chosen.select("hash", "words"), "hash").join(
-        chosen.select(F.col("hash").alias("earlier"), F.col("words").alias("other")), "earlier").select(
+    matched = variants.join(least, "variant").withColumn("earlier", earlier).where("earlier < rank").groupBy("rank").agg(
+        F.min("earlier").alias("earlier"))
+    near = matched.join(chosen, "rank").join(
+        chosen.select(F.col("rank").alias("earlier"), F.col("words").alias("other")), "earlier").select(
         "hash", "words", "other").mapInArrow(_verified, "hash long").withColumn("near", F.lit(True))
 
     fate = first.select("hash", "first").join(near, "hash", "left")
