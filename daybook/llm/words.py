@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20      # text handled at once; bounds a worker's arrays
+SLICE_BYTES = 1 << 20      # text handled at once; bounds a worker's arrays
 _HASH_BYTES = 1 << 20
 _ODD = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
