@@ -1,8 +1,8 @@
 """One business day end to end.
 
 1. Load new landing files into bronze (ledger and lineage included).
-2. Rebuild the day's snapshots, replacing exactly that day in each stored table, and
-   report transactions the rebuild reads whose process date lies outside the day.
+2. Rebuild the day's snapshots, replacing that day in each stored table. Transactions that
+   came late are merged into their own process dates, and counted in the report.
 3. Rebuild cancellation pairs and key statuses in full, run the audit gate, and only then
    write the reconciliation tables and the effective-transactions table. A failing
    blocking audit stops the run here; the report names it.
@@ -23,8 +23,8 @@ from daybook.plans import audits as audit_jobs
 from daybook.plans import ingest as I
 from daybook.plans import quality as Q
 from daybook.plans import reconciliation as rec
-from daybook.plans.maintenance import BACKFILL_JOBS
-from daybook.session import materialize, new_work_dir
+from daybook.plans.maintenance import BACKFILL_JOBS, store_snapshot
+from daybook.session import new_work_dir
 from daybook.sources import store
 
 
@@ -39,10 +39,9 @@ def run_day(spark: SparkSession, folder: str, warehouse_root: str, day: str | No
                    .filter(F.col("loaded_at_utc") == F.lit(loaded.loaded_at).cast("timestamp_ntz")).count()))
 
     day = day or Q.latest_delivered_day(spark, folder)
-    for name, (build, day_column) in BACKFILL_JOBS.items():
-        out = materialize(build(spark, folder, day, day, today))
-        store.replace_days(out, f"{wh.root}/silver/{name}", day_column, day, day)
-        report.append(("snapshot", name, out.filter(F.col(day_column) == F.lit(day).cast("date")).count()))
+    for name in BACKFILL_JOBS:
+        out = store_snapshot(spark, folder, name, f"{wh.root}/silver/{name}", day, day, today)
+        report.append(("snapshot", name, out.count()))
         if name == "transactions_snapshot":
             report.append(("snapshot", "late_transactions", S.late_transactions(out, day, day).count()))
 

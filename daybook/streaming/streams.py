@@ -14,9 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daybook.operators import snapshots as S
-from daybook.operators.dedup import latest_per_key
 from daybook.plans.ingest import Warehouse, ingest
-from daybook.session import materialize
 from daybook.sources import store
 
 MAX_FILES_PER_BATCH = 50
@@ -52,30 +50,6 @@ def bronze_stream(spark: SparkSession, bronze_dir: str, schema: StructType, max_
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(bronze_dir)
 
 
-def upsert_latest(batch: DataFrame, table_path: str, keys: list[str], partition_column: str) -> None:
-    """Merge a batch of typed rows into the stored table, keeping the newest row per key.
-
-    Only the partitions the batch touches are read, merged and rewritten (dynamic
-    partition overwrite); the merged rows are materialized first so the rewrite never
-    reads the files it replaces.
-    """
-    spark = batch.sparkSession
-    winners = latest_per_key(batch, keys)
-    if not store.path_exists(spark, table_path):
-        winners.write.mode("append").partitionBy(partition_column).parquet(table_path)
-        return
-    touched = [r[0] for r in winners.select(partition_column).distinct().collect()]
-    dated = [d for d in touched if d is not None]
-    current = store.read_table(spark, table_path)
-    in_touched = F.col(partition_column).isin(dated) if dated else F.lit(False)
-    if any(d is None for d in touched):
-        in_touched = in_touched | F.col(partition_column).isNull()
-    merged = latest_per_key(current.filter(in_touched).unionByName(winners.select(*current.columns)), keys)
-    merged = materialize(merged)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_column).parquet(table_path))
-
-
 def transactions_dedup_stream(rows: DataFrame, table_path: str, checkpoint_dir: str,
                               today: str = S.TODAY) -> None:
     """Keep the typed, deduplicated transaction table current as bronze rows stream in."""
@@ -83,7 +57,7 @@ def transactions_dedup_stream(rows: DataFrame, table_path: str, checkpoint_dir:
                         "__source_file")
 
     def merge_batch(batch: DataFrame, epoch_id: int) -> None:
-        upsert_latest(batch, table_path, S.TRANSACTION_KEY, "process_date")
+        store.upsert_latest(batch, table_path, S.TRANSACTION_KEY, "process_date")
 
     query = (typed.writeStream.foreachBatch(merge_batch)
              .option("checkpointLocation", checkpoint_dir)

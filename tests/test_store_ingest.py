@@ -6,7 +6,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from daybook.operators import snapshots as S
 from daybook.plans import ingest as I
+from daybook.plans.maintenance import store_snapshot
+from daybook.plans.snapshots import transactions_snapshot
 from daybook.sources import store
 from daybook.tables import read_table
 
@@ -57,3 +60,23 @@ def test_ingest_commits_once(spark, small):
         I.scan_landing(landing, holidays), read_table(spark, small, "load_ledger")).collect()}
     assert sum(r["files_loaded"] for r in summary.values()) == loaded.count()
     assert len(summary) == 16
+
+
+def test_single_days_store_every_transaction(spark, small):
+    """Days stored one by one, newest first, hold all rows of the snapshot, late ones too."""
+    path = tempfile.mkdtemp(prefix="silver-") + "/transactions"
+    days = [r[0] for r in read_table(spark, small, "bronze_transactions").select(S.DAY).distinct().collect()]
+    days = sorted(d for d in days if d is not None)[-6:]
+    for day in reversed(days):
+        store_snapshot(spark, small, "transactions_snapshot", path, str(day), str(day))
+    want = transactions_snapshot(spark, small, str(days[0]), str(days[-1]))
+    stored = store.read_table(spark, path).select(*want.columns)
+    assert stored.count() == want.count() > 0
+    assert stored.exceptAll(want).isEmpty()
+
+
+def test_full_backfill_counts_undated_rows(spark, odd):
+    path = tempfile.mkdtemp(prefix="silver-") + "/clients"
+    rows = store_snapshot(spark, odd, "clients_snapshot", path)
+    assert rows.filter(F.col(S.DAY).isNull()).count() > 0
+    assert store.read_table(spark, path).count() == rows.count()
