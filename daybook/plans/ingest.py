@@ -2,7 +2,7 @@
 
 A run: discover files -> keep the pending ones (identity not in the ledger) -> scan and
 check them -> append accepted records to ``bronze/<feed>`` partitioned by as-of date ->
-append ledger rows -> append lineage rows. Rejected files get no ledger row and stay
+append lineage rows -> append ledger rows. Rejected files get no ledger row and stay
 pending for the next run.
 
 Commit protocol: every row a run writes carries the run's load time in
@@ -127,9 +127,10 @@ def ingest(landing: DataFrame, holiday_rows: DataFrame, ledger_history: DataFram
         "source_name", "raw_file_metadata_signature", "spec_hash",
         F.concat(F.lit("bronze."), F.col("source_name")).alias("target_table_fqn"), F.lit(run_id).alias("run_id"),
         load_ts.alias("loaded_at_utc"))
+    # The ledger comes last: a run stopped before it is loaded again with its lineage.
+    store.append(lineage_rows, warehouse.lineage)
     if not stop_before_ledger:
         store.append(ledger_rows, warehouse.ledger)
-        store.append(lineage_rows, warehouse.lineage)
     rejected = plan.filter(F.col("reason").isNotNull()).select("path", "source_name", "reason")
     return IngestResult(ledger_rows, lineage_rows, rejected, loaded_at)
 
@@ -149,6 +150,13 @@ def _feed_columns(scanned: LandingScan, paths: DataFrame, feed: str) -> list[str
     return spec + extra
 
 
+def committed_lineage(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """Lineage rows of the loads that the ledger records."""
+    load = ["source_name", "raw_file_metadata_signature", "spec_hash", "run_id", "loaded_at_utc"]
+    ledger = store.read_table(spark, warehouse.ledger).select(*load)
+    return store.read_table(spark, warehouse.lineage).join(ledger, load, "left_semi")
+
+
 def committed_bronze(spark: SparkSession, warehouse: Warehouse, feed: str) -> DataFrame:
     """Bronze rows whose load the ledger records; rows of unfinished runs stay invisible."""
     rows = store.read_table(spark, warehouse.bronze(feed))
@@ -204,7 +212,7 @@ def load_lineage(spark: SparkSession, folder: str, run_id: str = DEFAULT_RUN_ID)
     landing, holidays, ledger = _inputs(spark, folder)
     warehouse = Warehouse(new_work_dir(spark, "warehouse"))
     ingest(landing, holidays, ledger, warehouse, run_id)
-    return store.read_table(spark, warehouse.lineage).filter(F.col("run_id") == run_id).select(
+    return committed_lineage(spark, warehouse).filter(F.col("run_id") == run_id).select(
         *LINEAGE_COLUMNS[:-1])
 
 

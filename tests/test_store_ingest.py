@@ -54,8 +54,9 @@ def test_ingest_commits_once(spark, small):
     for feed, rows in per_feed.items():
         if rows:
             assert I.committed_bronze(spark, warehouse, feed).count() == rows
-    lineage = store.read_table(spark, warehouse.lineage)
-    assert lineage.count() == loaded.count()
+    # The stopped run's lineage is written but stays unseen.
+    assert store.read_table(spark, warehouse.lineage).count() == 2 * loaded.count()
+    assert I.committed_lineage(spark, warehouse).count() == loaded.count()
     summary = {r["source_name"]: r for r in I.run_summary(
         I.scan_landing(landing, holidays), read_table(spark, small, "load_ledger")).collect()}
     assert sum(r["files_loaded"] for r in summary.values()) == loaded.count()
