@@ -111,6 +111,14 @@ def _closure_cause(is_weekend: Column, is_holiday: Column) -> Column:
             .when(is_weekend, "weekend").when(is_holiday, "both markets closed"))
 
 
+REASON_KINDS = {
+    "NO_EXTRACT": "nothing is delivered",
+    "NO_PRIOR_DAY": "the first delivery of this calendar describes no known day",
+    "NORMAL": "the delivery is on time",
+    "DELAYED": "the delivery comes after closed days",
+}
+
+
 def as_of_date_map(calendar: DataFrame) -> DataFrame:
     """Map each delivery day to the business day its extract describes.
 
@@ -136,25 +144,18 @@ def as_of_date_map(calendar: DataFrame) -> DataFrame:
                                              lambda s: F.concat(s["skipped"].cast("string"), F.lit(" ("),
                                                                 s["cause"], F.lit(")"))), ", ").alias("skipped")))
 
-    day_text = F.col("day").cast("string")
-    as_of_text = F.col("data_as_of_date").cast("string")
     kind = (F.when(~F.col("is_business_day"), "NO_EXTRACT")
             .when(F.col("data_as_of_date").isNull(), "NO_PRIOR_DAY")
             .when(F.col("lag_days") == 1, "NORMAL").otherwise("DELAYED"))
-    reason = (F.when(kind == "NO_EXTRACT",
-                     F.concat(F.lit("No extract is delivered on "), day_text, F.lit(": "),
-                              _closure_cause(F.col("is_weekend"), F.col("is_holiday")),
-                              F.lit("; the as-of date is left empty.")))
-              .when(kind == "NO_PRIOR_DAY",
-                    F.concat(F.lit("Extract day "), day_text,
-                             F.lit(" has no earlier extract day in the calendar range, so it has no as-of date.")))
-              .when(kind == "NORMAL",
-                    F.concat(F.lit("Normal delivery: the extract of "), day_text,
-                             F.lit(" holds the close of the previous business day "), as_of_text, F.lit(".")))
-              .otherwise(F.concat(F.lit("Delayed delivery: the extract of "), day_text, F.lit(" describes "),
-                                  as_of_text, F.lit(" after skipping "),
-                                  F.coalesce(F.col("skipped"), F.lit("no recorded closed days")),
-                                  F.lit("; lag "), F.col("lag_days").cast("string"), F.lit(" days."))))
+    meaning = F.create_map(*[F.lit(x) for pair in REASON_KINDS.items() for x in pair])
+    # Parts that do not apply are NULL and drop out of the sentence.
+    closed = _closure_cause(F.col("is_weekend"), F.col("is_holiday"))
+    reason = F.concat_ws(
+        ", ", F.concat(F.col("day").cast("string"), F.lit(": "), F.element_at(meaning, kind)),
+        F.concat(F.lit("closed for "), closed),
+        F.concat(F.lit("as of "), F.col("data_as_of_date").cast("string")),
+        F.concat(F.lit("lag in days "), F.col("lag_days").cast("string")),
+        F.concat(F.lit("closed in between "), F.col("skipped")))
     return (mapped.join(skipped, "day", "left")
             .select(F.col("day").alias("__data_snapshot_date"), "data_as_of_date", "lag_days",
                     kind.alias("reason_kind"), reason.alias("reason"))

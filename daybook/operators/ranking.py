@@ -30,7 +30,9 @@ def row_number_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[
                               F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__offset"))
     positioned = (ordered.join(F.broadcast(offsets), "__part")
                   .withColumn("__pos", F.col("__offset") + F.col("__id") - F.col("__first_id")))
-    starts = positioned.groupBy(*group_cols).agg(F.min("__pos").alias("__start"))
-    return (positioned.join(starts, list(group_cols))
+    touched = positioned.groupBy(*group_cols, "__part").agg(F.min("__pos").alias("__first"))
+    starts = touched.select(*group_cols, "__part",
+                            F.min("__first").over(Window.partitionBy(*group_cols)).alias("__start"))
+    return (positioned.join(starts, [*group_cols, "__part"])
             .withColumn(name, (F.col("__pos") - F.col("__start") + 1).cast("int"))
             .drop("__part", "__id", "__first_id", "__offset", "__pos", "__start"))

@@ -1,9 +1,10 @@
 """Data-quality scope and business rules, one violation row per (entity, failed rule).
 
-Rules are data: each is (rule_id, severity, condition, message). ``rule_fanout`` turns a
+Rules are data: each is (rule_id, severity, condition, columns read). ``rule_fanout`` turns a
 list of rules into a single projection that builds an array of the failed rules per
 row and explodes it, so every rule set is evaluated in one pass over its input.
-A NULL condition is not a violation.
+A NULL condition is not a violation. A violation's message names the rule and shows the
+columns that it read, with their values.
 """
 
 from __future__ import annotations
@@ -23,23 +24,20 @@ class Rule:
     rule_id: str
     severity: str
     condition: Column
-    message: Column
+    reads: str  # names of the columns it looks at, separated by spaces
 
 
-def text(c: Column) -> Column:
-    """Value as text for messages; NULL reads '<null>'."""
-    return F.coalesce(c.cast("string"), F.lit("<null>"))
-
-
-def msg(*parts: str | Column) -> Column:
-    return F.concat(*[F.lit(p) if isinstance(p, str) else text(p) for p in parts])
+def violation_text(rule: Rule) -> Column:
+    """The rule's id and what it read, such as ``SUFFIX_001 failed: currency=CAD, opened_date=null``."""
+    values = [F.concat(F.lit(f"{c}="), F.coalesce(F.col(c).cast("string"), F.lit("null"))) for c in rule.reads.split()]
+    return F.concat(F.lit(f"{rule.rule_id} failed: "), F.concat_ws(", ", *values))
 
 
 def rule_fanout(df: DataFrame, rules: list[Rule], rule_group: str, entity_type: str, entity_id: Column) -> DataFrame:
     """Violations of ``rules`` over ``df`` in one scan."""
     candidates = F.array(*[
         F.struct(F.lit(r.rule_id).alias("rule_id"), F.lit(r.severity).alias("severity"),
-                 F.coalesce(r.condition, F.lit(False)).alias("hit"), r.message.alias("message"))
+                 F.coalesce(r.condition, F.lit(False)).alias("hit"), violation_text(r).alias("message"))
         for r in rules])
     failed = F.filter(candidates, lambda x: x["hit"])
     return (df.select(entity_id.cast("string").alias("entity_id"), F.explode(failed).alias("r"))
@@ -136,169 +134,124 @@ SUFFIXES_BY_SUB_TYPE = {
 }
 
 
-def _suffix_allowed(code: Column, currency: Column, table: dict, suffix: Column) -> Column:
-    """True when ``suffix`` is listed for (code, currency); an unlisted pair is never allowed."""
-    expr = None
-    for (k, cur), letters in table.items():
-        match = (code.isNull() if k is None else code == F.lit(k)) & (currency == cur)
-        value = suffix.isin(list(letters)) if letters else F.lit(False)
-        expr = F.when(match, value) if expr is None else expr.when(match, value)
-    return expr.otherwise(F.lit(False))
+def _suffix_listed(code: str, table: dict) -> Column:
+    """Whether ``table`` lists the account's suffix for its (code, currency)."""
+    listed = [f"{'none' if k is None else k} {currency} {letter}" for (k, currency), letters in table.items()
+              for letter in letters]
+    return F.concat_ws(" ", F.coalesce(F.col(code).cast("string"), F.lit("none")), "currency",
+                       "account_number_suffix").isin(listed)
+
+
+def _client_facts(accounts: DataFrame, clients: DataFrame, *columns: str) -> DataFrame:
+    """Scoped clients with ``columns`` renamed to ``client_<column>``, for comparison with other entities."""
+    return scoped_clients(accounts, clients).select("client_code", *[F.col(c).alias(f"client_{c}") for c in columns])
 
 
 def account_rules(accounts: DataFrame, clients: DataFrame, today: str = TODAY) -> DataFrame:
     """The fourteen account coding rules over in-scope accounts joined to their clients."""
-    a = scoped_accounts(accounts).alias("a")
-    c = scoped_clients(accounts, clients).select(
-        "client_code", F.col("residence_code").alias("c_residence_code"), F.col("ia_code").alias("c_ia_code"),
-        F.col("birth_date").alias("c_birth_date"))
-    df = a.join(c, "client_code", "inner")
+    df = scoped_accounts(accounts).join(
+        _client_facts(accounts, clients, "residence_code", "ia_code", "birth_date"), "client_code", "inner")
     A = F.col
-    managed_or_sma = A("is_managed") | A("is_sma")
-    adult = F.add_months(A("c_birth_date"), 12 * 18)
+    advised = A("portfolio_type").isin("Managed", "SMA")
+    no_minimum = A("portfolio_type").isin("Managed", "SMA", "Fee-Based")
     rules = [
-        Rule("DISCRETIONARY_FLAG_001", "ERROR", managed_or_sma & ~A("is_discretionary"),
-             msg(A("portfolio_type"), " accounts must be flagged discretionary.")),
-        Rule("DISCRETIONARY_FLAG_002", "ERROR", ~A("is_managed") & ~A("is_sma") & A("is_discretionary"),
-             msg(A("portfolio_type"), " accounts must not be flagged discretionary.")),
-        Rule("MINIMUM_COMMISSION_CHECK_FLAG_001", "ERROR",
-             (A("is_sma") | A("is_fee_based") | A("is_managed")) & A("minimum_commission_check"),
-             msg(A("portfolio_type"), " accounts must not have the minimum commission check on.")),
+        Rule("DISCRETIONARY_FLAG_001", "ERROR", advised & ~A("is_discretionary"), "portfolio_type is_discretionary"),
+        Rule("DISCRETIONARY_FLAG_002", "ERROR", ~advised & A("is_discretionary"), "portfolio_type is_discretionary"),
+        Rule("MINIMUM_COMMISSION_CHECK_FLAG_001", "ERROR", no_minimum & A("minimum_commission_check"),
+             "portfolio_type minimum_commission_check"),
         Rule("MINIMUM_COMMISSION_CHECK_FLAG_002", "ERROR", A("is_commission") & ~A("minimum_commission_check"),
-             msg("Commission accounts must have the minimum commission check on.")),
-        Rule("TYPE_001", "WARNING", A("account_type_code") == 4, msg("The account is held in client name.")),
-        Rule("RESIDENCE_CODE_001", "ERROR", A("residence_code") != A("c_residence_code"),
-             msg("Account residence code ", A("residence_code"), " differs from the client's ",
-                 A("c_residence_code"), ".")),
-        Rule("SUFFIX_001", "ERROR",
-             ~_suffix_allowed(A("account_type_code"), A("currency"), SUFFIXES_BY_TYPE, A("account_number_suffix")),
-             msg("Suffix '", A("account_number_suffix"), "' is not allowed for ", A("currency"), " ",
-                 A("account_type"), " accounts.")),
-        Rule("SUFFIX_002", "ERROR",
-             ~_suffix_allowed(A("sub_type_code"), A("currency"), SUFFIXES_BY_SUB_TYPE, A("account_number_suffix")),
-             msg("Suffix '", A("account_number_suffix"), "' is not allowed for ", A("currency"), " ",
-                 A("sub_type"), " accounts.")),
-        Rule("OPTIONS_APPROVAL_LEVEL_CODE_001", "ERROR",
-             A("is_registered") & (A("option_approval_level_code") > 2),
-             msg("Registered accounts allow option level 2 at most; this account has level ",
-                 A("option_approval_level_code"), ".")),
-        Rule("OPEN_DATE_001", "ERROR", A("opened_date").isNull(), msg("The account has no opened date.")),
-        Rule("OPEN_DATE_002", "ERROR", A("opened_date") > F.lit(today).cast("date"),
-             msg("Opened date ", A("opened_date"), " lies in the future.")),
-        Rule("OPEN_DATE_003", "WARNING", A("opened_date") < A("c_birth_date"),
-             msg("Opened date ", A("opened_date"), " precedes the client's birth date ", A("c_birth_date"), ".")),
-        Rule("OPEN_DATE_004", "WARNING", A("opened_date") < adult,
-             msg("Opened date ", A("opened_date"), " precedes the client's 18th birthday on ", adult, ".")),
-        Rule("IA_CODE_001", "ERROR", A("ia_code") != A("c_ia_code"),
-             msg("Account IA code ", A("ia_code"), " differs from the client's ", A("c_ia_code"), ".")),
+             "portfolio_type minimum_commission_check"),
+        Rule("TYPE_001", "WARNING", A("account_type_code") == 4, "account_type_code account_type"),
+        Rule("RESIDENCE_CODE_001", "ERROR", A("residence_code") != A("client_residence_code"),
+             "residence_code client_residence_code"),
+        Rule("SUFFIX_001", "ERROR", ~_suffix_listed("account_type_code", SUFFIXES_BY_TYPE),
+             "account_number_suffix currency account_type"),
+        Rule("SUFFIX_002", "ERROR", ~_suffix_listed("sub_type_code", SUFFIXES_BY_SUB_TYPE),
+             "account_number_suffix currency sub_type"),
+        Rule("OPTIONS_APPROVAL_LEVEL_CODE_001", "ERROR", A("is_registered") & (A("option_approval_level_code") > 2),
+             "sub_type option_approval_level_code"),
+        Rule("OPEN_DATE_001", "ERROR", A("opened_date").isNull(), "opened_date"),
+        Rule("OPEN_DATE_002", "ERROR", A("opened_date") > F.lit(today).cast("date"), "opened_date"),
+        Rule("OPEN_DATE_003", "WARNING", A("opened_date") < A("client_birth_date"), "opened_date client_birth_date"),
+        Rule("OPEN_DATE_004", "WARNING", A("opened_date") < F.add_months("client_birth_date", 12 * 18),
+             "opened_date client_birth_date"),
+        Rule("IA_CODE_001", "ERROR", A("ia_code") != A("client_ia_code"), "ia_code client_ia_code"),
     ]
     return rule_fanout(df, rules, "ACCOUNT_CODING", "account", A("account_number"))
 
 
 # ---- client rules --------------------------------------------------------------------------
 
-def _spouse_found(c=F.col) -> Column:
-    return F.concat_ws(", ",
-                       F.when(c("spouse_name").isNotNull(), F.concat(F.lit("spouse_name: "), c("spouse_name"))),
-                       F.when(c("spouse_sin").isNotNull(), F.concat(F.lit("spouse_sin: "), c("spouse_sin"))),
-                       F.when(c("spouse_birth_date").isNotNull(),
-                              F.concat(F.lit("spouse_birth_date: "), c("spouse_birth_date").cast("string"))))
+SPOUSE = ("spouse_name", "spouse_sin", "spouse_birth_date")
 
 
 def client_rules(accounts: DataFrame, clients: DataFrame, parties: DataFrame, today: str = TODAY) -> DataFrame:
     """The twelve client coding rules over clients holding an in-scope account."""
-    scoped = scoped_clients(accounts, clients)
     party_counts = scoped_parties(accounts, clients, parties).groupBy("client_code").agg(
         F.count(F.lit(1)).alias("active_parties"))
-    df = scoped.join(party_counts, "client_code", "left").withColumn(
-        "active_parties", F.coalesce(F.col("active_parties"), F.lit(0)))
+    df = (scoped_clients(accounts, clients).join(party_counts, "client_code", "left")
+          .fillna(0, ["active_parties"]))
     A = F.col
     entity, person = A("is_entity"), A("is_person")
-    name, sin, bdate = A("spouse_name").isNotNull(), A("spouse_sin").isNotNull(), A("spouse_birth_date").isNotNull()
     today_d = F.lit(today).cast("date")
+    spouse_fields = sum(A(c).isNotNull().cast("int") for c in SPOUSE)
+    spouse = " ".join(SPOUSE)
     rules = [
-        Rule("MISSING_DATA_001", "WARNING", A("sin").isNull() & A("ssn").isNull() & A("corporate_id").isNull(),
-             msg("The client has no SIN, SSN or corporate id.")),
-        Rule("ENTITY_001", "ERROR", entity & (name | sin | bdate),
-             msg("Entities carry no spouse details; found ", _spouse_found(), ".")),
-        Rule("ENTITY_002", "ERROR", entity & A("birth_date").isNotNull(),
-             msg("Entities carry no birth date; found ", A("birth_date"), ".")),
-        Rule("ENTITY_003", "ERROR", entity & A("corporate_id").isNull(), msg("Entities need a corporate id.")),
-        Rule("ENTITY_004", "ERROR", entity & (A("active_parties") < 2),
-             msg("Entities need at least 2 active associated parties; found ", A("active_parties"), ".")),
-        Rule("NON_ENTITY_001", "WARNING", person & name & (~sin | ~bdate),
-             msg("A spouse name needs a spouse SIN and birth date; found ", _spouse_found(), ".")),
-        Rule("NON_ENTITY_002", "WARNING", person & sin & (~name | ~bdate),
-             msg("A spouse SIN needs a spouse name and birth date; found ", _spouse_found(), ".")),
-        Rule("NON_ENTITY_003", "WARNING", person & bdate & (~name | ~sin),
-             msg("A spouse birth date needs a spouse name and SIN; found ", _spouse_found(), ".")),
-        Rule("NON_ENTITY_004", "ERROR", person & A("corporate_id").isNotNull(),
-             msg("Individuals carry no corporate id; found ", A("corporate_id"), ".")),
-        Rule("NON_ENTITY_005", "ERROR", person & A("birth_date").isNull(), msg("Individuals need a birth date.")),
-        Rule("NON_ENTITY_006", "ERROR", person & (A("birth_date") > today_d),
-             msg("Birth date ", A("birth_date"), " lies in the future.")),
-        Rule("NON_ENTITY_007", "WARNING", person & (A("birth_date") < F.add_months(today_d, -12 * 150)),
-             msg("Birth date ", A("birth_date"), " is more than 150 years ago.")),
+        Rule("MISSING_DATA_001", "WARNING", F.coalesce("sin", "ssn", "corporate_id").isNull(), "sin ssn corporate_id"),
+        Rule("ENTITY_001", "ERROR", entity & (spouse_fields > 0), spouse),
+        Rule("ENTITY_002", "ERROR", entity & A("birth_date").isNotNull(), "birth_date"),
+        Rule("ENTITY_003", "ERROR", entity & A("corporate_id").isNull(), "corporate_id"),
+        Rule("ENTITY_004", "ERROR", entity & (A("active_parties") < 2), "active_parties"),
+        # One rule for each spouse field that is given while another is not.
+        *[Rule(f"NON_ENTITY_00{i}", "WARNING", person & A(c).isNotNull() & (spouse_fields < len(SPOUSE)), spouse)
+          for i, c in enumerate(SPOUSE, 1)],
+        Rule("NON_ENTITY_004", "ERROR", person & A("corporate_id").isNotNull(), "corporate_id"),
+        Rule("NON_ENTITY_005", "ERROR", person & A("birth_date").isNull(), "birth_date"),
+        Rule("NON_ENTITY_006", "ERROR", person & (A("birth_date") > today_d), "birth_date"),
+        Rule("NON_ENTITY_007", "WARNING", person & (A("birth_date") < F.add_months(today_d, -12 * 150)), "birth_date"),
     ]
     return rule_fanout(df, rules, "CLIENT_CODING", "client", A("client_code"))
 
 
-# ---- associated party rules ----------------------------------------------------------------
+# ---- associated party and address rules ----------------------------------------------------
 
-def party_rules(accounts: DataFrame, clients: DataFrame, parties: DataFrame) -> DataFrame:
-    """The eight associated-party rules, including agreement of the primary party with the client."""
-    c = scoped_clients(accounts, clients).select(
-        "client_code", *[F.col(x).alias(f"c_{x}") for x in ("sin", "ssn", "citizenship", "residence_code",
-                                                             "birth_date")])
-    df = scoped_parties(accounts, clients, parties).join(c, "client_code", "inner")
-    A = F.col
-    primary = A("sequence_number") == 1
+# What the primary party must share with its client, in the order of the rule numbers.
+SHARED_WITH_CLIENT = ("sin", "ssn", "citizenship", "residence_code", "birth_date")
 
-    def differs(x: str) -> Column:
-        return primary & A(x).isNotNull() & A(f"c_{x}").isNotNull() & (A(x) != A(f"c_{x}"))
 
-    def mismatch(rule_id: str, x: str, label: str) -> Rule:
-        return Rule(rule_id, "ERROR", differs(x),
-                    msg(f"Primary party {label} ", A(x), f" differs from the client's {label} ", A(f"c_{x}"), "."))
+def _numbered_entity() -> Column:
+    return F.concat(F.col("client_code").cast("string"), F.lit(" - "), F.col("sequence_number").cast("string"))
 
+
+def party_rules(accounts: DataFrame, clients: DataFrame, parties: DataFrame) -> DataFrame:
+    """The eight associated-party rules, including agreement of the primary party with the client."""
+    df = scoped_parties(accounts, clients, parties).join(
+        _client_facts(accounts, clients, *SHARED_WITH_CLIENT), "client_code", "inner")
+    A = F.col
     rules = [
-        Rule("TITLE_001", "ERROR", A("title").isNull(), msg("The associated party has no title.")),
+        Rule("TITLE_001", "ERROR", A("title").isNull(), "title"),
         Rule("MISSING_DATA_001", "ERROR", A("citizenship").isNull() | A("residence_code").isNull(),
-             msg("The associated party lacks ",
-                 F.concat_ws(" and ", F.when(A("citizenship").isNull(), F.lit("citizenship")),
-                             F.when(A("residence_code").isNull(), F.lit("residence code"))), ".")),
-        Rule("SIN_001", "WARNING", A("sin").startswith("9"), msg("The associated party has a temporary SIN.")),
-        mismatch("PRIMARY_PROCESSING_RECORD_001", "sin", "SIN"),
-        mismatch("PRIMARY_PROCESSING_RECORD_002", "ssn", "SSN"),
-        mismatch("PRIMARY_PROCESSING_RECORD_003", "citizenship", "citizenship"),
-        mismatch("PRIMARY_PROCESSING_RECORD_004", "residence_code", "residence code"),
-        mismatch("PRIMARY_PROCESSING_RECORD_005", "birth_date", "birth date"),
+             "citizenship residence_code"),
+        Rule("SIN_001", "WARNING", A("sin").startswith("9"), "sin"),
+        *[Rule(f"PRIMARY_PROCESSING_RECORD_00{i}", "ERROR", (A("sequence_number") == 1) & (A(c) != A(f"client_{c}")),
+               f"{c} client_{c}") for i, c in enumerate(SHARED_WITH_CLIENT, 1)],
     ]
-    entity_id = F.concat(A("client_code").cast("string"), F.lit(" - "), A("sequence_number").cast("string"))
-    return rule_fanout(df, rules, "ASSOCIATED_PARTY_CODING", "associated_party", entity_id)
-
+    return rule_fanout(df, rules, "ASSOCIATED_PARTY_CODING", "associated_party", _numbered_entity())
 
-# ---- address rules -------------------------------------------------------------------------
 
 def address_rules(accounts: DataFrame, clients: DataFrame, addresses: DataFrame) -> DataFrame:
     """Canadian and US addresses of scoped clients must be structured and complete."""
-    day = latest_day(accounts)
-    df = (on_day(addresses, day)
+    df = (on_day(addresses, latest_day(accounts))
           .join(scoped_clients(accounts, clients).select("client_code"), "client_code", "inner"))
     A = F.col
     north_american = A("country").isin("CAN", "USA")
     rules = [
-        Rule("CAN_US_001", "ERROR", north_american & ~A("is_structured"),
-             msg("Canadian and US addresses must be structured; this one is free-form.")),
+        Rule("CAN_US_001", "ERROR", north_american & ~A("is_structured"), "country is_structured"),
         Rule("CAN_US_002", "ERROR",
              north_american & (A("city").isNull() | A("province").isNull() | A("postal_code").isNull()),
-             msg("Canadian and US addresses need a ",
-                 F.concat_ws(" and ", F.when(A("city").isNull(), F.lit("city")),
-                             F.when(A("province").isNull(), F.lit("province")),
-                             F.when(A("postal_code").isNull(), F.lit("postal code"))), ".")),
+             "country city province postal_code"),
     ]
-    entity_id = F.concat(A("client_code").cast("string"), F.lit(" - "), A("sequence_number").cast("string"))
-    return rule_fanout(df, rules, "ADDRESS_CODING", "address", entity_id)
+    return rule_fanout(df, rules, "ADDRESS_CODING", "address", _numbered_entity())
 
 
 def data_quality_report(accounts: DataFrame, clients: DataFrame, parties: DataFrame, addresses: DataFrame,
@@ -314,8 +267,7 @@ def data_quality_report(accounts: DataFrame, clients: DataFrame, parties: DataFr
 
 def transaction_rule_set() -> list[Rule]:
     """Replaceable rule list applied to this year's transactions."""
-    return [Rule("DISCRETIONARY_FLAG_001", "ERROR", F.col("currency") == "USD",
-                 msg("Transaction ", F.col("journal_reference_number"), " is in USD."))]
+    return [Rule("DISCRETIONARY_FLAG_001", "ERROR", F.col("currency") == "USD", "currency")]
 
 
 def transaction_rules(transactions: DataFrame, accounts: DataFrame, clients: DataFrame, today: str = TODAY,

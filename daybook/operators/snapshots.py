@@ -118,20 +118,19 @@ def accounts_columns(today: str = TODAY) -> list[tuple[str, Column]]:
         ("credit_interest_code", _raw("credit_interest_code")),
         ("debit_interest_code", _raw("debit_interest_code")),
         ("is_discretionary", C.boolean("is_discretionary")),
-        ("option_approval_level_code", C.integer("option_approval_level_code", on_null="default",
-                                                 null_default=0)),
+        ("option_approval_level_code", C.integer("option_approval_level_code", if_null=F.lit(0))),
         ("consolidation_level", C.integer("consolidation_level")),
         ("is_allowed_to_trade", C.boolean("is_allowed_to_trade")),
         ("class_code", _raw("class_code")),
         ("residence_code", C.split_part("residence_code", "-", 1)),
         ("residence", C.split_part("residence_code", "-", 2)),
         ("currency", C.currency_code("currency")),
-        ("settlement_date_cash_balance", C.numeric("settlement_date_cash_balance", positive_suffix="CR")),
-        ("trade_date_cash_balance", C.numeric("trade_date_cash_balance", positive_suffix="CR")),
-        ("market_value_amount", C.numeric("market_value_amount", negative_suffix="CR")),
-        ("equity_amount", C.numeric("equity_amount", negative_prefix="CR")),
-        ("loan_value_amount", C.numeric("loan_value_amount", negative_suffix="CR")),
-        ("buying_power_amount", C.numeric("buying_power_amount", negative_suffix="CR")),
+        ("settlement_date_cash_balance", C.numeric("settlement_date_cash_balance", C.Sign("CR", positive=True))),
+        ("trade_date_cash_balance", C.numeric("trade_date_cash_balance", C.Sign("CR", positive=True))),
+        ("market_value_amount", C.numeric("market_value_amount", C.Sign("CR"))),
+        ("equity_amount", C.numeric("equity_amount", C.Sign("CR", leading=True))),
+        ("loan_value_amount", C.numeric("loan_value_amount", C.Sign("CR"))),
+        ("buying_power_amount", C.numeric("buying_power_amount", C.Sign("CR"))),
         ("opened_date", d("opened_date")),
         ("closed_date", d("closed_date")),
         ("inception_date_override", d("inception_date_override", "%m/%d/%Y")),
@@ -254,8 +253,8 @@ def positions_snapshot(bronze: DataFrame, start_ds: str | None = None, end_ds: s
     columns = [
         ("account_number", C.account_number("account_number")),
         ("cusip", C.cusip("cusip")),
-    ] + [(q, C.numeric(q, negative_suffix="-")) for q in POSITION_QUANTITIES] + [
-        ("cost", C.numeric("cost", positive_suffix="CR")),
+    ] + [(q, C.numeric(q, C.Sign("-"))) for q in POSITION_QUANTITIES] + [
+        ("cost", C.numeric("cost", C.Sign("CR", positive=True))),
     ]
     return typed_snapshot(bronze, columns, ["account_number", "cusip", DAY], start_ds, end_ds)
 
@@ -288,16 +287,16 @@ def transactions_columns(today: str = TODAY) -> list[tuple[str, Column]]:
         ("sequencer", C.integer("sequencer")),
         ("time_sequencer", C.integer("time_sequencer")),
         ("currency", C.currency_code("currency")),
-        ("cash_amount", C.numeric("cash_amount", positive_suffix="CR")),
+        ("cash_amount", C.numeric("cash_amount", C.Sign("CR", positive=True))),
         ("exchange_rate", C.numeric("exchange_rate")),
         ("ia_code", _raw("ia_code")),
         ("description", _raw("description")),
         ("journal_reference_number", _raw("journal_reference_number")),
-        ("quantity", C.numeric("quantity", positive_suffix="-")),
+        ("quantity", C.numeric("quantity", C.Sign("-", positive=True))),
         ("settlement_date", C.date("settlement_date", prefer_past=False, today=today)),
         ("trade_date", C.date("trade_date", prefer_past=False, today=today)),
         ("is_cancelled", C.boolean("transaction_cancelled")),
-        ("cost", C.numeric("cost", negative_prefix="-")),
+        ("cost", C.numeric("cost", C.Sign("-", leading=True))),
         ("transaction_code", C.split_part("transaction_code", "-", 1)),
         ("transaction_code_label", C.split_part("transaction_code", "-", 2)),
     ]

@@ -263,145 +263,6 @@ SELECT s.account_number, s.client_code, substr(s.account_number, 1, 3) AS accoun
 FROM scoped s"""
 
 
-def _rule(group: str, rule_id: str, severity: str, entity_type: str, entity_id: str, source: str,
-          condition: str) -> str:
-    return (f"SELECT '{group}' AS rule_group, '{rule_id}' AS rule_id, '{severity}' AS severity, "
-            f"'{entity_type}' AS entity_type, CAST({entity_id} AS VARCHAR) AS entity_id FROM {source} "
-            f"WHERE coalesce({condition}, FALSE)")
-
-
-_SUFFIX_BY_TYPE = {(0, "CAD"): "AIJKNOPQSTVWXYZ", (0, "USD"): "B6RU", (1, "CAD"): "C", (1, "USD"): "D",
-                   (2, "CAD"): "EL", (2, "USD"): "FM", (3, "CAD"): "G", (3, "USD"): "H", (4, "CAD"): "A",
-                   (4, "USD"): "B"}
-_SUFFIX_BY_SUB_TYPE = {("NULL", "CAD"): "ACEGLN", ("NULL", "USD"): "BDFHM", ("I", "CAD"): "I", ("I", "USD"): "R",
-                       ("J", "CAD"): "J", ("J", "USD"): "", ("L", "CAD"): "K", ("L", "USD"): "U", ("C", "CAD"): "O",
-                       ("C", "USD"): "R", ("P", "CAD"): "P", ("P", "USD"): "R", ("T", "CAD"): "Q", ("T", "USD"): "6",
-                       ("N", "CAD"): "T", ("N", "USD"): "R", ("X", "CAD"): "X", ("X", "USD"): "R",
-                       ("R", "CAD"): "SU", ("R", "USD"): "U", ("S", "CAD"): "Y", ("S", "USD"): "U",
-                       ("G", "CAD"): "V", ("G", "USD"): "", ("D", "CAD"): "W", ("D", "USD"): "", ("V", "CAD"): "Z",
-                       ("V", "USD"): "", ("E", "CAD"): "Z", ("E", "USD"): ""}
-
-
-def _allowed(key: str, table: dict) -> str:
-    cases = " ".join(f"WHEN '{k}_{c}' THEN {[ch for ch in letters]!r}" for (k, c), letters in table.items())
-    return f"CASE {key} {cases} ELSE [] END".replace('"', "'")
-
-
-_A, _C = "a", "c"
-RULE_VIOLATIONS_SQL = f"""WITH accounts_all AS (
-{ACCOUNTS_SNAPSHOT_SQL}
-),
-clients_all AS (
-{CLIENTS_SNAPSHOT_SQL}
-),
-parties_all AS (
-{ASSOCIATED_PARTIES_SNAPSHOT_SQL}
-),
-addresses_all AS (
-{ADDRESSES_SNAPSHOT_SQL}
-),
-latest AS (SELECT max(__data_as_of_date) AS d FROM accounts_all),
-acc AS (
-    SELECT a.*, right(a.account_number, 1) AS suffix, a.portfolio_type = 'Managed' AS is_managed,
-           a.portfolio_type = 'SMA' AS is_sma, a.portfolio_type = 'Fee-Based' AS is_fee_based,
-           a.portfolio_type = 'Commission' AS is_commission, a.sub_type_code IS NOT NULL AS is_registered
-    FROM accounts_all a JOIN latest l ON a.__data_as_of_date = l.d
-    WHERE a.account_number LIKE '0%' AND a.account_number NOT LIKE '091%' AND a.account_number NOT LIKE '093%'
-      AND a.status = 'ACTIVE' AND a.account_type IS NOT NULL AND a.account_type <> 'COD'
-),
-cli AS (
-    SELECT c.*, c.recipient_type_code NOT IN (1, 2) AS is_entity, c.recipient_type_code IN (1, 2) AS is_person
-    FROM clients_all c JOIN latest l ON c.__data_as_of_date = l.d
-    WHERE c.client_code IN (SELECT client_code FROM acc)
-),
-par AS (
-    SELECT p.* FROM parties_all p JOIN latest l ON p.__data_as_of_date = l.d
-    WHERE p.status = 'ACTIVE' AND p.client_code IN (SELECT client_code FROM cli)
-),
-adr AS (
-    SELECT ad.* FROM addresses_all ad JOIN latest l ON ad.__data_as_of_date = l.d
-    WHERE ad.client_code IN (SELECT client_code FROM cli)
-),
-ac AS (
-    SELECT a.*, c.residence_code AS c_residence_code, c.ia_code AS c_ia_code, c.birth_date AS c_birth_date
-    FROM acc a JOIN cli c ON a.client_code = c.client_code
-),
-cc AS (
-    SELECT c.*, (SELECT count(*) FROM par p WHERE p.client_code = c.client_code) AS active_parties FROM cli c
-),
-pc AS (
-    SELECT p.*, c.sin AS c_sin, c.ssn AS c_ssn, c.citizenship AS c_citizenship, c.residence_code AS c_residence_code,
-           c.birth_date AS c_birth_date
-    FROM par p JOIN cli c ON p.client_code = c.client_code
-),
-dc AS (SELECT ad.* FROM adr ad JOIN cli c ON ad.client_code = c.client_code)
-""" + "\nUNION ALL\n".join([
-    _rule("ACCOUNT_CODING", "DISCRETIONARY_FLAG_001", "ERROR", "account", "account_number", "ac",
-          "(is_managed OR is_sma) AND NOT is_discretionary"),
-    _rule("ACCOUNT_CODING", "DISCRETIONARY_FLAG_002", "ERROR", "account", "account_number", "ac",
-          "NOT is_managed AND NOT is_sma AND is_discretionary"),
-    _rule("ACCOUNT_CODING", "MINIMUM_COMMISSION_CHECK_FLAG_001", "ERROR", "account", "account_number", "ac",
-          "(is_sma OR is_fee_based OR is_managed) AND minimum_commission_check"),
-    _rule("ACCOUNT_CODING", "MINIMUM_COMMISSION_CHECK_FLAG_002", "ERROR", "account", "account_number", "ac",
-          "is_commission AND NOT minimum_commission_check"),
-    _rule("ACCOUNT_CODING", "TYPE_001", "WARNING", "account", "account_number", "ac", "account_type_code = 4"),
-    _rule("ACCOUNT_CODING", "RESIDENCE_CODE_001", "ERROR", "account", "account_number", "ac",
-          "residence_code <> c_residence_code"),
-    _rule("ACCOUNT_CODING", "SUFFIX_001", "ERROR", "account", "account_number", "ac",
-          f"NOT list_contains({_allowed('CAST(account_type_code AS VARCHAR) || chr(95) || currency', _SUFFIX_BY_TYPE)}, suffix)"),
-    _rule("ACCOUNT_CODING", "SUFFIX_002", "ERROR", "account", "account_number", "ac",
-          f"NOT list_contains({_allowed('coalesce(sub_type_code, chr(78) || chr(85) || chr(76) || chr(76)) || chr(95) || currency', _SUFFIX_BY_SUB_TYPE)}, suffix)"),
-    _rule("ACCOUNT_CODING", "OPTIONS_APPROVAL_LEVEL_CODE_001", "ERROR", "account", "account_number", "ac",
-          "is_registered AND option_approval_level_code > 2"),
-    _rule("ACCOUNT_CODING", "OPEN_DATE_001", "ERROR", "account", "account_number", "ac", "opened_date IS NULL"),
-    _rule("ACCOUNT_CODING", "OPEN_DATE_002", "ERROR", "account", "account_number", "ac", f"opened_date > {_TODAY}"),
-    _rule("ACCOUNT_CODING", "OPEN_DATE_003", "WARNING", "account", "account_number", "ac",
-          "opened_date < c_birth_date"),
-    _rule("ACCOUNT_CODING", "OPEN_DATE_004", "WARNING", "account", "account_number", "ac",
-          "opened_date < c_birth_date + INTERVAL 18 YEAR"),
-    _rule("ACCOUNT_CODING", "IA_CODE_001", "ERROR", "account", "account_number", "ac", "ia_code <> c_ia_code"),
-    _rule("CLIENT_CODING", "MISSING_DATA_001", "WARNING", "client", "client_code", "cc",
-          "sin IS NULL AND ssn IS NULL AND corporate_id IS NULL"),
-    _rule("CLIENT_CODING", "ENTITY_001", "ERROR", "client", "client_code", "cc",
-          "is_entity AND (spouse_name IS NOT NULL OR spouse_sin IS NOT NULL OR spouse_birth_date IS NOT NULL)"),
-    _rule("CLIENT_CODING", "ENTITY_002", "ERROR", "client", "client_code", "cc", "is_entity AND birth_date IS NOT NULL"),
-    _rule("CLIENT_CODING", "ENTITY_003", "ERROR", "client", "client_code", "cc", "is_entity AND corporate_id IS NULL"),
-    _rule("CLIENT_CODING", "ENTITY_004", "ERROR", "client", "client_code", "cc", "is_entity AND active_parties < 2"),
-    _rule("CLIENT_CODING", "NON_ENTITY_001", "WARNING", "client", "client_code", "cc",
-          "is_person AND spouse_name IS NOT NULL AND (spouse_sin IS NULL OR spouse_birth_date IS NULL)"),
-    _rule("CLIENT_CODING", "NON_ENTITY_002", "WARNING", "client", "client_code", "cc",
-          "is_person AND spouse_sin IS NOT NULL AND (spouse_name IS NULL OR spouse_birth_date IS NULL)"),
-    _rule("CLIENT_CODING", "NON_ENTITY_003", "WARNING", "client", "client_code", "cc",
-          "is_person AND spouse_birth_date IS NOT NULL AND (spouse_name IS NULL OR spouse_sin IS NULL)"),
-    _rule("CLIENT_CODING", "NON_ENTITY_004", "ERROR", "client", "client_code", "cc",
-          "is_person AND corporate_id IS NOT NULL"),
-    _rule("CLIENT_CODING", "NON_ENTITY_005", "ERROR", "client", "client_code", "cc", "is_person AND birth_date IS NULL"),
-    _rule("CLIENT_CODING", "NON_ENTITY_006", "ERROR", "client", "client_code", "cc",
-          f"is_person AND birth_date > {_TODAY}"),
-    _rule("CLIENT_CODING", "NON_ENTITY_007", "WARNING", "client", "client_code", "cc",
-          f"is_person AND birth_date < {_TODAY} - INTERVAL 150 YEAR"),
-] + [
-    _rule("ASSOCIATED_PARTY_CODING", rule_id, severity, "associated_party",
-          "CAST(client_code AS VARCHAR) || ' - ' || CAST(sequence_number AS VARCHAR)", "pc", condition)
-    for rule_id, severity, condition in [
-        ("TITLE_001", "ERROR", "title IS NULL"),
-        ("MISSING_DATA_001", "ERROR", "citizenship IS NULL OR residence_code IS NULL"),
-        ("SIN_001", "WARNING", "sin LIKE '9%'"),
-        ("PRIMARY_PROCESSING_RECORD_001", "ERROR", "sequence_number = 1 AND sin IS NOT NULL AND c_sin IS NOT NULL AND sin <> c_sin"),
-        ("PRIMARY_PROCESSING_RECORD_002", "ERROR", "sequence_number = 1 AND ssn IS NOT NULL AND c_ssn IS NOT NULL AND ssn <> c_ssn"),
-        ("PRIMARY_PROCESSING_RECORD_003", "ERROR", "sequence_number = 1 AND citizenship IS NOT NULL AND c_citizenship IS NOT NULL AND citizenship <> c_citizenship"),
-        ("PRIMARY_PROCESSING_RECORD_004", "ERROR", "sequence_number = 1 AND residence_code IS NOT NULL AND c_residence_code IS NOT NULL AND residence_code <> c_residence_code"),
-        ("PRIMARY_PROCESSING_RECORD_005", "ERROR", "sequence_number = 1 AND birth_date IS NOT NULL AND c_birth_date IS NOT NULL AND birth_date <> c_birth_date"),
-    ]
-] + [
-    _rule("ADDRESS_CODING", "CAN_US_001", "ERROR", "address",
-          "CAST(client_code AS VARCHAR) || ' - ' || CAST(sequence_number AS VARCHAR)", "dc",
-          "country IN ('CAN', 'USA') AND NOT is_structured"),
-    _rule("ADDRESS_CODING", "CAN_US_002", "ERROR", "address",
-          "CAST(client_code AS VARCHAR) || ' - ' || CAST(sequence_number AS VARCHAR)", "dc",
-          "country IN ('CAN', 'USA') AND (city IS NULL OR province IS NULL OR postal_code IS NULL)"),
-])
-
 _AFFECTED = ("(SELECT * FROM bronze_accounts WHERE __data_as_of_date IN (SELECT __data_as_of_date FROM bronze_accounts "
              "GROUP BY 1 HAVING count(DISTINCT (__source_file, __ingested_at)) > 1))")
 
@@ -410,33 +271,3 @@ LATE_REDELIVERY_REFRESH_SQL = f"""WITH refreshed AS (
 )
 SELECT account_number, __data_as_of_date, client_code, status, settlement_date_cash_balance, __ingested_at
 FROM refreshed"""
-
-TRANSACTION_RULES_SQL = """WITH tx AS (
-{transactions}
-),
-accounts AS (
-{accounts}
-),
-clients AS (
-{clients}
-),
-current AS (SELECT * FROM tx WHERE process_date > make_date(year(DATE '2026-03-04') - 1, 12, 31)),
-latest AS (SELECT max(process_date) AS d FROM current),
-joined AS (
-    SELECT t.* FROM current t
-    JOIN accounts a ON a.account_number = t.account_number AND a.__data_as_of_date = (SELECT d FROM latest)
-    JOIN clients c ON c.client_code = a.client_code AND c.__data_as_of_date = (SELECT d FROM latest)
-)
-SELECT 'TRANSACTION_VALIDATION' AS rule_group, 'DISCRETIONARY_FLAG_001' AS rule_id, 'ERROR' AS severity,
-       'transaction' AS entity_type, journal_reference_number AS entity_id,
-       'Transaction ' || coalesce(journal_reference_number, '<null>') || ' is in USD.' AS message
-FROM joined WHERE currency = 'USD'"""
-
-
-def _transaction_rules_sql() -> str:
-    from daybook.plans.reconciliation_sql import TRANSACTIONS_SNAPSHOT_SQL
-    return TRANSACTION_RULES_SQL.format(transactions=TRANSACTIONS_SNAPSHOT_SQL, accounts=ACCOUNTS_SNAPSHOT_SQL,
-                                        clients=CLIENTS_SNAPSHOT_SQL)
-
-
-TRANSACTION_RULES_SQL = _transaction_rules_sql()

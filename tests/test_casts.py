@@ -42,16 +42,16 @@ def test_split_part(spark):
 
 
 def test_numeric_markers(spark):
-    cr = partial(C.numeric, positive_suffix="CR")
+    cr = partial(C.numeric, sign=C.Sign("CR", positive=True))
     assert one(spark, "1,250.50CR", cr) == Decimal("1250.500")
     assert one(spark, "1,250.50", cr) == Decimal("-1250.500")
     assert one(spark, "0.", cr) == Decimal("0.000")
     fails(spark, "x", cr)
-    assert one(spark, "10.00-", lambda c: C.numeric(c, positive_suffix="-")) == Decimal("10.000")
-    assert one(spark, "10.00", lambda c: C.numeric(c, positive_suffix="-")) == Decimal("-10.000")
-    assert one(spark, "10.00-", lambda c: C.numeric(c, negative_suffix="-")) == Decimal("-10.000")
-    assert one(spark, "10.00", lambda c: C.numeric(c, negative_suffix="-")) == Decimal("10.000")
-    assert one(spark, "CR5", lambda c: C.numeric(c, negative_prefix="CR")) == Decimal("-5.000")
+    assert one(spark, "10.00-", lambda c: C.numeric(c, C.Sign("-", positive=True))) == Decimal("10.000")
+    assert one(spark, "10.00", lambda c: C.numeric(c, C.Sign("-", positive=True))) == Decimal("-10.000")
+    assert one(spark, "10.00-", lambda c: C.numeric(c, C.Sign("-"))) == Decimal("-10.000")
+    assert one(spark, "10.00", lambda c: C.numeric(c, C.Sign("-"))) == Decimal("10.000")
+    assert one(spark, "CR5", lambda c: C.numeric(c, C.Sign("CR", leading=True))) == Decimal("-5.000")
     assert one(spark, "1.2345", C.numeric) == Decimal("1.235")
     assert one(spark, None, cr) is None
 
@@ -81,7 +81,7 @@ def test_boolean_and_integer(spark):
     assert one(spark, "0000012", C.integer) == 12
     assert one(spark, "1.5", C.integer) == 2
     fails(spark, "abc", C.integer)
-    assert one(spark, None, lambda c: C.integer(c, on_null="default", null_default=0)) == 0
+    assert one(spark, None, lambda c: C.integer(c, if_null=F.lit(0))) == 0
 
 
 def test_code_lists(spark):

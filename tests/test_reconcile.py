@@ -7,7 +7,10 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from daybook.operators import reconcile as R
+from daybook.operators import snapshots as S
+from daybook.operators.ranking import row_number_within
 from daybook.plans import reconciliation as P
+from daybook.tables import read_table
 
 SNAPSHOT_SCHEMA = (
     "cusip string, account_number string, process_date date, sequencer int, time_sequencer int, currency string, "
@@ -112,6 +115,67 @@ def test_pairs_match_brute_force(spark, small):
     assert len(expected) > 0
 
 
+def brute_force_statuses(rows, paired, start=dt.date(2026, 2, 17)):
+    """The status of each key that has a cancelled row, worked out key by key in Python."""
+    groups = {}
+    for r in rows:
+        groups.setdefault(r["cancel_match_key"], []).append(r)
+    statuses = {}
+    for key, members in groups.items():
+        cancelled = [r for r in members if r["is_cancelled"]]
+        if not cancelled:
+            continue
+        complete = all((key, r["row_id"]) in paired for r in cancelled)
+        amounts = [[r[c] for r in members if r[c] is not None] for c in ("quantity", "cash_amount", "cost")]
+        if min(r["trade_date"] for r in members if r["trade_date"]) < start:
+            statuses[key] = "PAIRED_OK_PRE_CUTOVER" if complete else "ORPHAN_PRE_CUTOVER"
+        elif len(cancelled) == len(members) and all(a and sum(a) == 0 for a in amounts):
+            statuses[key] = "RECONCILED_ALL_CANCELLED"
+        else:
+            statuses[key] = "PAIRED_OK" if complete else "PAIRING_INCOMPLETE"
+    return statuses
+
+
+def test_statuses_and_flags_match_brute_force(spark, small):
+    rec = P.reconcile(spark, small)
+    rows = rec.enriched.collect()
+    paired = {(key, row_id) for key, row_id, _ in brute_force_pairs(rows)}
+    statuses = brute_force_statuses(rows, paired)
+    assert len(set(statuses.values())) > 1
+    assert {r["cancel_match_key"]: r["cancellation_recon_status"] for r in rec.keys.collect()} == statuses
+    want = sorted((r["row_id"], statuses.get(r["cancel_match_key"]) or "",
+                   bool(r["is_cancelled"]) or (r["cancel_match_key"], r["row_id"]) in paired
+                   or statuses.get(r["cancel_match_key"]) == "RECONCILED_ALL_CANCELLED") for r in rows)
+    got = sorted((r["row_id"], r["cancellation_recon_status"] or "", r["is_cancelled_effective"])
+                 for r in rec.effective.collect())
+    assert got == want
+
+
+def test_snapshot_keeps_the_newest_row_of_each_key(spark, small):
+    typed = S.transactions_typed(read_table(spark, small, "bronze_transactions"))
+    newest = {}
+    for r in typed.collect():
+        key = tuple(r[c] for c in S.TRANSACTION_KEY)
+        newest[key] = max(newest.get(key, (r["__ingested_at"], r["__source_file"])),
+                          (r["__ingested_at"], r["__source_file"]))
+    got = P.transactions_snapshot(spark, small).collect()
+    assert len(got) == len(newest)
+    assert {tuple(r[c] for c in S.TRANSACTION_KEY): r["__ingested_at"] for r in got} == {
+        key: loaded for key, (loaded, _) in newest.items()}
+
+
+def test_a_hot_key_is_ranked_by_many_tasks(spark):
+    spark = spark.newSession()  # small data would otherwise be put together in one task
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = spark.range(0, 40000, numPartitions=8).select(
+        F.when(F.col("id") % 5 < 4, 0).otherwise(F.col("id")).alias("g"), F.col("id").alias("o"))
+    ranked = row_number_within(rows, ["g"], [F.col("o").asc()], "n").withColumn("task", F.spark_partition_id())
+    hot = ranked.filter("g = 0")
+    assert hot.select("n").distinct().count() == 32000 == hot.agg(F.max("n")).first()[0]
+    assert hot.groupBy("task").count().agg(F.max("count")).first()[0] < 32000 * 0.7
+
+
 def test_match_key_text_encoding(spark):
     row = tx(1, -1, True, IN, 1)
     enriched = R.enrich(spark.createDataFrame([row], SNAPSHOT_SCHEMA)).collect()[0]

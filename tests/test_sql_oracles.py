@@ -13,25 +13,12 @@ from daybook.plans import maintenance as MP
 from daybook.plans import quality as DQ
 from daybook.plans import landing as L
 from daybook.plans import landing_sql as LQ
-from daybook.plans import reconciliation as P
-from daybook.plans import reconciliation_sql as Q
 from daybook.plans import snapshots as S
 from daybook.plans import snapshots_sql as SQ
 
-SQL_DIR = Path(P.__file__).parent / "sql"
+SQL_DIR = Path(S.__file__).parent / "sql"
 
 CASES = {
-    "transactions_snapshot": (Q.TRANSACTIONS_SNAPSHOT_SQL, P.transactions_snapshot),
-    "transactions_enriched": (Q.TRANSACTIONS_ENRICHED_SQL, P.transactions_enriched),
-    "cancellation_pairs": (Q.CANCELLATION_PAIRS_SQL, P.cancellation_pairs),
-    "cancellation_key_status": (Q.CANCELLATION_KEY_STATUS_SQL, P.cancellation_key_status),
-    "transactions_effective": (Q.TRANSACTIONS_EFFECTIVE_SQL, P.transactions_effective),
-    "cancellation_status_summary": (Q.CANCELLATION_STATUS_SUMMARY_SQL, P.cancellation_status_summary),
-    "enriched_not_null_audit": (Q.ENRICHED_NOT_NULL_AUDIT_SQL, P.enriched_not_null_audit),
-    "reconciliation_unique_audit": (Q.RECONCILIATION_UNIQUE_AUDIT_SQL, P.reconciliation_unique_audit),
-    "pair_net_zero_audit": (Q.PAIR_NET_ZERO_AUDIT_SQL, P.pair_net_zero_audit),
-    "cancellations_pairable_audit": (Q.CANCELLATIONS_PAIRABLE_AUDIT_SQL, P.cancellations_pairable_audit),
-    "late_transaction_report": (Q.LATE_TRANSACTION_REPORT_SQL, P.late_transaction_report),
     "clients_snapshot": (SQ.CLIENTS_SNAPSHOT_SQL, S.clients_snapshot),
     "accounts_snapshot": (SQ.ACCOUNTS_SNAPSHOT_SQL, S.accounts_snapshot),
     "addresses_snapshot": (SQ.ADDRESSES_SNAPSHOT_SQL, S.addresses_snapshot),
@@ -42,7 +29,6 @@ CASES = {
     "client_history_scd2": (SQ.CLIENT_HISTORY_SCD2_SQL, H.client_history_scd2),
     "quality_scope": (SQ.QUALITY_SCOPE_SQL, DQ.quality_scope),
     "late_redelivery_refresh": (SQ.LATE_REDELIVERY_REFRESH_SQL, MP.late_redelivery_refresh),
-    "transaction_rules": (SQ.TRANSACTION_RULES_SQL, DQ.transaction_rules),
     "delivery_date_coverage_audit": ((SQL_DIR / "delivery_date_coverage_audit.sql").read_text(),
                                      K.delivery_date_coverage_audit),
     "calendar_mapping_audit": ((SQL_DIR / "calendar_mapping_audit.sql").read_text(), K.calendar_mapping_audit),
@@ -79,13 +65,3 @@ def test_matches_reference_sql(spark, duck, name):
     got = sorted((_plain(tuple(r)) for r in df.collect()), key=repr)
     assert [d[0] for d in result.description] == df.columns
     assert got == want
-
-
-def test_rule_violations_match_reference_sql(spark, duck):
-    from collections import Counter
-
-    from daybook.plans import quality
-    con, folder = duck
-    want = Counter(tuple(r) for r in con.execute(SQ.RULE_VIOLATIONS_SQL).fetchall())
-    got = Counter(tuple(r) for r in quality.client_data_quality_report(spark, folder).drop("message").collect())
-    assert got == want
