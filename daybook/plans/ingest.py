@@ -82,8 +82,8 @@ def plan_load(scan_result: LandingScan, ledger: DataFrame, spec_hashes: DataFram
     pend = pending(scan_result.discovered, ledger, spec_hashes)
     rejected = scan_result.rejected.select("path", "source_name", "reason")
     checked = pend.join(rejected, ["path", "source_name"], "left")
-    counts = (scan_result.records().groupBy("path").agg(F.count(F.lit(1)).alias("records")))
-    return (checked.join(counts, "path", "left")
+    counts = (scan_result.records().groupBy("path", "source_name").agg(F.count(F.lit(1)).alias("records")))
+    return (checked.join(counts, ["path", "source_name"], "left")
             .withColumn("records", F.coalesce(F.col("records"), F.lit(0)).cast("bigint")))
 
 
@@ -105,9 +105,12 @@ def ingest(landing: DataFrame, holiday_rows: DataFrame, ledger_history: DataFram
     def load_feed(feed: str) -> None:
         paths = accepted.filter(F.col("source_name") == feed).select("path", "data_as_of_date")
         columns = _feed_columns(scanned, paths, feed)
+        held = (store.read_table(spark, warehouse.bronze(feed)).columns
+                if store.path_exists(spark, warehouse.bronze(feed)) else [])
+        columns = stored_names(columns, held)
         wide = (scanned.feed_table(feed, columns).drop("data_as_of_date", "delivered_at")
                 .join(paths, "path"))
-        rows = wide.select(*[F.col(f"`{c}`") for c in columns],
+        rows = wide.select(*[F.col("`" + c.replace("`", "``") + "`") for c in columns.values()],
                            file_name(F.col("path")).alias("__source_file"),
                            load_ts.cast("timestamp").alias("__ingested_at"),
                            F.col("data_as_of_date").alias("__data_as_of_date"))
@@ -150,6 +153,23 @@ def _feed_columns(scanned: LandingScan, paths: DataFrame, feed: str) -> list[str
     return spec + extra
 
 
+def stored_names(columns: list[str], held: list[str]) -> dict[str, str]:
+    """The bronze column of each header column, given those that the table ``held`` already.
+
+    Spark does not tell ``Rate`` from ``rate``, so a spelling that differs only in case from an
+    earlier one is stored as ``Rate (2)``, in this run and in later ones.
+    """
+    spellings = {c.lower(): c for c in held}
+    names = {}
+    for column in columns:
+        name, n = column, 1
+        while spellings.setdefault(name.lower(), name) != name:
+            n += 1
+            name = f"{column} ({n})"
+        names[column] = name
+    return names
+
+
 def committed_lineage(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Lineage rows of the loads that the ledger records."""
     load = ["source_name", "raw_file_metadata_signature", "spec_hash", "run_id", "loaded_at_utc"]

@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from daybook.operators.calendar import market_holidays
 from daybook.sources import landing as L
 from daybook.sources.feeds import FEEDS
-from daybook.session import materialize
+from daybook.session import materialize, save_once
 from daybook.tables import read_table
 
 
 class LandingScan:
-    """A landing listing with its discovery, lines, headers, mapping and contract check.
+    """A landing listing with its discovery, records, header mapping and contract check.
 
-    Each piece is planned once and shared: the line table, which the contract check and
-    the record extraction both read, is materialized when ``reuse`` is set.
+    Each piece is planned once and shared. With ``reuse`` the files are split once for all
+    feeds, and the records saved by feed.
     """
 
     def __init__(self, landing: DataFrame, holiday_rows: DataFrame, feeds: list[str] | None = None,
@@ -26,12 +26,11 @@ class LandingScan:
         if feeds is not None:
             discovered = discovered.filter(F.col("source_name").isin(list(feeds)))
         self.discovered = materialize(discovered) if reuse else discovered
-        matched = landing.join(self.discovered.select("path").distinct(), "path", "left_semi")
-        lines = L.file_lines(matched)
-        self.lines = materialize(lines) if reuse else lines
-        self.heads = L.headers(self.lines)
-        self.mapping = L.header_mapping(self.discovered, self.lines, heads=self.heads)
-        rejected = L.contract_check(self.discovered, self.lines, heads=self.heads, mapping=self.mapping)
+        scanned = L.file_records(landing, self.discovered)
+        self.scanned = save_once(scanned, "source_name") if reuse else scanned
+        mapping = L.header_mapping(self.scanned)
+        self.mapping = materialize(mapping) if reuse else mapping
+        rejected = L.contract_check(self.discovered, self.scanned, mapping=self.mapping)
         self.rejected = materialize(rejected) if reuse else rejected
 
     @property
@@ -39,16 +38,13 @@ class LandingScan:
         return self.discovered.join(self.rejected.select("path", "source_name"), ["path", "source_name"],
                                     "left_anti")
 
-    def records(self, source_name: str | None = None) -> DataFrame:
-        pairs = self.accepted_pairs
-        if source_name is not None:
-            pairs = pairs.filter(F.col("source_name") == source_name)
-        return L.records(self.lines, pairs.select("path").distinct(), heads=self.heads)
+    def records(self) -> DataFrame:
+        return L.records(self.scanned, self.accepted_pairs)
 
-    def feed_table(self, source_name: str, columns: list[str] | None = None) -> DataFrame:
+    def feed_table(self, source_name: str, columns: list[str] | dict[str, str] | None = None) -> DataFrame:
         """Accepted records of one feed, wide, with the file's as-of date and delivery time."""
         columns = columns or FEEDS[source_name].column_names
-        wide = L.feed_table(self.records(source_name), self.mapping, source_name, columns)
+        wide = L.feed_table(self.records(), self.mapping, source_name, columns)
         facts = self.discovered.filter(F.col("source_name") == source_name).select(
             "path", "data_as_of_date", F.col("modification_time").alias("delivered_at"))
         return wide.join(facts, "path")
@@ -104,7 +100,7 @@ def content_hashes(landing: DataFrame) -> DataFrame:
     The two smallest paths per digest come from two ``min`` aggregations, combined map-side,
     so a digest shared by a great many copies never gathers its files in one task.
     """
-    digests = landing.select("path", "length", F.sha2(F.col("content"), 256).alias("sha256"))
+    digests = save_once(landing.select("path", "length", F.sha2(F.col("content"), 256).alias("sha256")))
     first = digests.groupBy("sha256").agg(F.min("path").alias("__first"))
     second = (digests.join(first, "sha256").filter(F.col("path") != F.col("__first"))
               .groupBy("sha256").agg(F.min("path").alias("__second")))
@@ -119,7 +115,7 @@ def file_content_hashes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_record_scan(spark: SparkSession, folder: str) -> DataFrame:
-    return L.record_fields(scan(spark, folder).records())
+    return L.record_fields(scan(spark, folder).records().dropDuplicates(["path", "record_number"]))
 
 
 def feed_header_mapping(spark: SparkSession, folder: str) -> DataFrame:

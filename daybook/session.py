@@ -84,3 +84,10 @@ def materialize(df):
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def save_once(df, *partition_by: str):
+    """Write ``df`` to the shared folder and read it back, so that later scans can skip columns and partitions."""
+    path = new_work_dir(df.sparkSession, "saved")
+    df.write.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

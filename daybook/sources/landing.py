@@ -6,16 +6,16 @@ field in double quotes, one header line. A field may hold quotes, tabs and line
 so records are rebuilt from physical lines: a record ends when its text holds n-1
 separators (quote, tab, quote), n being the header's field count.
 
-Plan: one projection splits content into lines; one window per file (ordered by line)
-numbers lines and keeps a running separator count, which assigns each line to its
-record. Only records spanning several lines are regrouped; single-line records (nearly
-all) go straight through without another shuffle.
+Where a record ends depends on the line before it, so each file is read in order by one
+small function (``split_records``); Spark hands the files out to its tasks, and no line is
+shuffled. Everything after that works on columns.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,60 +66,85 @@ def discover(landing: DataFrame, holidays: DataFrame, feeds: Mapping[str, FeedSp
                     .alias("raw_file_metadata_signature")))
 
 
-def file_lines(files: DataFrame) -> DataFrame:
-    """Non-blank physical lines of each file: (path, line_index, text, separators, before, ...).
+def split_records(content: bytes) -> Iterator[str]:
+    """The text of the header line and then of each record, without its line breaks.
 
-    ``line_index`` is 1 for the header. ``separators`` counts quote-tab-quote in the line,
-    ``before`` sums it over the file's earlier data lines and ``previous_separators`` is
-    the previous data line's count. All come from one window ordered by line.
+    Blank lines are skipped. Only the last record can have too few separators, when the file ends
+    inside it; one with too many was closed by a line that held more than were missing.
     """
-    decoded = F.decode(F.col("content"), "ISO-8859-1")
-    lines = (files.select("path", F.posexplode(F.split(decoded, "\n")).alias("pos", "raw"))
-             .select("path", "pos", F.regexp_replace("raw", "\r+$", "").alias("text"))
-             .filter(F.col("text") != ""))
-    seps = F.floor((F.length("text") - F.length(F.replace(F.col("text"), F.lit(SEPARATOR), F.lit(""))))
-                   / len(SEPARATOR)).cast("long")
-    by_file = Window.partitionBy("path").orderBy("pos")
-    numbered = lines.select("path", "pos", "text", seps.alias("separators"),
-                            F.row_number().over(by_file).alias("line_index"))
-    data_seps = F.when(F.col("line_index") > 1, F.col("separators")).otherwise(F.lit(0))
-    return numbered.withColumns({
-        "before": F.coalesce(F.sum(data_seps).over(by_file.rowsBetween(Window.unboundedPreceding, -1)),
-                             F.lit(0)).cast("long"),
-        "previous_separators": F.coalesce(F.lag(data_seps).over(by_file), F.lit(0)).cast("long")})
-
-
-def _strip_outer(fields: Column) -> Column:
-    """Drop the opening quote of the first field and the closing quote of the last field.
-
-    A record whose text does not start (or end) with a quote keeps that character: this
-    happens when a line break inside a record's last field started a new record early.
+    needed, held, found, tail = 0, [], 0, ""
+    for number, line in enumerate(x for x in map(_without_returns, content.decode("latin-1").split("\n")) if x):
+        held.append(line)
+        # The last two characters may begin a separator that the line break has cut.
+        pieces = (tail + line).split(SEPARATOR)
+        found, tail = found + len(pieces) - 1, pieces[-1][-2:]
+        if number == 0:
+            needed = found
+        if found >= needed:
+            yield "".join(held)
+            held, found, tail = [], 0, ""
+    if held:
+        yield "".join(held)
+
+
+def _without_returns(line: str) -> str:
+    return line.rstrip("\r")
+
+
+def split_fields(text: str) -> list[str]:
+    """Fields of a record, never trimmed, without the quotes at both ends.
+
+    An outer character that is not a quote stays: a line break inside the last field can start
+    the next record early.
     """
-    n = F.size(fields)
+    fields = text.split(SEPARATOR)
+    fields[0] = fields[0].removeprefix('"')
+    fields[-1] = fields[-1].removesuffix('"')
+    return fields
 
-    def strip(x: Column, i: Column) -> Column:
-        head = F.when((i == 0) & x.startswith('"'), F.substring(x, F.lit(2), F.length(x))).otherwise(x)
-        return F.when((i == n - 1) & head.endswith('"'),
-                      F.substring(head, F.lit(1), F.length(head) - 1)).otherwise(head)
 
-    return F.transform(fields, strip)
+RECORDS_AT_ONCE = 5000
+RECORD_SCHEMA = ("source_name string, path string, record_number bigint, fields array<string>, surplus int, "
+                 "is_quoted boolean")
 
 
-def headers(lines: DataFrame) -> DataFrame:
-    """Per file: header line facts and its fields, outer quotes removed, never trimmed."""
-    head = lines.filter(F.col("line_index") == 1).select("path", F.col("text").alias("header_line"))
-    quoted = F.col("header_line").startswith('"') & F.col("header_line").endswith('"') & (
-        F.length("header_line") >= 2)
-    fields = _strip_outer(F.split(F.col("header_line"), SEPARATOR, -1))
-    return head.select("path", quoted.alias("is_quoted"), fields.alias("header_fields"),
-                       F.size(fields).alias("n_fields"))
+def _split_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = [c.split()[0] for c in RECORD_SCHEMA.split(", ")]
+    rows = []
+    for batch in batches:
+        for source, path, content in zip(batch["source_name"], batch["path"], batch["content"]):
+            if content is None:
+                continue
+            width = 0
+            for number, text in enumerate(split_records(content)):
+                fields = split_fields(text)
+                width = width or len(fields)
+                quoted = len(text) > 1 and text[0] == text[-1] == '"'
+                rows.append((source, path, number, fields, len(fields) - width, quoted))
+                if len(rows) == RECORDS_AT_ONCE:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows = []
+    if rows:
+        yield pd.DataFrame(rows, columns=columns)
+
+
+def file_records(landing: DataFrame, discovered: DataFrame) -> DataFrame:
+    """Every record of each (file, feed); number 0 is the header, ``surplus`` the fields beyond its count."""
+    files = landing.select("path", "content").join(discovered.select("path", "source_name"), "path")
+    return files.select("source_name", "path", "content").mapInPandas(_split_files, RECORD_SCHEMA)
+
+
+def headers(scanned: DataFrame) -> DataFrame:
+    """Per (file, feed): whether the header line is quoted, and its fields."""
+    return scanned.filter("record_number = 0").select("path", "source_name", "is_quoted",
+                                                      F.col("fields").alias("header_fields"))
 
 
 def renamed_headers(heads: DataFrame) -> DataFrame:
-    """(path, position, header, renamed): repeats become X, X.1, X.2 in left-to-right order."""
-    exploded = heads.select("path", F.posexplode("header_fields").alias("p", "header"))
-    occurrence = F.row_number().over(Window.partitionBy("path", "header").orderBy("p")) - 1
-    return exploded.select("path", (F.col("p") + 1).alias("position"), "header",
+    """(path, source_name, position, header, renamed): repeats become X, X.1, X.2 from left to right."""
+    exploded = heads.select("path", "source_name", F.posexplode("header_fields").alias("p", "header"))
+    occurrence = F.row_number().over(Window.partitionBy("path", "source_name", "header").orderBy("p")) - 1
+    return exploded.select("path", "source_name", (F.col("p") + 1).alias("position"), "header",
                            F.when(occurrence == 0, F.col("header"))
                            .otherwise(F.concat(F.col("header"), F.lit("."), occurrence.cast("string")))
                            .alias("renamed"))
@@ -131,42 +156,22 @@ def alias_table(spark, feeds: Mapping[str, FeedSpec] = FEEDS) -> DataFrame:
     return spark.createDataFrame(rows, "source_name string, renamed string, column_name string")
 
 
-def header_mapping(discovered: DataFrame, lines: DataFrame, feeds: Mapping[str, FeedSpec] = FEEDS,
-                   heads: DataFrame | None = None) -> DataFrame:
+def header_mapping(scanned: DataFrame, feeds: Mapping[str, FeedSpec] = FEEDS) -> DataFrame:
     """(path, source_name, position, header, column_name, is_known) for quoted headers."""
-    spark = discovered.sparkSession
-    heads = headers(lines) if heads is None else heads
-    quoted = heads.filter("is_quoted")
-    pairs = discovered.select("path", "source_name").join(quoted.select("path"), "path", "left_semi")
-    renamed = renamed_headers(quoted)
-    aliases = F.broadcast(alias_table(spark, feeds).dropDuplicates(["source_name", "renamed"]))
-    mapped = pairs.join(renamed, "path").join(aliases, ["source_name", "renamed"], "left")
+    aliases = alias_table(scanned.sparkSession, feeds).dropDuplicates(["source_name", "renamed"])
+    mapped = renamed_headers(headers(scanned).filter("is_quoted")).join(
+        F.broadcast(aliases), ["source_name", "renamed"], "left")
     return mapped.select("path", "source_name", "position", "header",
                          F.coalesce(F.col("column_name"), F.col("renamed")).alias("column_name"),
                          F.col("column_name").isNotNull().alias("is_known"))
 
 
-def layout_problems(lines: DataFrame, heads: DataFrame | None = None) -> DataFrame:
-    """Per file with a header: too_many_fields and short_last_record flags."""
-    n = (headers(lines) if heads is None else heads).select("path", "n_fields")
-    data = lines.filter(F.col("line_index") > 1).join(n, "path")
-    k = F.col("n_fields") - 1
-    offset = F.when(k > 0, F.pmod(F.col("before"), k)).otherwise(F.lit(0))
-    overflow = F.when(k > 0, offset + F.col("separators") > k).otherwise(F.col("separators") > 0)
-    complete = F.when(k > 0, offset + F.col("separators") == k).otherwise(F.lit(True))
-    per_file = data.groupBy("path").agg(F.max(overflow).alias("too_many_fields"),
-                                        F.max_by(complete, F.col("line_index")).alias("last_complete"))
-    return (n.join(per_file, "path", "left")
-            .select("path", F.coalesce(F.col("too_many_fields"), F.lit(False)).alias("too_many_fields"),
-                    (~F.coalesce(F.col("last_complete"), F.lit(True))).alias("short_last_record")))
-
-
-def contract_check(discovered: DataFrame, lines: DataFrame, feeds: Mapping[str, FeedSpec] = FEEDS,
-                   heads: DataFrame | None = None, mapping: DataFrame | None = None) -> DataFrame:
+def contract_check(discovered: DataFrame, scanned: DataFrame, feeds: Mapping[str, FeedSpec] = FEEDS,
+                   mapping: DataFrame | None = None) -> DataFrame:
     """Rejected (path, feed) pairs with the first applicable reason and the missing columns."""
     spark = discovered.sparkSession
-    heads = headers(lines) if heads is None else heads
-    mapping = header_mapping(discovered, lines, feeds, heads) if mapping is None else mapping
+    mapping = header_mapping(scanned, feeds) if mapping is None else mapping
+    widths = scanned.groupBy("path", "source_name").agg(F.max("surplus").alias("most"), F.min("surplus").alias("least"))
     required = spark.createDataFrame([(s.name, s.column_names) for s in feeds.values()],
                                      "source_name string, required array<string>")
     found = mapping.groupBy("path", "source_name").agg(F.collect_set("column_name").alias("found"))
@@ -176,16 +181,16 @@ def contract_check(discovered: DataFrame, lines: DataFrame, feeds: Mapping[str,
                        F.array_sort(F.array_except("required", F.coalesce(F.col("found"), F.array().cast(
                            "array<string>")))).alias("missing_columns")))
     facts = (discovered.select("path", "source_name", "date_error")
-             .join(heads, "path", "left")
-             .join(layout_problems(lines, heads), "path", "left")
+             .join(headers(scanned), ["path", "source_name"], "left")
+             .join(widths, ["path", "source_name"], "left")
              .join(missing, ["path", "source_name"], "left"))
     empty_header = F.col("header_fields").isNull() | F.exists("header_fields", lambda x: x == "")
     reason = (F.when(F.col("date_error"), "BAD_FILE_DATE")
               .when(empty_header, "EMPTY_HEADER")
               .when(~F.col("is_quoted"), "UNQUOTED_HEADER")
               .when(F.size("missing_columns") > 0, "MISSING_COLUMNS")
-              .when(F.col("too_many_fields"), "TOO_MANY_FIELDS")
-              .when(F.col("short_last_record"), "SHORT_LAST_RECORD"))
+              .when(F.col("most") > 0, "TOO_MANY_FIELDS")
+              .when(F.col("least") < 0, "SHORT_LAST_RECORD"))
     checked = facts.select("path", "source_name", reason.alias("reason"), "missing_columns")
     return (checked.filter(F.col("reason").isNotNull())
             .withColumn("missing_columns",
@@ -193,28 +198,14 @@ def contract_check(discovered: DataFrame, lines: DataFrame, feeds: Mapping[str,
                         .otherwise(F.array().cast("array<string>"))))
 
 
-def records(lines: DataFrame, accepted_paths: DataFrame, heads: DataFrame | None = None) -> DataFrame:
-    """(path, record_number, fields) of accepted files; fields as the loader splits them.
+def records(scanned: DataFrame, accepted: DataFrame) -> DataFrame:
+    """(path, source_name, record_number, fields) of accepted (file, feed) pairs.
 
     Null spellings and empty fields become NULL; nothing is trimmed.
     """
-    n = (headers(lines) if heads is None else heads).select("path", "n_fields")
-    data = lines.filter(F.col("line_index") > 1).join(accepted_paths, "path", "left_semi").join(n, "path")
-    k = F.col("n_fields") - 1
-    rec = F.when(k > 0, F.floor(F.col("before") / k)).otherwise(F.col("line_index") - 2).cast("long")
-    starts = (F.col("line_index") == 2) | (F.col("previous_separators") > 0)
-    single = F.when(k > 0, (F.pmod(F.col("before"), k) == 0) & (F.col("separators") == k) & starts) \
-        .otherwise(F.lit(True))
-    data = data.select("path", "line_index", "text", rec.alias("rec"), single.alias("single"))
-    whole = data.filter("single").select("path", "rec", F.col("text").alias("record_text"))
-    parts = (data.filter(~F.col("single"))
-             .groupBy("path", "rec")
-             .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line_index", "text"))),
-                                           lambda s: s["text"]), "").alias("record_text")))
-    joined = whole.unionByName(parts)
-    fields = _strip_outer(F.split(F.col("record_text"), SEPARATOR, -1))
-    nulled = F.transform(fields, lambda x: F.when((x == "") | x.isin(list(NULL_TOKENS)), F.lit(None)).otherwise(x))
-    return joined.select("path", (F.col("rec") + 1).alias("record_number"), nulled.alias("fields"))
+    nulled = F.transform("fields", lambda x: F.when((x != "") & ~x.isin(list(NULL_TOKENS)), x))
+    return (scanned.filter("record_number > 0").join(accepted, ["path", "source_name"], "left_semi")
+            .select("path", "source_name", "record_number", nulled.alias("fields")))
 
 
 def record_fields(record_rows: DataFrame) -> DataFrame:
@@ -224,16 +215,21 @@ def record_fields(record_rows: DataFrame) -> DataFrame:
         "path", "record_number", (F.col("p") + 1).cast("int").alias("field_number"), "value")
 
 
-def feed_table(record_rows: DataFrame, mapping: DataFrame, source_name: str, columns: list[str]) -> DataFrame:
-    """Wide records of one feed: each requested column taken from its first mapped position."""
+def feed_table(record_rows: DataFrame, mapping: DataFrame, source_name: str,
+               columns: list[str] | Mapping[str, str]) -> DataFrame:
+    """Wide records of one feed: each requested column taken from its first mapped position.
+
+    ``columns`` may map each column to the name that it gets.
+    """
+    named = columns if isinstance(columns, Mapping) else {c: c for c in columns}
     layout = (mapping.filter(F.col("source_name") == source_name)
               .groupBy("path").agg(F.sort_array(F.collect_list(F.struct("position", "column_name")))
                                    .alias("layout"))
               .select("path", F.transform("layout", lambda s: s["column_name"]).alias("names")))
-    joined = record_rows.join(layout, "path")
+    joined = record_rows.filter(F.col("source_name") == source_name).join(layout, "path")
+
     def pick(c: str) -> Column:
         position = F.array_position(F.col("names"), F.lit(c)).cast("int")
-        return F.when(position > 0, F.try_element_at(F.col("fields"), position)).alias(c)
+        return F.when(position > 0, F.try_element_at(F.col("fields"), position)).alias(named[c])
 
-    picks = [pick(c) for c in columns]
-    return joined.select("path", "record_number", *picks)
+    return joined.select("path", "record_number", *[pick(c) for c in named])

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from daybook.sources import landing as L
@@ -22,9 +24,9 @@ def scan(spark, files):
     landing = listing(spark, files)
     holidays = spark.createDataFrame([], "holiday_date date")
     discovered = L.discover(landing, holidays, PAIRS)
-    lines = L.file_lines(landing)
+    lines = L.file_records(landing, discovered)
     rejected = L.contract_check(discovered, lines, PAIRS)
-    accepted = discovered.join(rejected, ["path", "source_name"], "left_anti").select("path")
+    accepted = discovered.join(rejected, ["path", "source_name"], "left_anti")
     records = L.records(lines, accepted)
     fields = {(r["path"].split("/")[-1], r["record_number"]): r["fields"] for r in records.collect()}
     reasons = {r["path"].split("/")[-1]: (r["reason"], r["missing_columns"]) for r in rejected.collect()}
@@ -52,6 +54,31 @@ def test_quotes_tabs_and_line_breaks_survive(spark):
     assert fields[("TEST_pair_260302003.txt", 2)] == ["café", None]
 
 
+def test_separators_cut_by_a_line_break_count(spark):
+    files = {
+        "TEST_pair_260302031.txt": HEADER + b'"x"\n\t"y"\n"p"\t"q"\n',
+        "TEST_pair_260302032.txt": HEADER + b'"x"\t\r\n"y"\n"p"\t"q"\n',
+    }
+    fields, reasons, _, _ = scan(spark, files)
+    assert reasons == {}
+    for name in files:
+        assert [fields[name, n] for n in (1, 2)] == [["x", "y"], ["p", "q"]]
+
+
+@given(st.integers(1, 4), st.text(alphabet='"\t\n\ra', max_size=60))
+def test_records_equal_a_plain_split(width, body):
+    """Random text against joining the lines again and again until enough separators are there."""
+    header = "\t".join(['"h"'] * width)
+    want, text = [], ""
+    for line in (x.rstrip("\r") for x in body.split("\n")):
+        text += line
+        if line and text.count(L.SEPARATOR) >= width - 1:
+            want.append(text)
+            text = ""
+    want += [text] if text else []
+    assert list(L.split_records(f"{header}\n{body}".encode("latin-1"))) == [header, *want]
+
+
 def test_rejections_in_order(spark):
     files = {
         "TEST_pair_260302011.txt": HEADER + b'"a"\t"b"\t"c"\n',
@@ -86,7 +113,7 @@ def test_repeated_headers_and_aliases(spark):
     files = {"TEST_pair_260302021.txt": b'"Bee"\t"A"\t"A"\t"Other\xa0"\n"1"\t"2"\t"3"\t"4"\n'}
     landing = listing(spark, files)
     discovered = L.discover(landing, spark.createDataFrame([], "holiday_date date"), PAIRS)
-    mapping = L.header_mapping(discovered, L.file_lines(landing), PAIRS)
+    mapping = L.header_mapping(L.file_records(landing, discovered), PAIRS)
     got = [(r["position"], r["header"], r["column_name"], r["is_known"])
            for r in mapping.orderBy("position").collect()]
     assert got == [(1, "Bee", "b", True), (2, "A", "a", True), (3, "A", "A.1", False),

@@ -81,3 +81,9 @@ def test_full_backfill_counts_undated_rows(spark, odd):
     rows = store_snapshot(spark, odd, "clients_snapshot", path)
     assert rows.filter(F.col(S.DAY).isNull()).count() > 0
     assert store.read_table(spark, path).count() == rows.count()
+
+
+def test_headers_that_differ_only_in_case_get_their_own_columns():
+    first = I.stored_names(["rate", "Rate", "RATE", "note"], [])
+    assert first == {"rate": "rate", "Rate": "Rate (2)", "RATE": "RATE (3)", "note": "note"}
+    assert I.stored_names(["rate", "RATE", "Rate", "note"], list(first.values())) == first
