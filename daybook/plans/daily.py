@@ -1,6 +1,7 @@
 """One business day end to end.
 
-1. Load new landing files into bronze (ledger and lineage included).
+1. Load new landing files into bronze (ledger and lineage included). The later steps read
+   the given tables together with what has been loaded.
 2. Rebuild the day's snapshots, replacing that day in each stored table. Transactions that
    came late are merged into their own process dates, and counted in the report.
 3. Rebuild cancellation pairs and key statuses in full, run the audit gate, and only then
@@ -26,9 +27,24 @@ from daybook.plans import reconciliation as rec
 from daybook.plans.maintenance import BACKFILL_JOBS, store_snapshot
 from daybook.session import new_work_dir
 from daybook.sources import store
+from daybook.tables import BRONZE_TABLES, Tables
 
 
-def run_day(spark: SparkSession, folder: str, warehouse_root: str, day: str | None = None,
+# The feed that fills each bronze table, where their names differ.
+FEED_OF_TABLE = {"bronze_parties": "associated_parties"}
+
+
+def with_loaded(spark: SparkSession, folder: str | Tables, warehouse: I.Warehouse) -> Tables:
+    """The given tables with the committed rows of ``warehouse`` added to their bronze tables."""
+    added = dict(folder.added) if isinstance(folder, Tables) else {}
+    for table in BRONZE_TABLES:
+        feed = FEED_OF_TABLE.get(table, table.removeprefix("bronze_"))
+        if store.path_exists(spark, warehouse.bronze(feed)):
+            added[table] = I.committed_bronze(spark, warehouse, feed)
+    return Tables(folder.folder if isinstance(folder, Tables) else folder, added)
+
+
+def run_day(spark: SparkSession, folder: str | Tables, warehouse_root: str, day: str | None = None,
             run_id: str = "daily", today: str = S.TODAY) -> list[tuple[str, str, int]]:
     wh = I.Warehouse(warehouse_root)
     report: list[tuple[str, str, int]] = []
@@ -38,6 +54,7 @@ def run_day(spark: SparkSession, folder: str, warehouse_root: str, day: str | No
     report.append(("ingest", "loaded_files", store.read_table(spark, wh.ledger)
                    .filter(F.col("loaded_at_utc") == F.lit(loaded.loaded_at).cast("timestamp_ntz")).count()))
 
+    folder = with_loaded(spark, folder, wh)
     day = day or Q.latest_delivered_day(spark, folder)
     for name in BACKFILL_JOBS:
         out = store_snapshot(spark, folder, name, f"{wh.root}/silver/{name}", day, day, today)
