@@ -159,24 +159,25 @@ ADDRESS_TEXT = ["unit_number", "unit_type", "civic_number", "street", "street_ty
                 "station_name", "station_type"] + [f"line_{i}" for i in range(1, 9)]
 
 
-def addresses_snapshot(bronze: DataFrame, start_ds: str | None = None, end_ds: str | None = None,
-                       today: str = TODAY) -> DataFrame:
-    """One row per (client_code, account_number, sequence_number, day); NULL account = client level."""
-    columns = [
+def addresses_columns(today: str = TODAY) -> list[tuple[str, Column]]:
+    return [
         ("client_code", C.integer("client_code")),
         ("sequence_number", C.integer("sequence_number")),
         ("account_number", C.account_number("account_number")),
         ("is_structured", C.boolean("is_structured")),
         ("is_civic", C.boolean("is_civic")),
     ] + [(name, _raw(name)) for name in ADDRESS_TEXT]
-    return typed_snapshot(bronze, columns, ["client_code", "account_number", "sequence_number", DAY],
+
+
+def addresses_snapshot(bronze: DataFrame, start_ds: str | None = None, end_ds: str | None = None,
+                       today: str = TODAY) -> DataFrame:
+    """One row per (client_code, account_number, sequence_number, day); NULL account = client level."""
+    return typed_snapshot(bronze, addresses_columns(today), ["client_code", "account_number", "sequence_number", DAY],
                           start_ds, end_ds)
 
 
-def associated_parties_snapshot(bronze: DataFrame, start_ds: str | None = None, end_ds: str | None = None,
-                                today: str = TODAY) -> DataFrame:
-    """One row per (client_code, sequence_number, day) of holders and signers."""
-    columns = [
+def associated_parties_columns(today: str = TODAY) -> list[tuple[str, Column]]:
+    return [
         ("client_code", C.integer("client_code")),
         ("sequence_number", C.integer("sequence_number")),
         ("title", _raw("title")),
@@ -198,13 +199,16 @@ def associated_parties_snapshot(bronze: DataFrame, start_ds: str | None = None,
         ("limitation_of_benefits", F.upper(F.trim(F.col("limitation_of_benefits")))),
         ("status", C.status("record_status")),
     ]
-    return typed_snapshot(bronze, columns, ["client_code", "sequence_number", DAY], start_ds, end_ds)
 
 
-def securities_snapshot(bronze: DataFrame, start_ds: str | None = None, end_ds: str | None = None,
-                        today: str = TODAY) -> DataFrame:
-    """One row per (cusip, day) of the security master."""
-    columns = [
+def associated_parties_snapshot(bronze: DataFrame, start_ds: str | None = None, end_ds: str | None = None,
+                                today: str = TODAY) -> DataFrame:
+    """One row per (client_code, sequence_number, day) of holders and signers."""
+    return typed_snapshot(bronze, associated_parties_columns(today), ["client_code", "sequence_number", DAY], start_ds, end_ds)
+
+
+def securities_columns(today: str = TODAY) -> list[tuple[str, Column]]:
+    return [
         ("cusip", C.cusip("cusip")),
         ("market_code", _raw("market")),
         ("status_code", _raw("status")),
@@ -240,29 +244,35 @@ def securities_snapshot(bronze: DataFrame, start_ds: str | None = None, end_ds:
         ("trades_options", C.boolean("trades_options")),
         ("comment", _raw("comment")),
     ]
-    return typed_snapshot(bronze, columns, ["cusip", DAY], start_ds, end_ds)
+
+
+def securities_snapshot(bronze: DataFrame, start_ds: str | None = None, end_ds: str | None = None,
+                        today: str = TODAY) -> DataFrame:
+    """One row per (cusip, day) of the security master."""
+    return typed_snapshot(bronze, securities_columns(today), ["cusip", DAY], start_ds, end_ds)
 
 
 POSITION_QUANTITIES = ["current_quantity", "safekeeping_quantity", "segregated_quantity", "pending_quantity",
                        "client_name_quantity", "memo_quantity"]
 
 
-def positions_snapshot(bronze: DataFrame, start_ds: str | None = None, end_ds: str | None = None,
-                       today: str = TODAY) -> DataFrame:
-    """One row per (account_number, cusip, day) with signed quantities and cost."""
-    columns = [
+def positions_columns(today: str = TODAY) -> list[tuple[str, Column]]:
+    return [
         ("account_number", C.account_number("account_number")),
         ("cusip", C.cusip("cusip")),
     ] + [(q, C.numeric(q, C.Sign("-"))) for q in POSITION_QUANTITIES] + [
         ("cost", C.numeric("cost", C.Sign("CR", positive=True))),
     ]
-    return typed_snapshot(bronze, columns, ["account_number", "cusip", DAY], start_ds, end_ds)
 
 
-def trades_snapshot(bronze: DataFrame, start_ds: str | None = None, end_ds: str | None = None,
-                    today: str = TODAY) -> DataFrame:
-    """One row per (trade_number, process_date); the range applies to the parsed process date."""
-    columns = [
+def positions_snapshot(bronze: DataFrame, start_ds: str | None = None, end_ds: str | None = None,
+                       today: str = TODAY) -> DataFrame:
+    """One row per (account_number, cusip, day) with signed quantities and cost."""
+    return typed_snapshot(bronze, positions_columns(today), ["account_number", "cusip", DAY], start_ds, end_ds)
+
+
+def trades_columns(today: str = TODAY) -> list[tuple[str, Column]]:
+    return [
         ("trade_number", C.integer("trade_number")),
         ("account_number", C.account_number("account_number")),
         ("other_side_account_number", C.account_number("other_side_account_number")),
@@ -270,7 +280,12 @@ def trades_snapshot(bronze: DataFrame, start_ds: str | None = None, end_ds: str
         ("process_date", C.date("process_date", today=today)),
         ("quantity", C.numeric("quantity")),
     ]
-    typed = bronze.select(*[e.alias(n) for n, e in columns], INGESTED, DAY, "__source_file")
+
+
+def trades_snapshot(bronze: DataFrame, start_ds: str | None = None, end_ds: str | None = None,
+                    today: str = TODAY) -> DataFrame:
+    """One row per (trade_number, process_date); the range applies to the parsed process date."""
+    typed = bronze.select(*[e.alias(n) for n, e in trades_columns(today)], INGESTED, DAY, "__source_file")
     typed = date_range_filter(typed, "process_date", start_ds, end_ds)
     return latest_per_key(typed, ["trade_number", "process_date"]).drop("__source_file")
 

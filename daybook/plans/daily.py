@@ -1,9 +1,12 @@
 """One business day end to end.
 
 1. Load new landing files into bronze (ledger and lineage included). The later steps read
-   the given tables together with what has been loaded.
-2. Rebuild the day's snapshots, replacing that day in each stored table. Transactions that
-   came late are merged into their own process dates, and counted in the report.
+   the given tables together with what has been loaded. Loaded transactions with a cell that
+   does not cast are set aside in a quarantine table with the failed cells.
+2. Rebuild the day's snapshots, replacing that day in each stored table; files that came late
+   for earlier days replace those days alone. Transactions that came late are merged into their
+   own process dates, and counted in the report. Then merge the day into the type 2 histories of
+   accounts and clients.
 3. Rebuild cancellation pairs and key statuses in full, run the audit gate, and only then
    write the reconciliation tables and the effective-transactions table. A failing
    blocking audit stops the run here; the report names it.
@@ -20,30 +23,44 @@ from pyspark.sql import functions as F
 from daybook.operators import audits as A
 from daybook.operators import rules as V
 from daybook.operators import snapshots as S
+from daybook.operators.delivered import failed_cells
 from daybook.plans import audits as audit_jobs
 from daybook.plans import ingest as I
 from daybook.plans import quality as Q
 from daybook.plans import reconciliation as rec
-from daybook.plans.maintenance import BACKFILL_JOBS, store_snapshot
+from daybook.plans.maintenance import BACKFILL_JOBS, store_history, store_snapshot
 from daybook.session import new_work_dir
 from daybook.sources import store
-from daybook.tables import BRONZE_TABLES, Tables
-
-
-# The feed that fills each bronze table, where their names differ.
-FEED_OF_TABLE = {"bronze_parties": "associated_parties"}
+from daybook.tables import BRONZE_TABLES, Tables, feed_of
 
 
 def with_loaded(spark: SparkSession, folder: str | Tables, warehouse: I.Warehouse) -> Tables:
-    """The given tables with the committed rows of ``warehouse`` added to their bronze tables."""
+    """The given tables with the committed rows of ``warehouse`` added to their bronze tables.
+
+    Transactions with a cell that does not cast stay out, since strict typing would stop at them.
+    """
     added = dict(folder.added) if isinstance(folder, Tables) else {}
     for table in BRONZE_TABLES:
-        feed = FEED_OF_TABLE.get(table, table.removeprefix("bronze_"))
+        feed = feed_of(table)
         if store.path_exists(spark, warehouse.bronze(feed)):
             added[table] = I.committed_bronze(spark, warehouse, feed)
+    if "bronze_transactions" in added:
+        added["bronze_transactions"] = added["bronze_transactions"].filter(F.size(failed_cells()) == 0)
     return Tables(folder.folder if isinstance(folder, Tables) else folder, added)
 
 
+def late_days(spark: SparkSession, warehouse: I.Warehouse, run_id: str, day: str) -> dict[str, list[str]]:
+    """By snapshot: the days up to ``day`` for which this run loaded late or corrected files."""
+    if not store.path_exists(spark, warehouse.ledger):
+        return {}
+    loaded = store.read_table(spark, warehouse.ledger).filter(
+        (F.col("run_id") == run_id) & (F.col("data_as_of_date") < F.lit(str(day)).cast("date")))
+    found: dict[str, list[str]] = {}
+    for feed, late in loaded.select("source_name", F.col("data_as_of_date").cast("string")).distinct().collect():
+        found.setdefault(f"{feed}_snapshot", []).append(late)
+    return found
+
+
 def run_day(spark: SparkSession, folder: str | Tables, warehouse_root: str, day: str | None = None,
             run_id: str = "daily", today: str = S.TODAY) -> list[tuple[str, str, int]]:
     wh = I.Warehouse(warehouse_root)
@@ -54,14 +71,28 @@ def run_day(spark: SparkSession, folder: str | Tables, warehouse_root: str, day:
     report.append(("ingest", "loaded_files", store.read_table(spark, wh.ledger)
                    .filter(F.col("loaded_at_utc") == F.lit(loaded.loaded_at).cast("timestamp_ntz")).count()))
 
+    if store.path_exists(spark, wh.bronze("transactions")):
+        unread = I.committed_bronze(spark, wh, "transactions").withColumn("errors", failed_cells()).filter("size(errors) > 0")
+        store.overwrite(unread, f"{wh.root}/quarantine/transactions")
+        report.append(("quarantine", "transactions", store.read_table(spark, f"{wh.root}/quarantine/transactions").count()))
     folder = with_loaded(spark, folder, wh)
     day = day or Q.latest_delivered_day(spark, folder)
-    for name in BACKFILL_JOBS:
+    late = late_days(spark, wh, run_id, day)
+    for name, (_, day_column) in BACKFILL_JOBS.items():
+        for earlier in late.get(name, []) if day_column == S.DAY else []:
+            rows = store_snapshot(spark, folder, name, f"{wh.root}/silver/{name}", earlier, earlier, today).count()
+            report.append(("late delivery", name, rows))
         out = store_snapshot(spark, folder, name, f"{wh.root}/silver/{name}", day, day, today)
         report.append(("snapshot", name, out.count()))
         if name == "transactions_snapshot":
             report.append(("snapshot", "late_transactions", S.late_transactions(out, day, day).count()))
 
+    for name, key in (("accounts_snapshot", "account_number"), ("clients_snapshot", "client_code")):
+        path = f"{wh.root}/silver/{name.removesuffix('s_snapshot')}_history"
+        store_history(spark, BACKFILL_JOBS[name][0](spark, folder, today=today), key, path, day,
+                      min(late.get(name, []), default=None))
+        report.append(("history", path.rsplit("/", 1)[1], store.read_table(spark, path).count()))
+
     r = rec.reconcile(spark, folder, today=today)
     outcomes = audit_jobs.audit_outcomes(spark, folder, r)
     try:

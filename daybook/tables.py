@@ -14,6 +14,11 @@ BRONZE_TABLES = (
 )
 
 
+def feed_of(table: str) -> str:
+    """The feed that fills a bronze table."""
+    return "associated_parties" if table == "bronze_parties" else table.removeprefix("bronze_")
+
+
 @dataclass(frozen=True)
 class Tables:
     """A folder of tables and, by table name, rows that have come since. Jobs take it in place of a folder."""
