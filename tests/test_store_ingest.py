@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybook.operators import snapshots as S
+from daybook.operators.history import scd2_history
 from daybook.plans import ingest as I
-from daybook.plans.maintenance import store_snapshot
-from daybook.plans.snapshots import transactions_snapshot
+from daybook.plans.maintenance import bronze_compaction, late_redelivery_refresh, store_history, store_snapshot
+from daybook.plans.snapshots import accounts_snapshot, transactions_snapshot
 from daybook.sources import store
 from daybook.tables import read_table
 
@@ -87,3 +88,46 @@ def test_headers_that_differ_only_in_case_get_their_own_columns():
     first = I.stored_names(["rate", "Rate", "RATE", "note"], [])
     assert first == {"rate": "rate", "Rate": "Rate (2)", "RATE": "RATE (3)", "note": "note"}
     assert I.stored_names(["rate", "RATE", "Rate", "note"], list(first.values())) == first
+
+
+def test_stored_history_follows_the_days_and_their_corrections(spark):
+    path = tempfile.mkdtemp(prefix="history-") + "/history"
+    days = [d("2026-01-01"), d("2026-01-02"), d("2026-01-05"), d("2026-01-06")]
+    cells = [("a", "xxyy"), ("b", "x.x."), ("c", ".x.."), (None, "nnnn")]
+    snapshot = spark.createDataFrame([(k, v[i], day) for k, v in cells for i, day in enumerate(days) if v[i] != "."],
+                                     f"k string, v string, {S.DAY} date")
+
+    def same_as(rows):
+        want = scd2_history(rows, "k")
+        stored = store.read_table(spark, path).select(*want.columns)
+        return stored.count() == want.count() and stored.exceptAll(want).isEmpty()
+
+    for day in days[1:]:
+        store_history(spark, snapshot, "k", path, str(day))
+        assert same_as(snapshot.filter(F.col(S.DAY) <= F.lit(day)))
+    store_history(spark, snapshot, "k", path, str(days[-1]))       # a rerun changes nothing
+    assert same_as(snapshot)
+    corrected = snapshot.withColumn("v", F.when((F.col("k") == "a") & (F.col(S.DAY) == F.lit(days[1])), "z").otherwise(F.col("v")))
+    store_history(spark, corrected, "k", path, str(days[-1]), corrected_from=str(days[1]))
+    assert same_as(corrected)
+
+
+def test_late_refresh_replaces_only_its_own_days(spark, small):
+    path = tempfile.mkdtemp(prefix="silver-") + "/accounts"
+    marked = accounts_snapshot(spark, small).withColumn("status", F.lit("OLD"))
+    store.overwrite(marked, path, [S.DAY])
+    late = {r[0] for r in late_redelivery_refresh(spark, small, stored=path).select(S.DAY).distinct().collect()}
+    stored = store.read_table(spark, path)
+    old = {r[0] for r in stored.filter("status = 'OLD'").select(S.DAY).distinct().collect()}
+    every = {r[0] for r in marked.select(S.DAY).distinct().collect()}
+    assert late and old == every - late and stored.count() == marked.count()
+
+
+def test_compaction_keeps_every_row_in_fewer_files(spark, odd):
+    table = read_table(spark, odd, "bronze_transactions")
+    pieces = tempfile.mkdtemp(prefix="bronze-")
+    table.repartition(6).write.partitionBy(S.DAY).parquet(f"{pieces}/bronze_transactions.parquet")
+    compacted = bronze_compaction(spark, pieces)
+    assert len(compacted.inputFiles()) < len(spark.read.parquet(f"{pieces}/bronze_transactions.parquet").inputFiles())
+    compacted = compacted.select(*table.columns)
+    assert compacted.count() == table.count() and compacted.exceptAll(table).isEmpty()
