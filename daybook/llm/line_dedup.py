@@ -5,11 +5,12 @@ are, deleting one word from one or both gives equal lines, so every line emits t
 all its one-word deletions and near lines meet at equal hashes. Each hash keeps only its
 earliest line: no pairs are built, however many lines share it. Deletions are emitted only
 for lines that share their first or second half with another line, which one edit always
-leaves intact.
+leaves intact. In scripts written without spaces, every character counts as a word here.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,10 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.tables import written
-from daybook.llm.words import LOWER, NOT_SPACE, Sequences, Texts, mix, slices, span_hashes
+from daybook.llm.words import LOWER, UNSPACED, Sequences, Texts, mix, slices, span_hashes
 
-MIN_WORDS = 5            # shorter lines always stay
-NEAR_WORDS = 10          # shorter lines are dropped only for equal ones
+# One other word makes a shorter line a different one ("Chapter 1", "Chapter 2"), so it goes
+# only for an equal one. Two characters of a script without spaces measure as one word.
+NEAR_WORDS = 5
+_ALONE = "".join(f"{chr(a)}-{chr(b - 1)}" for a, b in UNSPACED)
+UNIT = re.compile(f"[{_ALONE}]|[^\\x20\\x09-\\x0D{_ALONE}]+")
 NOT_NEWLINE = np.ones(256, bool)
 NOT_NEWLINE[10] = False
 CHANGED, SHORTENED, ENTIRE = range(3)
@@ -32,24 +36,26 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each line's number, hash, and the hashes of its halves if it can have near lines."""
     for batch in slices(batches):
         texts = Texts(batch.column("text"))
-        start, end, _ = texts.spans()
+        start, end, _, alone = texts.units()
         words = Sequences(span_hashes(texts.data, start, end, LOWER))
+        halves_of_words = np.cumsum(np.append(0, 2 - alone))
         low, high, text = texts.spans(NOT_NEWLINE)
         newlines = np.cumsum(np.append(0, ~NOT_NEWLINE[texts.data]))
         number = newlines[low] - newlines[texts.offsets[text]]
         first, last = np.searchsorted(start, low), np.searchsorted(start, high)
         size = last - first
-        keep = size >= MIN_WORDS
+        keep = size > 0
         first, last, size, number, text = (x[keep] for x in (first, last, size, number, text))
+        near = halves_of_words[last] - halves_of_words[first] >= 2 * NEAR_WORDS
+        a, b, n = first[near], last[near], size[near]
         halves = np.column_stack([
-            words.whole(first, first + size // 2), words.whole(first, first + (size + 1) // 2),
-            words.whole(last - size // 2, last) ^ np.uint64(1), words.whole(last - (size + 1) // 2, last) ^ np.uint64(1)])
-        near = size >= NEAR_WORDS
+            words.whole(a, a + n // 2), words.whole(a, a + (n + 1) // 2),
+            words.whole(b - n // 2, b) ^ np.uint64(1), words.whole(b - (n + 1) // 2, b) ^ np.uint64(1)])
         offsets = np.concatenate(([0], np.cumsum(near * 4)))
         yield pa.RecordBatch.from_arrays([
             *(batch.column(c).take(pa.array(text)) for c in ("place", "key")), pa.array(number.astype(np.int32)),
             pa.array(words.whole(first, last).view(np.int64)),
-            pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(halves[near].ravel().view(np.int64)))],
+            pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(halves.ravel().view(np.int64)))],
             ["place", "key", "line", "hash", "halves"])
 
 
@@ -67,7 +73,7 @@ def _deletions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each line: itself, and itself without each word, with and without the word's place."""
     for batch in slices(batches, "words", 1 << 20):
         texts = Texts(batch.column("words"))
-        start, end, text = texts.spans()
+        start, end, text, _ = texts.units()
         words = Sequences(span_hashes(texts.data, start, end, LOWER))
         size = np.bincount(text, minlength=texts.n)
         last = np.cumsum(size)
@@ -95,7 +101,7 @@ def within_one_edit(a: list[str], b: list[str]) -> bool:
 
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def words(line: str) -> list[bytes]:
-        return line.encode().lower().split()        # of bytes: folds and splits ASCII only
+        return [w.encode().lower() for w in UNIT.findall(line)]        # of bytes: folds ASCII only
 
     for batch in batches:
         near = [within_one_edit(words(a), words(b)) for a, b in zip(*(batch.column(c).to_pylist() for c in ("words", "other")))]
@@ -141,9 +147,9 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     ``docs`` needs ``doc_id`` and ``text``; other columns are kept, and one named
     ``dropped`` is replaced by the numbers (from 0) of the lines removed. Lines come in
     order of doc_id (null last), then of their place in the text; case and white space
-    between words do not count. A line goes if any earlier line is equal, or, from
-    ``NEAR_WORDS`` words on, within one word's edit, even if that line goes too. Lines of
-    under ``MIN_WORDS`` words stay. Rows equal in doc_id and text are one document, of which
+    between words do not count. A line goes if any earlier line is equal, or, if
+    both have ``NEAR_WORDS`` words or more, within one word's edit, even if that line goes
+    too. Lines without any word stay. Rows equal in doc_id and text are one document, of which
     every copy keeps the same lines. Null texts stay null, and no row is removed.
     """
     docs = docs.drop("dropped", "_key")

@@ -25,6 +25,13 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 SAME = np.arange(256, dtype=np.uint8)
 
+# Scripts written without spaces between words: Thai to Burmese, Khmer, kana and Chinese characters.
+UNSPACED = ((0x0E00, 0x1080), (0x1780, 0x1800), (0x3000, 0xA000), (0xF900, 0xFB00), (0xFF00, 0xFFC0), (0x20000, 0x40000))
+_UNSPACED_START = np.zeros(1 << 16, bool)      # by a character's first two bytes
+for _low, _high in UNSPACED:
+    for _c in range(_low, _high, 64):
+        _UNSPACED_START[int.from_bytes(chr(_c).encode()[:2], "big")] = True
+
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values; different inputs give different outputs."""
@@ -124,6 +131,24 @@ class Texts:
         start = np.flatnonzero(first)
         return start, np.flatnonzero(last) + 1, np.searchsorted(self.offsets, start, "right") - 1
 
+    def units(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """As ``spans``, but each character of a script without spaces stands alone; marks these."""
+        start, end, text = self.spans()
+        data = self.data
+        at = np.flatnonzero(_UNSPACED_START[data[:-1].astype(np.uint16) << 8 | data[1:]]) if len(data) else start
+        if not len(at):
+            return start, end, text, np.zeros(len(start), bool)
+        cut = np.zeros(len(data) + 1, bool)
+        cut[at] = cut[np.minimum(at + 3 + (data[at] >= 0xF0), len(data))] = True
+        inside = NOT_SPACE[data]
+        cut[1:-1] &= inside[:-1] & inside[1:]
+        cut[[0, -1]] = cut[start] = False
+        inner = np.flatnonzero(cut)
+        start, end = np.sort(np.append(start, inner)), np.sort(np.append(end, inner))
+        alone = np.zeros(len(data), bool)
+        alone[at] = True
+        return start, end, np.searchsorted(self.offsets, start, "right") - 1, alone[start]
+
     def count(self, mark: np.ndarray) -> np.ndarray:
         """For each text, how many of the marked bytes of ``data`` it holds."""
         out = np.zeros(self.n, np.int64)

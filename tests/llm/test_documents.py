@@ -130,12 +130,20 @@ def test_line_dedup(spark, docs, nothing):
     table = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, dropped string")
     found = {r["doc_id"]: (r["text"], r["dropped"]) for r in line_dedup.dedup_lines(table).collect()}
     # The text of 5 is one edit from that of 3, although 3 goes too.
-    assert found == {1: (rows[1][1], []), 2: ("keep me", [0, 2]), 3: ("", [0]), 4: ("keep me", [0]), 5: ("", [0]),
+    assert found == {1: (rows[1][1], []), 2: ("keep me", [0, 2]), 3: ("", [0]), 4: ("", [0, 1]), 5: ("", [0]),
                      6: (None, []), None: ("", [0])}
     assert line_dedup.dedup_lines(docs).count() == len(ROWS)
     assert line_dedup.dedup_lines(nothing).count() == 0
 
 
+def test_line_dedup_takes_short_lines_and_texts_without_spaces(spark):
+    chinese = "春天来了花园里的花都开了我们一起去公园散步"
+    rows = [(1, f"Read more\n\n{chinese}\nfive words in this line\nChapter 1"), (2, "read  more\n\nChapter 2\nfive words on this line"),
+            (3, chinese), (4, chinese.replace("花园", "果园") + "\n第一章"), (5, "第二章\n" + chinese[:-1]), (6, "Chapter 2\n第一章")]
+    found = {r["doc_id"]: r["text"] for r in line_dedup.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: rows[0][1], 2: "\nChapter 2", 3: "", 4: "第一章", 5: "第二章", 6: ""}
+
+
 def test_language_model_equals_plain_kneser_ney(docs, nothing):
     model = language_model.learn(docs.where("doc_id <> 9"))
     fold = lambda text: [*(w.encode().lower() for w in WORD.findall(text or "")), "end"]
