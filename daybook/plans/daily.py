@@ -5,7 +5,8 @@
    does not cast are set aside in a quarantine table with the failed cells.
 2. Rebuild the day's snapshots, replacing that day in each stored table; files that came late
    for earlier days replace those days alone. Transactions that came late are merged into their
-   own process dates, and counted in the report. Then merge the day into the type 2 histories of
+   own process dates, and counted in the report; trades are replaced for every process date that
+   the delivered files report. Then merge the day into the type 2 histories of
    accounts and clients.
 3. Rebuild cancellation pairs and key statuses in full, run the audit gate, and only then
    write the reconciliation tables and the effective-transactions table. A failing
@@ -28,7 +29,7 @@ from daybook.plans import audits as audit_jobs
 from daybook.plans import ingest as I
 from daybook.plans import quality as Q
 from daybook.plans import reconciliation as rec
-from daybook.plans.maintenance import BACKFILL_JOBS, store_history, store_snapshot
+from daybook.plans.maintenance import BACKFILL_JOBS, store_history, store_reported_trades, store_snapshot
 from daybook.session import new_work_dir
 from daybook.sources import store
 from daybook.tables import BRONZE_TABLES, Tables, feed_of
@@ -78,12 +79,16 @@ def run_day(spark: SparkSession, folder: str | Tables, warehouse_root: str, day:
     folder = with_loaded(spark, folder, wh)
     day = day or Q.latest_delivered_day(spark, folder)
     late = late_days(spark, wh, run_id, day)
-    for name, (_, day_column) in BACKFILL_JOBS.items():
-        for earlier in late.get(name, []) if day_column == S.DAY else []:
+    for name in BACKFILL_JOBS:
+        for earlier in late.get(name, []) if name != "trades_snapshot" else []:
             rows = store_snapshot(spark, folder, name, f"{wh.root}/silver/{name}", earlier, earlier, today).count()
             report.append(("late delivery", name, rows))
         out = store_snapshot(spark, folder, name, f"{wh.root}/silver/{name}", day, day, today)
         report.append(("snapshot", name, out.count()))
+        if name == "trades_snapshot":
+            rows = store_reported_trades(spark, folder, f"{wh.root}/silver/{name}", [str(day), *late.get(name, [])], today)
+            other = ~F.col("process_date").eqNullSafe(F.lit(str(day)).cast("date"))
+            report.append(("late delivery", name, rows.filter(other).count()))
         if name == "transactions_snapshot":
             report.append(("snapshot", "late_transactions", S.late_transactions(out, day, day).count()))
 

@@ -28,20 +28,41 @@ def test_each_foreign_key_check_finds_its_missing_parent(spark):
                          for row in [(fk.check_name, DAY, "2", 2), (fk.check_name, NEXT, "1", 1)])
 
 
-def test_a_new_landing_file_reaches_the_stored_tables(spark, small):
-    spec = FEEDS["transactions"]
-    values = {"account_number": "001-TEST-A", "process_date": "02/26/26", "trade_date": "02/26/26",
-              "settlement_date": "02/27/26", "currency": "C", "transaction_code": "BUY-Buy", "cusip": "NEWCUSIP1",
-              "transaction_cancelled": "N", "quantity": "10-", "cash_amount": "5.00", "cost": "5.00",
-              "journal_reference_number": "MADE-UP-1"}
+def landing_file(feed, values, stamp):
+    """A landing file with one made-up record."""
+    spec = FEEDS[feed]
     header_of = {column: header for header, column in reversed(spec.aliases)}
     lines = [[header_of[c] for c in spec.column_names], [values.get(c, "") for c in spec.column_names]]
     body = "".join("\t".join(f'"{x}"' for x in line) + "\n" for line in lines).encode("latin-1")
-    name = spec.glob.replace("*", "260227999")
-    listing = spark.createDataFrame([(f"/landing/{name}", dt.datetime(2026, 2, 27, 9), len(body), bytearray(body))],
-                                    "path string, modification_time timestamp, length bigint, content binary")
+    return f"/landing/{spec.glob.replace('*', stamp)}", dt.datetime(2026, 2, 27, 9), len(body), bytearray(body)
+
+
+LISTING = "path string, modification_time timestamp, length bigint, content binary"
+TRANSACTION = {"account_number": "001-TEST-A", "process_date": "02/26/26", "trade_date": "02/26/26",
+               "settlement_date": "02/27/26", "currency": "C", "transaction_code": "BUY-Buy", "cusip": "NEWCUSIP1",
+               "transaction_cancelled": "N", "quantity": "10-", "cash_amount": "5.00", "cost": "5.00",
+               "journal_reference_number": "MADE-UP-1"}
+
+
+def test_a_new_landing_file_reaches_the_stored_tables(spark, small):
+    listing = spark.createDataFrame([landing_file("transactions", TRANSACTION, "260227999")], LISTING)
     root = tempfile.mkdtemp(prefix="daybook-daily-")
     daily.run_day(spark, Tables(small, {"landing_files": listing}), root, "2026-02-26")
     for table in ("silver/transactions_snapshot", "gold/transactions_effective"):
         rows = store.read_table(spark, f"{root}/{table}").filter("journal_reference_number = 'MADE-UP-1'").collect()
         assert [(r["account_number"], str(r["process_date"])) for r in rows] == [("001TESTA", "2026-02-26")], table
+
+
+def test_late_transactions_and_trades_reach_their_process_dates(spark, small):
+    trade = {"trade_number": "987654", "account_number": "001-TEST-A", "process_date": "02/24/26", "cusip": "NEWCUSIP1",
+             "quantity": "10"}
+    listing = spark.createDataFrame([
+        landing_file("transactions", TRANSACTION | {"process_date": "02/25/26"}, "260226999"),
+        landing_file("trades", trade, "260226999"),
+        landing_file("trades", trade | {"trade_number": "987655", "process_date": "02/25/26"}, "260227999")], LISTING)
+    root = tempfile.mkdtemp(prefix="daybook-daily-")
+    daily.run_day(spark, Tables(small, {"landing_files": listing}), root, "2026-02-26")
+    stored = store.read_table(spark, f"{root}/silver/transactions_snapshot").filter("journal_reference_number = 'MADE-UP-1'")
+    assert [str(r["process_date"]) for r in stored.collect()] == ["2026-02-25"]
+    trades = store.read_table(spark, f"{root}/silver/trades_snapshot").filter("trade_number in (987654, 987655)").collect()
+    assert sorted((r["trade_number"], str(r["process_date"])) for r in trades) == [(987654, "2026-02-24"), (987655, "2026-02-25")]
