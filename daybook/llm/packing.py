@@ -44,9 +44,10 @@ for _a, _b in ((LETTER, DIGIT), (LETTER, OTHER), (LETTER, APOSTROPHE), (DIGIT, L
 SPLITS = SPLITS.ravel()
 
 
-# Letters before this one have plain lower-case forms; such a span is a single word to the
+# Letters before this one, save the dotted capital I, have plain lower-case forms; such a span is a single word to the
 # tokenizer and goes straight to its merges, each byte written as one visible character.
 LATIN_END = "\u0250"
+DOTTED_I = "\u0130"
 VISIBLE = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
 BYTE_SYMBOLS = dict(zip((b for b in range(256) if b not in VISIBLE), range(256, 512)))
 
@@ -90,7 +91,7 @@ class Encoder:
         if len(self.keys) > KNOWN_SPANS:
             self.forget()
         words = [w.decode("utf-8", "replace") for w in words]
-        plain = [w.isalpha() and (w.isascii() or max(w) < LATIN_END) for w in words]
+        plain = [w.isalpha() and (w.isascii() or max(w) < LATIN_END and DOTTED_I not in w) for w in words]
         rest = iter(self.tokenizer.encode_batch_fast([w for w, easy in zip(words, plain) if not easy],
                                                      add_special_tokens=False))
         model = self.tokenizer.model.tokenize

@@ -87,6 +87,15 @@ def test_packing_gives_every_token_once(docs, nothing):
     assert packing.pack(nothing, TOKENIZER).count() == 0
 
 
+def test_encoder_equals_tokenizer_for_every_latin_letter():
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    texts = [w for c in map(chr, range(0x80, 0x250)) if c.isalpha() for w in (c, f"{c}stanbul", f"ab{c}b")]
+    ids, offsets = packing.Encoder(TOKENIZER).encode(Texts(pa.array(texts)), packing.END_ID)
+    wrong = [t for t, a, b in zip(texts, offsets, offsets[1:])
+             if ids[a:b - 1].tolist() != tokenizer.encode(t, add_special_tokens=False).ids]
+    assert not wrong
+
+
 def test_best_two_fit_swaps_the_smallest_for_two():
     sequence, _ = packing.best_two_fit(np.array([6, 3, 2, 2, 7]), 10)
     assert sorted(Counter(sequence.tolist()).values()) == [2, 3]        # 7 + 3 and 6 + 2 + 2
