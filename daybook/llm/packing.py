@@ -2,9 +2,9 @@
 
 Best-two-fit: a sequence is filled greedily with the longest pieces that fit; then its
 smallest piece gives way to two unpacked pieces if these fill the widened gap more tightly.
-Every partition tokenizes and packs its own rows, so no rows are shuffled, a lost task is
-simply run again, and at most one sequence of a packed group stays part empty for want of
-pieces.
+Documents are first dealt out evenly, so that every partition tokenizes and packs the whole
+mix of lengths by itself. The last sequence of each packed group can stay part empty for want
+of pieces; the pieces of all these are packed once more, together.
 """
 
 from __future__ import annotations
@@ -17,8 +17,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from daybook.llm.tables import attach, written
 from daybook.llm.words import LOWER, Texts, slices, span_hashes
 
 SEQUENCE_TOKENS = 4096
@@ -183,14 +185,16 @@ def best_two_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.nda
     return sequence, offset
 
 
-def pack(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
+def pack(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID,
+         group_tokens: int = GROUP_TOKENS) -> DataFrame:
     """Pack all documents into sequences of at most ``capacity`` tokens; one row per piece.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. A document is its
     token ids, then ``end_id``; a null text counts as empty and gives ``end_id`` alone.
     Only documents longer than a sequence are cut. ``ids`` holds a piece's ids as unsigned
     little-endian 32-bit numbers. Rows with the same or no doc_id are packed each for
-    itself. ``tokenizer`` is the path of a tokenizer file on every worker.
+    itself. ``tokenizer`` is the path of a tokenizer file on every worker. A task packs about
+    ``group_tokens`` at a time.
     """
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,14 +205,38 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, end_i
             ids, offsets = encode(Texts(batch.column("text")), end_id)
             held.append((batch.column("doc_id"), ids, offsets))
             tokens += len(ids)
-            if tokens >= GROUP_TOKENS:
+            if tokens >= group_tokens:
                 number = yield from placed(held, capacity, task, number)
                 held, tokens = [], 0
         if held:
             yield from placed(held, capacity, task, number)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(place, f"doc_id {kind}, {PIECES}")
+    docs = docs.select("doc_id", "text")
+    # Texts have no more tokens than bytes, so that a partition is a single group.
+    size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + F.lit(1).cast("long"))).first()[0] or 0
+    packed = written(docs.repartition(2 * size // group_tokens + 1).mapInArrow(
+        place, f"doc_id {kind}, {PIECES}, last boolean"), "packed-pieces")
+    moved = docs.sparkSession.createDataFrame(
+        together(packed.where("last").select("sequence_id", "offset", "length").collect(), capacity),
+        "sequence_id long, offset long, new_id long, new_offset long")
+    return attach(packed, F.broadcast(moved), ["sequence_id", "offset"]).select(
+        "doc_id", "piece", "start", "length", "ids", F.coalesce("new_id", "sequence_id").alias("sequence_id"),
+        F.coalesce("new_offset", "offset").alias("offset"))
+
+
+def together(pieces: list, capacity: int) -> list[tuple[int, int, int, int]]:
+    """Pack the pieces of some sequences anew: old sequence and offset, then the new ones.
+
+    Empty if that takes no fewer sequences.
+    """
+    ids = sorted({p["sequence_id"] for p in pieces})
+    if len(ids) < 2:
+        return []
+    sequence, offset = best_two_fit(np.array([p["length"] for p in pieces]), capacity)
+    if sequence.max() + 1 >= len(ids):
+        return []
+    return [(p["sequence_id"], p["offset"], ids[s], o) for p, s, o in zip(pieces, sequence.tolist(), offset.tolist())]
 
 
 def placed(held: list, capacity: int, task: int, number: int) -> Iterator[pa.RecordBatch]:
@@ -233,6 +261,6 @@ def placed(held: list, capacity: int, task: int, number: int) -> Iterator[pa.Rec
                 doc_id.take(pa.array(row[part])), pa.array(piece[part].astype(np.int32)),
                 pa.array(piece[part] * capacity), pa.array(length[part]),
                 packed[part].cast(pa.binary()), pa.array(task + number + sequence[here][part]),
-                pa.array(offset[here][part])],
-                ["doc_id", *(x.split()[0] for x in PIECES.split(", "))])
+                pa.array(offset[here][part]), pa.array(sequence[here][part] == sequence.max())],
+                ["doc_id", *(x.split()[0] for x in PIECES.split(", ")), "last"])
     return number + int(sequence.max(initial=-1)) + 1

@@ -87,6 +87,16 @@ def test_packing_gives_every_token_once(docs, nothing):
     assert packing.pack(nothing, TOKENIZER).count() == 0
 
 
+def test_packing_mixes_lengths_and_joins_last_sequences(spark):
+    rows = [(i, "a " * (2499 if i < 40 else 1595)) for i in range(80)]
+    by_length = spark.createDataFrame(rows, "doc_id long, text string").repartitionByRange(4, "doc_id")
+    assert packing.pack(by_length, TOKENIZER).select("sequence_id").distinct().count() == 40
+    short = spark.createDataFrame([(i, "a " * 99) for i in range(82)], "doc_id long, text string")
+    pieces = packing.pack(short, TOKENIZER, group_tokens=4000).collect()
+    places = sorted((r["sequence_id"], r["offset"]) for r in pieces)
+    assert len({s for s, _ in places}) == 3 and len(set(places)) == 82
+
+
 def test_encoder_equals_tokenizer_for_every_latin_letter():
     tokenizer = Tokenizer.from_file(TOKENIZER)
     texts = [w for c in map(chr, range(0x80, 0x250)) if c.isalpha() for w in (c, f"{c}stanbul", f"ab{c}b")]
