@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm import embedding_dedup, jaccard, language_model, line_dedup, mixing, packing, quality, toxicity
+from daybook.llm import (byte_bpe, embedding_dedup, filter_audit, jaccard, language_model, line_dedup, mixing, packing,
+                         quality, source_divergence, toxicity)
+from daybook.llm.tables import attach, written
 from daybook.tables import read_table
 
 
@@ -68,3 +70,28 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text").withColumn("held_out", held_out)
     model = toxicity.learn(docs, read_table(spark, folder, "labels").where(~held_out))
     return toxicity.score(docs, model)
+
+
+def byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's byte-level tokens, as their number and digest, and the digest of the text they decode to."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    tokens = byte_bpe.encode(read_table(spark, folder, "documents").select("doc_id", "text"), ranks)
+    split = F.size("starts") - F.size(F.array_distinct("starts"))
+    slim = tokens.select("doc_id", F.size("starts").cast("long").alias("n_tokens"), "ids", split.alias("n_inside"))
+    return byte_bpe.decode(slim, ranks).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+        "n_inside")
+
+
+def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's vocabulary is from the other sources of its language, and the terms it overuses."""
+    return source_divergence.divergence(read_table(spark, folder, "documents"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source in every order, and the labelled documents lost by it."""
+    rows, failing = filter_audit.text_failures(read_table(spark, folder, "documents"))
+    labels = read_table(spark, folder, "labels").where("doc_id is not null").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    rows = attach(rows, labels, ["doc_id"]).select("row", F.coalesce("source", F.lit("")).alias("part"), "good", "toxic")
+    return filter_audit.interactions(written(rows, "filter-parts"), failing, ("good", "toxic"))

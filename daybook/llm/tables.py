@@ -7,6 +7,7 @@ from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from daybook.session import new_work_dir
 
@@ -27,3 +28,8 @@ def attach(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left"
     right = right.withColumnsRenamed({k: f"_{k}" for k in keys})
     equal = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys))
     return left.join(right, equal, how).drop(*(f"_{k}" for k in keys))
+
+
+def widened(schema: StructType, columns: str) -> StructType:
+    """A schema with more columns at its end, given as in ``CREATE TABLE``."""
+    return StructType([*schema.fields, *StructType.fromDDL(columns).fields])
