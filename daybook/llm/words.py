@@ -192,7 +192,11 @@ def repeated(keys: np.ndarray) -> np.ndarray:
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
            limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``limit`` bytes of text, or one longer text."""
+    """Cut batches so that each holds about ``limit`` bytes of text, or one longer text.
+
+    Memory that Arrow no longer needs goes back to the machine after every batch, since a
+    worker lives on, idle or not, beside those of the next tasks.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -201,3 +205,5 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
         for a, b in zip(cuts, cuts[1:]):
             yield batch.slice(a, b - a)
+        del batch
+        pa.default_memory_pool().release_unused()
