@@ -7,6 +7,7 @@ kept. ``run`` writes each stage's result to the shared folder and starts the nex
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,30 +17,36 @@ from daybook.llm.tables import attach, written
 from daybook.tables import read_table
 
 
+def apart(docs: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``work(docs)`` with the columns of ``docs``; names of its own can't clash with those that ``work`` adds."""
+    plain = [c if c in ("doc_id", "text", "source") else f"given_{i}" for i, c in enumerate(docs.columns)]
+    return work(docs.toDF(*plain)).select(plain).toDF(*docs.columns)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose lines are mostly content."""
     model = quality.learn_lines(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
-    return quality.judge(docs, model).where("kept").select(docs.columns)
+    return apart(docs, lambda given: quality.judge(given, model).where("kept"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the lines of earlier ones; those left without any word go."""
-    left = line_dedup.dedup_lines(docs).where(F.col("text").rlike(mixing.WORD))
+    left = apart(docs, lambda given: line_dedup.dedup_lines(given).where(F.col("text").rlike(mixing.WORD)))
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return left.select(docs.columns)
+    return left
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return jaccard.similar(docs).where("kept").select(docs.columns)
+    return apart(docs, lambda given: jaccard.similar(given).where("kept"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document as often as the mix of sources takes it."""
     drawn = mixing.mix(docs).where("copies > 0").groupBy("doc_id", "source").agg(F.max("copies").alias("copies"))
-    taken = attach(docs.drop("copies"), drawn, ["doc_id", "source"], "inner")
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(docs.columns)
+    each = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
+    return apart(docs, lambda given: attach(given, drawn, ["doc_id", "source"], "inner").withColumn("copy", each))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
