@@ -17,10 +17,16 @@ from daybook.llm.tables import attach, written
 from daybook.tables import read_table
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """Have Spark pass rows to Python by size, since 10,000 texts at once can fill an executor's memory."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "2m")
+    return docs
+
+
 def apart(docs: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``work(docs)`` with the columns of ``docs``; names of its own can't clash with those that ``work`` adds."""
     plain = [c if c in ("doc_id", "text", "source") else f"given_{i}" for i, c in enumerate(docs.columns)]
-    return work(docs.toDF(*plain)).select(plain).toDF(*docs.columns)
+    return work(in_small_batches(docs).toDF(*plain)).select(plain).toDF(*docs.columns)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -51,7 +57,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The token ids of all documents and their places in training sequences."""
-    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return packing.pack(in_small_batches(docs), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
 STAGES = [
