@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from daybook.operators.calendar import market_holidays
 from daybook.sources import landing as L
 from daybook.sources.feeds import FEEDS
+from daybook.sources.splitting import file_records
 from daybook.session import materialize, save_once
 from daybook.tables import read_table
 
@@ -26,7 +27,7 @@ class LandingScan:
         if feeds is not None:
             discovered = discovered.filter(F.col("source_name").isin(list(feeds)))
         self.discovered = materialize(discovered) if reuse else discovered
-        scanned = L.file_records(landing, self.discovered)
+        scanned = file_records(landing, self.discovered)
         self.scanned = save_once(scanned, "source_name") if reuse else scanned
         mapping = L.header_mapping(self.scanned)
         self.mapping = materialize(mapping) if reuse else mapping

@@ -1,29 +1,20 @@
-"""Landing files: discovery, record reassembly, header mapping and the contract check.
+"""Landing files: discovery, header mapping and the contract check.
 
 Input is a binary file listing (``path, modification_time, length, content``), as
-``spark.read.format("binaryFile")`` returns it. Files are Latin-1, tab-separated, every
-field in double quotes, one header line. A field may hold quotes, tabs and line breaks,
-so records are rebuilt from physical lines: a record ends when its text holds n-1
-separators (quote, tab, quote), n being the header's field count.
-
-Where a record ends depends on the line before it, so each file is read in order by one
-small function (``split_records``); Spark hands the files out to its tasks, and no line is
-shuffled. Everything after that works on columns.
+``spark.read.format("binaryFile")`` returns it, and the records that ``splitting.file_records``
+finds in it. Files are quoted and tab-separated, with one header line.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.operators.calendar import file_date, file_date_digits, previous_business_days
 from daybook.sources.feeds import FEEDS, NULL_TOKENS, FeedSpec
 
-SEPARATOR = '"\t"'
-
 REJECT_REASONS = ("BAD_FILE_DATE", "EMPTY_HEADER", "UNQUOTED_HEADER", "MISSING_COLUMNS", "TOO_MANY_FIELDS",
                   "SHORT_LAST_RECORD")
 
@@ -66,74 +57,6 @@ def discover(landing: DataFrame, holidays: DataFrame, feeds: Mapping[str, FeedSp
                     .alias("raw_file_metadata_signature")))
 
 
-def split_records(content: bytes) -> Iterator[str]:
-    """The text of the header line and then of each record, without its line breaks.
-
-    Blank lines are skipped. Only the last record can have too few separators, when the file ends
-    inside it; one with too many was closed by a line that held more than were missing.
-    """
-    needed, held, found, tail = 0, [], 0, ""
-    for number, line in enumerate(x for x in map(_without_returns, content.decode("latin-1").split("\n")) if x):
-        held.append(line)
-        # The last two characters may begin a separator that the line break has cut.
-        pieces = (tail + line).split(SEPARATOR)
-        found, tail = found + len(pieces) - 1, pieces[-1][-2:]
-        if number == 0:
-            needed = found
-        if found >= needed:
-            yield "".join(held)
-            held, found, tail = [], 0, ""
-    if held:
-        yield "".join(held)
-
-
-def _without_returns(line: str) -> str:
-    return line.rstrip("\r")
-
-
-def split_fields(text: str) -> list[str]:
-    """Fields of a record, never trimmed, without the quotes at both ends.
-
-    An outer character that is not a quote stays: a line break inside the last field can start
-    the next record early.
-    """
-    fields = text.split(SEPARATOR)
-    fields[0] = fields[0].removeprefix('"')
-    fields[-1] = fields[-1].removesuffix('"')
-    return fields
-
-
-RECORDS_AT_ONCE = 5000
-RECORD_SCHEMA = ("source_name string, path string, record_number bigint, fields array<string>, surplus int, "
-                 "is_quoted boolean")
-
-
-def _split_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    columns = [c.split()[0] for c in RECORD_SCHEMA.split(", ")]
-    rows = []
-    for batch in batches:
-        for source, path, content in zip(batch["source_name"], batch["path"], batch["content"]):
-            if content is None:
-                continue
-            width = 0
-            for number, text in enumerate(split_records(content)):
-                fields = split_fields(text)
-                width = width or len(fields)
-                quoted = len(text) > 1 and text[0] == text[-1] == '"'
-                rows.append((source, path, number, fields, len(fields) - width, quoted))
-                if len(rows) == RECORDS_AT_ONCE:
-                    yield pd.DataFrame(rows, columns=columns)
-                    rows = []
-    if rows:
-        yield pd.DataFrame(rows, columns=columns)
-
-
-def file_records(landing: DataFrame, discovered: DataFrame) -> DataFrame:
-    """Every record of each (file, feed); number 0 is the header, ``surplus`` the fields beyond its count."""
-    files = landing.select("path", "content").join(discovered.select("path", "source_name"), "path")
-    return files.select("source_name", "path", "content").mapInPandas(_split_files, RECORD_SCHEMA)
-
-
 def headers(scanned: DataFrame) -> DataFrame:
     """Per (file, feed): whether the header line is quoted, and its fields."""
     return scanned.filter("record_number = 0").select("path", "source_name", "is_quoted",

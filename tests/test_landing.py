@@ -1,12 +1,14 @@
 """Record reassembly, header mapping and the contract check on small made-up files."""
 
 import datetime as dt
+from random import Random
 
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from daybook.sources import landing as L
+from daybook.sources import splitting
 from daybook.sources.feeds import FeedSpec, glob_to_regex
 
 # A two-column feed used only by these tests.
@@ -24,7 +26,7 @@ def scan(spark, files):
     landing = listing(spark, files)
     holidays = spark.createDataFrame([], "holiday_date date")
     discovered = L.discover(landing, holidays, PAIRS)
-    lines = L.file_records(landing, discovered)
+    lines = splitting.file_records(landing, discovered)
     rejected = L.contract_check(discovered, lines, PAIRS)
     accepted = discovered.join(rejected, ["path", "source_name"], "left_anti")
     records = L.records(lines, accepted)
@@ -72,11 +74,48 @@ def test_records_equal_a_plain_split(width, body):
     want, text = [], ""
     for line in (x.rstrip("\r") for x in body.split("\n")):
         text += line
-        if line and text.count(L.SEPARATOR) >= width - 1:
+        if line and text.count(splitting.SEPARATOR) >= width - 1:
             want.append(text)
             text = ""
     want += [text] if text else []
-    assert list(L.split_records(f"{header}\n{body}".encode("latin-1"))) == [header, *want]
+    assert list(splitting.split_records(f"{header}\n{body}".encode("latin-1"))) == [header, *want]
+
+
+@given(st.integers(1, 4), st.text(alphabet='"\t\n\ra', max_size=60), st.integers(1, 9))
+def test_chunks_agree_on_where_records_end(width, body, size):
+    """Every chunk split from the state that the ones before it leave gives the records of the whole file."""
+    header = "\t".join(['"h"'] * width)
+    content = f"{header}\n{body}".encode("latin-1")
+    state, texts, start, open_text = 0, [], 0, ""
+    while start < len(content):
+        end = content.find(b"\n", start + size - 1) + 1 or len(content)
+        lines = splitting.filled_lines(content[start:end])
+        found = list(splitting.split_lines(lines, splitting.walk_from(width - 1, state)))
+        after, ended = splitting.outcomes(lines, width - 1)
+        assert ended[state] == sum(done for _, done in found)
+        for text, done in found:
+            open_text += text
+            if done:
+                texts.append(open_text)
+                open_text = ""
+        state, start = after[state], end
+    assert texts + [open_text] * bool(open_text) == list(splitting.split_records(content))
+
+
+def test_large_files_are_split_in_chunks(spark):
+    """Bodies made up of text in which records, lines and separators end anywhere."""
+    random = Random(5)
+    bodies = ["".join(random.choices('"\t\n\ra\xe9', [5, 5, 2, 1, 3, 1], k=3000)) for _ in range(3)]
+    whole = "".join(f'"{i}"\t"line\n{i}"\n' for i in range(400))
+    files = {f"TEST_pair_26030204{i}.txt": HEADER + body.encode("latin-1") for i, body in enumerate([*bodies, whole, ""])}
+    landing = listing(spark, files)
+    discovered = L.discover(landing, spark.createDataFrame([], "holiday_date date"), PAIRS)
+    scans = [splitting.file_records(landing, discovered, size) for size in (1 << 20, 200)]
+    one, many = ([tuple(r) for r in scan.sort("path", "record_number").collect()] for scan in scans)
+    assert one == many and len(one) > 500
+    chunks = splitting.chunked_texts(landing.join(discovered.select("path", "source_name"), "path").select(
+        "source_name", "path", "content"), 200)
+    assert chunks.groupBy("path", "record_number").count().where("count > 1").isEmpty()
 
 
 def test_rejections_in_order(spark):
@@ -113,7 +152,7 @@ def test_repeated_headers_and_aliases(spark):
     files = {"TEST_pair_260302021.txt": b'"Bee"\t"A"\t"A"\t"Other\xa0"\n"1"\t"2"\t"3"\t"4"\n'}
     landing = listing(spark, files)
     discovered = L.discover(landing, spark.createDataFrame([], "holiday_date date"), PAIRS)
-    mapping = L.header_mapping(L.file_records(landing, discovered), PAIRS)
+    mapping = L.header_mapping(splitting.file_records(landing, discovered), PAIRS)
     got = [(r["position"], r["header"], r["column_name"], r["is_known"])
            for r in mapping.orderBy("position").collect()]
     assert got == [(1, "Bee", "b", True), (2, "A", "a", True), (3, "A", "A.1", False),
