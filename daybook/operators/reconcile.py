@@ -8,17 +8,21 @@ effective cancelled flag.
 Plan shape: the key filter is a semi-join; the ranking within (key, side) is a global
 sort (``ranking.row_number_within``), so even a key holding a large share of all rows is
 ranked by many tasks; pairing is an equi-join on (key, rank), whose hash spreads a hot
-key by rank; key statistics are partial (map-side) aggregations. Nothing is collected to
-the driver.
+key by rank; key statistics are partial (map-side) aggregations. Joins on the key alone take
+the keys that hold a large share of the rows as ``heavy`` and spread these by row
+(``skew.spread_join``); the results do not depend on it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.fingerprints import md5_of
 from daybook.operators.ranking import row_number_within
+from daybook.operators.skew import spread_join
 
 START_DATE = "2026-02-17"
 KEY = "cancel_match_key"
@@ -63,6 +67,11 @@ def cancelled_keys(enriched: DataFrame) -> DataFrame:
     return enriched.filter(F.col("is_cancelled")).select(KEY).distinct()
 
 
+def of_cancelled_keys(enriched: DataFrame, heavy: Sequence[str] = ()) -> DataFrame:
+    """The rows whose match key has a cancelled row."""
+    return spread_join(enriched, cancelled_keys(enriched), KEY, "left_semi", heavy, F.col("row_id"))
+
+
 def _side():
     def sign(c):
         return F.signum(F.col(c)).cast("int")
@@ -71,14 +80,14 @@ def _side():
             .when(cost != 0, sign("cost")).otherwise(F.lit(0)))
 
 
-def cancellation_pairs(enriched: DataFrame) -> DataFrame:
+def cancellation_pairs(enriched: DataFrame, heavy: Sequence[str] = ()) -> DataFrame:
     """Both legs of every pair: (cancel_match_key, row_id, pair_id).
 
     Within keys that have a cancellation, rows are split by side and ranked: cancelled
     first, then description (NULL as ''), time_sequencer (NULLs last), row_id. The
     positive row of rank n pairs with the negative row of rank n.
     """
-    candidates = (enriched.join(cancelled_keys(enriched), KEY, "left_semi")
+    candidates = (of_cancelled_keys(enriched, heavy)
                   .select(KEY, "row_id", "is_cancelled", "description", "time_sequencer",
                           _side().alias("side"))
                   .filter(F.col("side") != 0))
@@ -98,10 +107,9 @@ def cancellation_pairs(enriched: DataFrame) -> DataFrame:
         md5_of([F.col(KEY), F.col("pos_id"), F.col("neg_id")]).alias("pair_id"))
 
 
-def key_statistics(enriched: DataFrame, pairs: DataFrame, only_cancelled_keys: bool = True) -> DataFrame:
-    """Per key: earliest trade date, row counts, paired cancelled rows and net amounts."""
-    rows = enriched.join(cancelled_keys(enriched), KEY, "left_semi") if only_cancelled_keys else enriched
-    bucket = rows.groupBy(KEY).agg(
+def key_statistics(enriched: DataFrame, pairs: DataFrame, heavy: Sequence[str] = ()) -> DataFrame:
+    """Per key with a cancelled row: earliest trade date, row counts, paired cancelled rows and net amounts."""
+    bucket = of_cancelled_keys(enriched, heavy).groupBy(KEY).agg(
         F.min("trade_date").alias("min_trade_date"),
         F.count(F.lit(1)).alias("total_rows"),
         F.count_if(F.coalesce(F.col("is_cancelled"), F.lit(False))).alias("cancelled_rows"),
@@ -119,9 +127,10 @@ def key_statistics(enriched: DataFrame, pairs: DataFrame, only_cancelled_keys: b
                                      & (F.col("net_cost") == 0), F.lit(False))))
 
 
-def cancellation_key_status(enriched: DataFrame, pairs: DataFrame, start_date: str = START_DATE) -> DataFrame:
+def cancellation_key_status(enriched: DataFrame, pairs: DataFrame, start_date: str = START_DATE,
+                            heavy: Sequence[str] = ()) -> DataFrame:
     """One status and note per key that has a cancelled row."""
-    stats = key_statistics(enriched, pairs)
+    stats = key_statistics(enriched, pairs, heavy)
     start = F.lit(start_date).cast("date")
     pre = F.col("min_trade_date") < start
     all_paired = F.col("paired_cancelled_rows") == F.col("cancelled_rows")
@@ -139,11 +148,13 @@ def cancellation_key_status(enriched: DataFrame, pairs: DataFrame, start_date: s
             .withColumn("cancellation_note", note))
 
 
-def transactions_effective(enriched: DataFrame, pairs: DataFrame, keys: DataFrame) -> DataFrame:
+def transactions_effective(enriched: DataFrame, pairs: DataFrame, keys: DataFrame,
+                           heavy: Sequence[str] = ()) -> DataFrame:
     """Every transaction with its key's status and ``is_cancelled_effective`` (never NULL)."""
     in_pair = pairs.select(KEY, "row_id", F.lit(True).alias("__in_pair"))
-    joined = (enriched.join(in_pair, [KEY, "row_id"], "left")
-              .join(keys.select(KEY, "cancellation_recon_status", "cancellation_note"), KEY, "left"))
+    joined = spread_join(enriched.join(in_pair, [KEY, "row_id"], "left"),
+                         keys.select(KEY, "cancellation_recon_status", "cancellation_note"), KEY, "left", heavy,
+                         F.col("row_id"))
     effective = (F.coalesce(F.col("is_cancelled"), F.lit(False))
                  | F.coalesce(F.col("__in_pair"), F.lit(False))
                  | F.coalesce(F.col("cancellation_recon_status") == "RECONCILED_ALL_CANCELLED", F.lit(False)))
@@ -201,9 +212,10 @@ def pair_net_zero_audit(pairs: DataFrame, enriched: DataFrame) -> DataFrame:
     return per_pair.filter(bad)
 
 
-def cancellations_pairable_audit(enriched: DataFrame, pairs: DataFrame, start_date: str = START_DATE) -> DataFrame:
+def cancellations_pairable_audit(enriched: DataFrame, pairs: DataFrame, start_date: str = START_DATE,
+                                 heavy: Sequence[str] = ()) -> DataFrame:
     """In-coverage keys with unpaired cancelled rows, unless all are cancelled and net to zero."""
-    stats = key_statistics(enriched, pairs)
+    stats = key_statistics(enriched, pairs, heavy)
     in_coverage = F.col("min_trade_date") >= F.lit(start_date).cast("date")
     return stats.filter(in_coverage & (F.col("paired_cancelled_rows") < F.col("cancelled_rows"))
                         & ~F.col("nets_to_zero_all_cancelled")).select(

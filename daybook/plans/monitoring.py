@@ -72,5 +72,6 @@ def client_monthly_activity(spark: SparkSession, folder: str, today: str = S.TOD
     """Each client's monthly cash movements, without what the reconciliation shows to be cancelled."""
     found = reconciliation.reconcile(spark, folder, today=today)
     # Equal movements share a row_id; one pair row for each keeps every transaction single.
-    effective = R.transactions_effective(found.enriched, found.pairs.dropDuplicates([R.KEY, "row_id"]), found.keys)
+    effective = R.transactions_effective(found.enriched, found.pairs.dropDuplicates([R.KEY, "row_id"]), found.keys,
+                                         found.heavy)
     return M.monthly_activity(effective, snapshots.accounts_snapshot(spark, folder, today=today))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.operators import reconcile as R
 from daybook.operators import snapshots as S
+from daybook.operators.skew import heavy_keys
 from daybook.session import materialize
 from daybook.tables import read_table
 
@@ -20,10 +21,11 @@ class Reconciliation:
     enriched: DataFrame
     pairs: DataFrame
     keys: DataFrame
+    heavy: list[str]
 
     @property
     def effective(self) -> DataFrame:
-        return R.transactions_effective(self.enriched, self.pairs, self.keys)
+        return R.transactions_effective(self.enriched, self.pairs, self.keys, self.heavy)
 
 
 def transactions_snapshot(spark: SparkSession, folder: str, start_ds: str | None = None,
@@ -37,19 +39,23 @@ def transactions_enriched(spark: SparkSession, folder: str, today: str = S.TODAY
 
 def reconcile(spark: SparkSession, folder: str, start_date: str = R.START_DATE, today: str = S.TODAY,
               reuse: bool = True) -> Reconciliation:
-    """Enriched transactions computed once, then pairs and key statuses rebuilt in full."""
+    """Enriched transactions computed once, then pairs and key statuses rebuilt in full.
+
+    Without ``reuse`` nothing is computed yet, so no keys are known to be heavy.
+    """
     enriched = transactions_enriched(spark, folder, today)
     if reuse:
         enriched = materialize(enriched)
-    pairs = R.cancellation_pairs(enriched)
+    heavy = heavy_keys(enriched, R.KEY) if reuse else []
+    pairs = R.cancellation_pairs(enriched, heavy)
     if reuse:
         pairs = materialize(pairs)
-    keys = R.cancellation_key_status(enriched, pairs, start_date)
-    return Reconciliation(enriched, pairs, keys)
+    keys = R.cancellation_key_status(enriched, pairs, start_date, heavy)
+    return Reconciliation(enriched, pairs, keys, heavy)
 
 
 def cancellation_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    return R.cancellation_pairs(transactions_enriched(spark, folder))
+    return reconcile(spark, folder).pairs
 
 
 def cancellation_key_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,7 +83,7 @@ def pair_net_zero_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def cancellations_pairable_audit(spark: SparkSession, folder: str, start_date: str = R.START_DATE) -> DataFrame:
     rec = reconcile(spark, folder, start_date)
-    return R.cancellations_pairable_audit(rec.enriched, rec.pairs, start_date)
+    return R.cancellations_pairable_audit(rec.enriched, rec.pairs, start_date, rec.heavy)
 
 
 def reconciliation_unique_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from daybook.operators import reconcile as R
 from daybook.operators import snapshots as S
 from daybook.operators.ranking import row_number_within
+from daybook.operators.skew import heavy_keys, spread_join
 from daybook.plans import reconciliation as P
 from daybook.tables import read_table
 
@@ -176,6 +177,35 @@ def test_a_hot_key_is_ranked_by_many_tasks(spark):
     assert hot.groupBy("task").count().agg(F.max("count")).first()[0] < 32000 * 0.7
 
 
+def test_a_key_with_most_rows_is_joined_by_many_tasks(spark):
+    legs = [tx(1, 1 if i % 3 else -1, i % 5 == 0, IN, i) for i in range(2000)]
+    rows = legs + [tx(a, s, a % 2 == 0, IN, k) for a in range(2, 252) for k, s in enumerate((1, -1))]
+    enriched = R.enrich(spark.createDataFrame(rows, SNAPSHOT_SCHEMA)).cache()
+    hot = enriched.filter("account_number = 'ACC1'").first()[R.KEY]
+    heavy = heavy_keys(enriched, R.KEY)
+    assert heavy == [hot] and heavy_keys(enriched.limit(0), R.KEY) == []
+
+    results = []
+    for keys in ([], heavy):
+        pairs = R.cancellation_pairs(enriched, keys).cache()
+        statuses = R.cancellation_key_status(enriched, pairs, heavy=keys)
+        effective = R.transactions_effective(enriched, pairs, statuses, keys)
+        audit = R.cancellations_pairable_audit(enriched, pairs, heavy=keys)
+        results.append([sorted(map(str, df.collect())) for df in (pairs, statuses, effective, audit)])
+    assert results[0] == results[1] and len(results[0][2]) == 2500
+
+    apart = spark.newSession()  # small data would otherwise be broadcast or put together in one task
+    apart.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    apart.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    left = apart.range(20000).select(F.when(F.col("id") % 5 < 4, "a").otherwise(F.col("id").cast("string")).alias("k"), "id")
+    right = left.select("k").distinct().withColumn("v", F.length("k"))
+    for how in ("left", "left_semi", "inner"):
+        joined = spread_join(left, right, "k", how, heavy_keys(left, "k"), F.col("id"))
+        tasks = joined.filter("k = 'a'").groupBy(F.spark_partition_id()).count().collect()
+        assert sum(r["count"] for r in tasks) == 16000 and max(r["count"] for r in tasks) < 16000 / 3
+        assert joined.count() == 20000
+
+
 def test_match_key_text_encoding(spark):
     row = tx(1, -1, True, IN, 1)
     enriched = R.enrich(spark.createDataFrame([row], SNAPSHOT_SCHEMA)).collect()[0]
