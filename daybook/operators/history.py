@@ -37,10 +37,14 @@ def snapshot_dates(snapshot: DataFrame) -> DataFrame:
                         F.lead("snapshot_date").over(w).alias("next_snapshot_date"))
 
 
-def scd2_history(snapshot: DataFrame, key: str, excluded: Sequence[str] = SYSTEM_COLUMNS) -> DataFrame:
-    """One row per version: the snapshot columns, ``scd_hash``, ``valid_from`` and ``valid_to``."""
+def scd2_history(snapshot: DataFrame, key: str, excluded: Sequence[str] = SYSTEM_COLUMNS,
+                 dates: DataFrame | None = None) -> DataFrame:
+    """One row per version: the snapshot columns, ``scd_hash``, ``valid_from`` and ``valid_to``.
+
+    ``dates`` are the numbered snapshot dates, by default those of ``snapshot``.
+    """
     value_columns = [c for c in snapshot.columns if c not in excluded]
-    dates = snapshot_dates(snapshot)
+    dates = snapshot_dates(snapshot) if dates is None else dates
     rows = (snapshot.filter(F.col(DAY).isNotNull())
             .select(*[F.col(f"`{c}`") for c in value_columns], scd_hash(value_columns).alias("scd_hash"),
                     F.col(DAY).alias("snapshot_date"))
@@ -91,6 +95,40 @@ def scd2_merge(history: DataFrame, day_snapshot: DataFrame, key: str, day: str,
     return closed.unionByName(kept).unionByName(opened)
 
 
+def in_effect(day: Column) -> Column:
+    """Whether a version is in effect on ``day``."""
+    return (F.col("valid_from") <= day) & (F.col("valid_to").isNull() | (F.col("valid_to") > day))
+
+
+def scd2_splice(history: DataFrame, snapshot: DataFrame, key: str, days: Sequence[str], dates: DataFrame,
+                excluded: Sequence[str] = SYSTEM_COLUMNS) -> tuple[DataFrame, DataFrame]:
+    """Correct a history for snapshot days that were delivered again, late or for the first time.
+
+    ``snapshot`` holds all rows of ``days`` as they are now, and ``dates`` all numbered snapshot
+    dates, these included. Only keys whose row on one of the days differs from the version in
+    effect there change. Returns these keys and all their versions; the versions of all other
+    keys stand as they are, so that together they equal a history built anew.
+    """
+    value_columns = [c for c in snapshot.columns if c not in excluded]
+    corrected = [F.lit(str(d)).cast("date") for d in days]
+    now = snapshot.filter(F.col(DAY).isin(corrected)).select(
+        F.col(DAY).alias("snapshot_date"), *[F.col(f"`{c}`") for c in value_columns], scd_hash(value_columns).alias("scd_hash"))
+    before = history.select(key, "scd_hash", F.explode(F.filter(F.array(*corrected), in_effect)).alias("snapshot_date"))
+    # A key whose rows on the days are the same before and now has equal counts of each row on both sides.
+    sides = before.withColumn("n", F.lit(1)).unionByName(now.select(key, "scd_hash", "snapshot_date", F.lit(-1).alias("n")))
+    changed = sides.groupBy(key, "scd_hash", "snapshot_date").agg(F.sum("n").alias("n")).filter("n <> 0").select(
+        F.col(key).alias("__changed")).distinct()
+
+    def of_changed(rows: DataFrame) -> DataFrame:
+        return rows.join(changed, F.col(key).eqNullSafe(F.col("__changed")), "left_semi")
+
+    kept = (of_changed(history).join(F.broadcast(dates.agg(F.collect_list("snapshot_date").alias("all_dates"))))
+            .withColumn(DAY, F.explode(F.filter("all_dates", lambda d: in_effect(d) & ~d.isin(corrected))))
+            .select(DAY, *[F.col(f"`{c}`") for c in value_columns]))
+    rows = kept.unionByName(of_changed(now).withColumnRenamed("snapshot_date", DAY).drop("scd_hash"))
+    return changed.withColumnRenamed("__changed", key), scd2_history(rows, key, excluded, dates)
+
+
 def versions_on_days(history: DataFrame, start_ds: str, end_ds: str) -> DataFrame:
     """One row per (day, version) in effect, for every calendar day of [start_ds, end_ds].
 
@@ -115,14 +153,46 @@ def midnight_utc(day: Column) -> Column:
                             F.lit("UTC"))
 
 
+def uncovered(history: DataFrame, key: str, start_ds: str, end_ds: str) -> DataFrame:
+    """Per key, the stretches of [start_ds, end_ds] in which no version is in effect, as ``gaps``.
+
+    ``gaps`` is an array of (since, until), ``until`` being the first day after the stretch. A
+    key has at most one version per snapshot date, so its array stays short.
+    """
+    start, after = F.lit(start_ds).cast("date"), F.date_add(F.lit(end_ds).cast("date"), 1)
+    versions = history.filter(F.col(key).isNotNull()).groupBy(key).agg(F.array_sort(F.collect_list(
+        F.struct(F.col("valid_from").alias("since"), F.coalesce("valid_to", after).alias("until")))).alias("versions"))
+    none = F.array().cast("array<struct<since:date,until:date>>")
+
+    def gap(since: Column, until: Column) -> Column:
+        return F.when(since < until, F.array(F.struct(since.alias("since"), until.alias("until")))).otherwise(none)
+
+    def step(seen: Column, version: Column) -> Column:
+        return F.struct(F.greatest(seen["day"], version["until"]).alias("day"),
+                        F.concat(seen["gaps"], gap(seen["day"], F.least(version["since"], after))).alias("gaps"))
+
+    return versions.select(key, F.aggregate(
+        "versions", F.struct(start.alias("day"), none.alias("gaps")), step,
+        lambda seen: F.concat(seen["gaps"], gap(seen["day"], after))).alias("gaps"))
+
+
 def scd_foreign_key_audit(accounts_history: DataFrame, clients_history: DataFrame, start_ds: str,
                           end_ds: str) -> DataFrame:
-    """Per day, account versions in effect whose client has no version in effect."""
-    accounts = (versions_on_days(accounts_history.select("account_number", "client_code", "valid_from", "valid_to"),
-                                 start_ds, end_ds)
-                .filter(F.col("client_code").isNotNull()))
-    clients = (versions_on_days(clients_history.select("client_code", "valid_from", "valid_to"), start_ds, end_ds)
-               .filter(F.col("client_code").isNotNull()).select("day", "client_code").distinct())
-    return (accounts.join(clients, ["day", "client_code"], "left_anti")
-            .select(F.col("day").alias("__audit_ds"), midnight_utc(F.col("day")).alias("__audit_as_of_ts"),
-                    "account_number", "client_code", "valid_from"))
+    """Per day, account versions in effect whose client has no version in effect.
+
+    Stretches of validity are compared, not days: what a client's versions leave uncovered is
+    cut to each of its accounts' versions, and only the days left over become rows.
+    """
+    start, after = F.lit(start_ds).cast("date"), F.date_add(F.lit(end_ds).cast("date"), 1)
+    accounts = accounts_history.filter(F.col("client_code").isNotNull()).select(
+        "account_number", "client_code", "valid_from", F.greatest("valid_from", start).alias("since"),
+        F.least(F.coalesce("valid_to", after), after).alias("until")).filter("since < until")
+    whole = F.array(F.struct(start.alias("since"), after.alias("until")))
+    open_days = (accounts.join(uncovered(clients_history, "client_code", start_ds, end_ds), "client_code", "left")
+                 .select("account_number", "client_code", "valid_from", "since", "until",
+                         F.explode(F.coalesce("gaps", whole)).alias("gap"))
+                 .withColumns({"since": F.greatest("since", "gap.since"), "until": F.least("until", "gap.until")})
+                 .filter("since < until")
+                 .withColumn("day", F.explode(F.sequence("since", F.date_sub("until", 1)))))
+    return open_days.select(F.col("day").alias("__audit_ds"), midnight_utc(F.col("day")).alias("__audit_as_of_ts"),
+                            "account_number", "client_code", "valid_from")

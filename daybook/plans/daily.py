@@ -18,6 +18,8 @@ Returns one row per step and table with the number of rows written.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,12 +52,12 @@ def with_loaded(spark: SparkSession, folder: str | Tables, warehouse: I.Warehous
     return Tables(folder.folder if isinstance(folder, Tables) else folder, added)
 
 
-def late_days(spark: SparkSession, warehouse: I.Warehouse, run_id: str, day: str) -> dict[str, list[str]]:
-    """By snapshot: the days up to ``day`` for which this run loaded late or corrected files."""
+def late_days(spark: SparkSession, warehouse: I.Warehouse, loaded_at: dt.datetime, day: str) -> dict[str, list[str]]:
+    """By snapshot: the days before ``day`` for which the load at ``loaded_at`` brought late or corrected files."""
     if not store.path_exists(spark, warehouse.ledger):
         return {}
     loaded = store.read_table(spark, warehouse.ledger).filter(
-        (F.col("run_id") == run_id) & (F.col("data_as_of_date") < F.lit(str(day)).cast("date")))
+        (F.col("loaded_at_utc") == F.lit(loaded_at).cast("timestamp_ntz")) & (F.col("data_as_of_date") < F.lit(str(day)).cast("date")))
     found: dict[str, list[str]] = {}
     for feed, late in loaded.select("source_name", F.col("data_as_of_date").cast("string")).distinct().collect():
         found.setdefault(f"{feed}_snapshot", []).append(late)
@@ -78,7 +80,7 @@ def run_day(spark: SparkSession, folder: str | Tables, warehouse_root: str, day:
         report.append(("quarantine", "transactions", store.read_table(spark, f"{wh.root}/quarantine/transactions").count()))
     folder = with_loaded(spark, folder, wh)
     day = day or Q.latest_delivered_day(spark, folder)
-    late = late_days(spark, wh, run_id, day)
+    late = late_days(spark, wh, loaded.loaded_at, day)
     for name in BACKFILL_JOBS:
         for earlier in late.get(name, []) if name != "trades_snapshot" else []:
             rows = store_snapshot(spark, folder, name, f"{wh.root}/silver/{name}", earlier, earlier, today).count()
@@ -95,7 +97,7 @@ def run_day(spark: SparkSession, folder: str | Tables, warehouse_root: str, day:
     for name, key in (("accounts_snapshot", "account_number"), ("clients_snapshot", "client_code")):
         path = f"{wh.root}/silver/{name.removesuffix('s_snapshot')}_history"
         store_history(spark, BACKFILL_JOBS[name][0](spark, folder, today=today), key, path, day,
-                      min(late.get(name, []), default=None))
+                      late.get(name, []))
         report.append(("history", path.rsplit("/", 1)[1], store.read_table(spark, path).count()))
 
     r = rec.reconcile(spark, folder, today=today)

@@ -1,6 +1,7 @@
 """Business calendar and SCD2 history on small built inputs, plus checks on the given tables."""
 
 import datetime as dt
+from random import Random
 
 from pyspark.sql import functions as F
 
@@ -97,6 +98,73 @@ def test_scd2_daily_merge_equals_rebuild_and_reads_back(spark, small):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_scd_audit_runs(spark, small):
-    audit = HP.scd_foreign_key_audit(spark, small)
-    assert audit.filter(F.col("client_code").isNull()).count() == 0
+def random_snapshots(rng, keys, days):
+    """Made-up rows (key, value, day): keys come, go, return and change."""
+    return [(k, rng.choice("AAB"), day) for day in days for k in keys if rng.random() < 0.7]
+
+
+SNAPSHOT = "key string, value string, __data_as_of_date date"
+
+
+def test_corrected_days_are_spliced_into_a_history(spark):
+    days = [d("2026-01-01") + dt.timedelta(days=i) for i in (0, 1, 4, 5, 6, 9)]
+    for seed in range(4):
+        rng = Random(seed)
+        rows = random_snapshots(rng, [*"abcdefgh", None], days)
+        corrected = rng.sample(days, 2)
+        first_known = [r for r in rows if seed % 2 or r[2] != corrected[0]]     # half of the time, one day is new
+        again = [r if rng.random() < 0.7 else (r[0], "C", r[2]) for r in rows if r[2] in corrected and rng.random() < 0.8]
+        stored = H.scd2_history(spark.createDataFrame(first_known, SNAPSHOT), "key").cache()
+        now = spark.createDataFrame([r for r in rows if r[2] not in corrected] + again, SNAPSHOT)
+        changed, versions = H.scd2_splice(stored, now, "key", corrected, H.snapshot_dates(spark.createDataFrame(
+            [(None, None, day) for day in {r[2] for r in first_known} | {r[2] for r in again}], SNAPSHOT)))
+        keys = {r[0] for r in changed.collect()}
+        got = [r for r in stored.collect() if r["key"] not in keys] + versions.collect()
+        assert sorted(map(str, got)) == sorted(map(str, H.scd2_history(now, "key").collect()))
+        assert {r["key"] for r in versions.collect()} <= keys
+
+
+def days_without_client(accounts, clients, start, end):
+    """Day by day, the account versions (number, client, from, to) in effect without a client version (code, from, to)."""
+    def on(day, since, until):
+        return since <= day and (until is None or day < until)
+
+    stretches = {}
+    for code, since, until in clients:
+        stretches.setdefault(code, []).append((since, until))
+    return sorted((day, number, code, since) for day in (start + dt.timedelta(days=i) for i in range((end - start).days + 1))
+                  for number, code, since, until in accounts if code is not None and on(day, since, until)
+                  and not any(on(day, a, b) for a, b in stretches.get(code, [])))
+
+
+def test_scd_audit_equals_a_check_of_every_day(spark):
+    def versions(rng, keys):
+        found = []
+        for k in keys:
+            starts = sorted(rng.sample(range(30), rng.randint(0, 6)))
+            for a, b in zip(starts, [*starts[1:], None]):
+                end = b if b is None or rng.random() < 0.5 else rng.randint(a + 1, b)
+                found.append((k, day0 + dt.timedelta(days=a), None if end is None else day0 + dt.timedelta(days=end)))
+        return found
+
+    day0, rng = d("2026-01-01"), Random(3)
+    clients = versions(rng, [*"abcdef", None])
+    accounts = [(f"{k}{n}", k, a, b) for n in range(4) for k, a, b in versions(rng, [*"abcdefg", None])]
+    start, end = day0 + dt.timedelta(days=5), day0 + dt.timedelta(days=33)
+    want = days_without_client(accounts, clients, start, end)
+    audit = H.scd_foreign_key_audit(
+        spark.createDataFrame(accounts, "account_number string, client_code string, valid_from date, valid_to date"),
+        spark.createDataFrame(clients, "client_code string, valid_from date, valid_to date"), str(start), str(end))
+    got = sorted((r["__audit_ds"], r["account_number"], r["client_code"], r["valid_from"]) for r in audit.collect())
+    assert got == want and len(want) > 50
+
+
+def test_scd_audit_of_the_given_tables(spark, small):
+    accounts, clients = HP.account_history_scd2(spark, small).collect(), {}
+    for r in HP.client_history_scd2(spark, small).collect():
+        clients.setdefault(r["client_code"], []).append(r)
+    want = days_without_client([(r["account_number"], r["client_code"], r["valid_from"], r["valid_to"]) for r in accounts],
+                               [(c, r["valid_from"], r["valid_to"]) for c, rows in clients.items() for r in rows],
+                               d(HP.AS_OF_START), d(HP.AS_OF_END))
+    got = HP.scd_foreign_key_audit(spark, small).collect()
+    assert want and sorted((r["__audit_ds"], r["account_number"], r["client_code"], r["valid_from"]) for r in got) == want

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import tempfile
+from pathlib import Path
 
 from daybook.operators import audits as A
 from daybook.plans import daily
@@ -66,3 +67,23 @@ def test_late_transactions_and_trades_reach_their_process_dates(spark, small):
     assert [str(r["process_date"]) for r in stored.collect()] == ["2026-02-25"]
     trades = store.read_table(spark, f"{root}/silver/trades_snapshot").filter("trade_number in (987654, 987655)").collect()
     assert sorted((r["trade_number"], str(r["process_date"])) for r in trades) == [(987654, "2026-02-24"), (987655, "2026-02-25")]
+
+
+def stored_files(root, table):
+    """The data files of a stored table by partition, with the times at which they were written."""
+    return {(p.parent.name, p.name): p.stat().st_mtime_ns for p in Path(root, "silver", table).glob("*/*.parquet")}
+
+
+def test_a_second_day_touches_only_its_own_days(spark, small):
+    listing = spark.createDataFrame([landing_file("transactions", TRANSACTION, "260226999")], LISTING)
+    root = tempfile.mkdtemp(prefix="daybook-daily-")
+    daily.run_day(spark, Tables(small, {"landing_files": listing}), root, "2026-02-25")
+    before = {name: stored_files(root, name) for name in ("accounts_snapshot", "clients_snapshot", "transactions_snapshot")}
+    more = listing.union(spark.createDataFrame([landing_file("transactions", TRANSACTION, "260227999")], LISTING))
+    report = daily.run_day(spark, Tables(small, {"landing_files": more}), root, "2026-02-26")
+    assert ("ingest", "loaded_files", 1) in report
+    assert all(rows == 0 for step, table, rows in report if step == "late delivery" and table != "trades_snapshot")
+    for name in ("accounts_snapshot", "clients_snapshot"):
+        after = stored_files(root, name)
+        assert before[name].items() <= after.items()
+        assert {day for day, _ in after.keys() - before[name].keys()} == {"__data_as_of_date=2026-02-26"}

@@ -108,7 +108,7 @@ def test_stored_history_follows_the_days_and_their_corrections(spark):
     store_history(spark, snapshot, "k", path, str(days[-1]))       # a rerun changes nothing
     assert same_as(snapshot)
     corrected = snapshot.withColumn("v", F.when((F.col("k") == "a") & (F.col(S.DAY) == F.lit(days[1])), "z").otherwise(F.col("v")))
-    store_history(spark, corrected, "k", path, str(days[-1]), corrected_from=str(days[1]))
+    store_history(spark, corrected, "k", path, str(days[-1]), corrected=[str(days[1])])
     assert same_as(corrected)
 
 
