@@ -332,6 +332,19 @@ def transactions_snapshot(bronze: DataFrame, start_ds: str | None = None, end_ds
         .drop("__source_file")
 
 
+# The columns that each bronze table is typed into.
+TYPED_COLUMNS = {
+    "bronze_clients": clients_columns, "bronze_accounts": accounts_columns, "bronze_addresses": addresses_columns,
+    "bronze_parties": associated_parties_columns, "bronze_securities": securities_columns,
+    "bronze_positions": positions_columns, "bronze_trades": trades_columns, "bronze_transactions": transactions_columns,
+}
+
+
+def unread_cells(table: str, today: str = TODAY) -> Column:
+    """Why a row of a bronze table would stop its snapshot: a message for each cell that does not cast."""
+    return C.failures(lambda: TYPED_COLUMNS[table](today))
+
+
 def late_transactions(snapshot: DataFrame, start_ds: str, end_ds: str) -> DataFrame:
     """Rows a range rebuild reads whose process date lies outside the range (or is NULL)."""
     pd = F.col("process_date")

@@ -1,8 +1,8 @@
 """One business day end to end.
 
 1. Load new landing files into bronze (ledger and lineage included). The later steps read
-   the given tables together with what has been loaded. Loaded transactions with a cell that
-   does not cast are set aside in a quarantine table with the failed cells.
+   the given tables together with what has been loaded. Loaded rows with a cell that their
+   snapshot could not type are set aside in a quarantine table of their feed, with the reasons.
 2. Rebuild the day's snapshots, replacing that day in each stored table; files that came late
    for earlier days replace those days alone. Transactions that came late are merged into their
    own process dates, and counted in the report; trades are replaced for every process date that
@@ -26,29 +26,40 @@ from pyspark.sql import functions as F
 from daybook.operators import audits as A
 from daybook.operators import rules as V
 from daybook.operators import snapshots as S
-from daybook.operators.delivered import failed_cells
 from daybook.plans import audits as audit_jobs
 from daybook.plans import ingest as I
 from daybook.plans import quality as Q
 from daybook.plans import reconciliation as rec
 from daybook.plans.maintenance import BACKFILL_JOBS, store_history, store_reported_trades, store_snapshot
-from daybook.session import new_work_dir
+from daybook.session import materialize, new_work_dir
 from daybook.sources import store
+from daybook.sources.feeds import FEEDS
 from daybook.tables import BRONZE_TABLES, Tables, feed_of
 
 
-def with_loaded(spark: SparkSession, folder: str | Tables, warehouse: I.Warehouse) -> Tables:
+def loaded_rows(spark: SparkSession, warehouse: I.Warehouse, table: str, today: str) -> DataFrame:
+    """The committed rows of a bronze table, with the reasons in ``errors`` why they could not be typed.
+
+    Columns that no loaded file has had so far are NULL.
+    """
+    rows = I.committed_bronze(spark, warehouse, feed_of(table))
+    known = {c.lower() for c in rows.columns}
+    for column in FEEDS[feed_of(table)].column_names:
+        if column.lower() not in known:
+            rows = rows.withColumn(column, F.lit(None).cast("string"))
+    return rows.withColumn("errors", S.unread_cells(table, today))
+
+
+def with_loaded(spark: SparkSession, folder: str | Tables, warehouse: I.Warehouse, today: str = S.TODAY) -> Tables:
     """The given tables with the committed rows of ``warehouse`` added to their bronze tables.
 
-    Transactions with a cell that does not cast stay out, since strict typing would stop at them.
+    Rows with a cell that does not cast stay out, since strict typing would stop at them.
     """
     added = dict(folder.added) if isinstance(folder, Tables) else {}
     for table in BRONZE_TABLES:
         feed = feed_of(table)
         if store.path_exists(spark, warehouse.bronze(feed)):
-            added[table] = I.committed_bronze(spark, warehouse, feed)
-    if "bronze_transactions" in added:
-        added["bronze_transactions"] = added["bronze_transactions"].filter(F.size(failed_cells()) == 0)
+            added[table] = loaded_rows(spark, warehouse, table, today).filter("size(errors) = 0").drop("errors")
     return Tables(folder.folder if isinstance(folder, Tables) else folder, added)
 
 
@@ -74,11 +85,14 @@ def run_day(spark: SparkSession, folder: str | Tables, warehouse_root: str, day:
     report.append(("ingest", "loaded_files", store.read_table(spark, wh.ledger)
                    .filter(F.col("loaded_at_utc") == F.lit(loaded.loaded_at).cast("timestamp_ntz")).count()))
 
-    if store.path_exists(spark, wh.bronze("transactions")):
-        unread = I.committed_bronze(spark, wh, "transactions").withColumn("errors", failed_cells()).filter("size(errors) > 0")
-        store.overwrite(unread, f"{wh.root}/quarantine/transactions")
-        report.append(("quarantine", "transactions", store.read_table(spark, f"{wh.root}/quarantine/transactions").count()))
-    folder = with_loaded(spark, folder, wh)
+    for table in BRONZE_TABLES:
+        feed = feed_of(table)
+        if store.path_exists(spark, wh.bronze(feed)):
+            unread = materialize(loaded_rows(spark, wh, table, today).filter("size(errors) > 0"))
+            if not unread.isEmpty() or store.path_exists(spark, f"{wh.root}/quarantine/{feed}"):
+                store.overwrite(unread, f"{wh.root}/quarantine/{feed}")
+            report.append(("quarantine", feed, unread.count()))
+    folder = with_loaded(spark, folder, wh, today)
     day = day or Q.latest_delivered_day(spark, folder)
     late = late_days(spark, wh, loaded.loaded_at, day)
     for name in BACKFILL_JOBS:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from daybook.functions import casts as C
 from daybook.functions import lenient as L
+from daybook.operators import snapshots as S
+from daybook.tables import read_table
 
 TODAY = "2026-02-20"
 
@@ -112,3 +114,30 @@ def test_lenient_dates(spark):
     pivot = partial(L.date, mode="pivot", pivot=50, today=TODAY)
     assert one(spark, "12/31/51", pivot) == dt.date(1951, 12, 31)
     assert one(spark, "12/31/50", pivot) == dt.date(2050, 12, 31)
+
+
+def test_quarantine_and_strict_typing_agree_on_every_column(spark, odd):
+    """For each bronze table: one good row, and copies of it with one cell made unreadable."""
+    for table, columns in S.TYPED_COLUMNS.items():
+        bronze = read_table(spark, odd, table).filter(F.size(S.unread_cells(table)) == 0)
+        good = bronze.limit(1).collect()[0].asDict()
+        texts = [f.name for f in bronze.schema.fields if f.dataType.simpleString() == "string"]
+        rows = [good] + [good | {c: bad} for c in texts for bad in ("?", None, "99999999999", "20260226")]
+        changed = spark.createDataFrame([tuple(r[c] for c in bronze.columns) for r in rows], bronze.schema)
+        marked = changed.withColumn("errors", S.unread_cells(table)).cache()
+        typed = [e.alias(n) for n, e in columns()]
+        readable = marked.filter("size(errors) = 0")
+        assert len(readable.select(*typed).collect()) == readable.count() > len(texts)
+        unread = marked.filter("size(errors) > 0").collect()
+        assert len(unread) > 3
+        for row in (unread[0], unread[len(unread) // 2], unread[-1]):
+            one = spark.createDataFrame([row], marked.schema).select(*typed)
+            with pytest.raises(Exception, match="cannot parse|not found in"):
+                one.collect()
+
+
+def test_required_values(spark):
+    row = spark.range(1).select(F.lit(None).cast("string").alias("c"))
+    assert row.select(C.failures(lambda: C.integer("c", if_null=C.REQUIRED))).first()[0] == ["integer value: cannot parse NULL"]
+    with pytest.raises(Exception, match="cannot parse NULL"):
+        row.select(C.integer("c", if_null=C.REQUIRED)).collect()

@@ -4,6 +4,8 @@ import datetime as dt
 import tempfile
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from daybook.operators import audits as A
 from daybook.plans import daily
 from daybook.sources import store
@@ -46,9 +48,18 @@ TRANSACTION = {"account_number": "001-TEST-A", "process_date": "02/26/26", "trad
 
 
 def test_a_new_landing_file_reaches_the_stored_tables(spark, small):
-    listing = spark.createDataFrame([landing_file("transactions", TRANSACTION, "260227999")], LISTING)
+    # Made-up records that cannot be typed: they are set aside, and the run goes on.
+    unread = {"accounts": {"account_number": "001-BAD-A", "status": "?"}, "trades": {"trade_number": "ten"},
+              "transactions": TRANSACTION | {"process_date": "20260226", "journal_reference_number": "MADE-UP-2"}}
+    listing = spark.createDataFrame([landing_file("transactions", TRANSACTION, "260227999"), *(
+        landing_file(feed, values, "260227998") for feed, values in unread.items())], LISTING)
     root = tempfile.mkdtemp(prefix="daybook-daily-")
-    daily.run_day(spark, Tables(small, {"landing_files": listing}), root, "2026-02-26")
+    report = daily.run_day(spark, Tables(small, {"landing_files": listing}), root, "2026-02-26")
+    assert ("quality", "client_data_quality_validations") in {row[:2] for row in report}
+    for feed, values in unread.items():
+        aside = store.read_table(spark, f"{root}/quarantine/{feed}")
+        column, value = list(values.items())[0]
+        assert aside.filter(F.col(column) == value).select(F.size("errors")).first()[0] == 1
     for table in ("silver/transactions_snapshot", "gold/transactions_effective"):
         rows = store.read_table(spark, f"{root}/{table}").filter("journal_reference_number = 'MADE-UP-1'").collect()
         assert [(r["account_number"], str(r["process_date"])) for r in rows] == [("001TESTA", "2026-02-26")], table
