@@ -2,6 +2,7 @@
 
 import datetime as dt
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from daybook.operators import snapshots as S
 from daybook.operators.history import scd2_history
 from daybook.plans import ingest as I
-from daybook.plans.maintenance import bronze_compaction, late_redelivery_refresh, store_history, store_snapshot
+from daybook.plans.maintenance import (bronze_compaction, late_redelivery_refresh, reporting, store_history, store_snapshot,
+                                       trade_days)
 from daybook.plans.snapshots import accounts_snapshot, transactions_snapshot
 from daybook.sources import store
 from daybook.tables import read_table
@@ -131,3 +133,25 @@ def test_compaction_keeps_every_row_in_fewer_files(spark, odd):
     assert len(compacted.inputFiles()) < len(spark.read.parquet(f"{pieces}/bronze_transactions.parquet").inputFiles())
     compacted = compacted.select(*table.columns)
     assert compacted.count() == table.count() and compacted.exceptAll(table).isEmpty()
+
+
+def test_a_day_of_trades_reads_only_the_files_that_report_it(spark):
+    days = [f"2026-02-{n:02}" for n in (2, 3, 4, 5)]
+    # Made-up trades: each file reports its own day, and that of 4 February also one of 2 February.
+    rows = [(str(i), day, day, 1) for i, day in enumerate(days)] + [("0", days[0], days[2], 2), ("9", None, days[3], 1)]
+    cells = {"account_number": "'A1'", "other_side_account_number": "null", "cusip": "'C1'", "quantity": "string(n)"}
+    bronze = spark.createDataFrame(rows, "trade_number string, process string, delivered string, n int").selectExpr(
+        "trade_number", "date_format(process, 'MM/dd/yy') as process_date", *[f"{e} as {c}" for c, e in cells.items()],
+        "timestamp(delivered) as __ingested_at", f"date(delivered) as {S.DAY}", "'f' as __source_file")
+    root = tempfile.mkdtemp(prefix="trades-")
+    bronze.write.partitionBy(S.DAY).parquet(f"{root}/bronze")
+    stored = spark.read.schema(bronze.schema).parquet(f"{root}/bronze")
+    index = trade_days(spark, stored, f"{root}/days")
+    assert index.count() == 6 and trade_days(spark, stored, f"{root}/days").count() == 6
+    for day in (days[1], days[3]):       # made unreadable: whoever reads them stops
+        for part in Path(root, "bronze", f"{S.DAY}={day}").glob("*.parquet"):
+            part.write_bytes(b"not a table")
+    found = S.trades_snapshot(reporting(stored, index, F.col("process_date") == days[0]), days[0], days[0]).collect()
+    assert [(r["trade_number"], int(r["quantity"])) for r in found] == [(0, 2)]
+    with pytest.raises(Exception):
+        S.trades_snapshot(stored, days[0], days[0]).collect()
