@@ -32,19 +32,23 @@ _AUDIT_COLUMNS = {
 PARENTS = {"accounts", "clients", "securities"}
 
 
-def audit_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def audit_tables(spark: SparkSession, folder: str, stored: str | None = None) -> dict[str, DataFrame]:
     """Key columns of every snapshot over all days.
 
     Parent tables, read by several checks, are materialized once; each child is read by
-    its own checks only.
+    its own checks only. KYC and restrictions come from the stored tables under ``stored``, or
+    from the landing files if it is not given.
     """
-    delivered = scan(spark, folder, ["kyc_information", "restrictions"])
+    if stored is None:
+        delivered = scan(spark, folder, ["kyc_information", "restrictions"])
     builders = {
         "accounts": snap.accounts_snapshot, "clients": snap.clients_snapshot,
         "addresses": snap.addresses_snapshot, "associated_parties": snap.associated_parties_snapshot,
-        "kyc": lambda s, f: D.kyc_snapshot(delivered.feed_table("kyc_information")),
+        "kyc": lambda s, f: (dlv.stored_snapshot(s, stored, "kyc_snapshot") if stored else
+                             D.kyc_snapshot(delivered.feed_table("kyc_information"))),
         "positions": snap.positions_snapshot, "securities": snap.securities_snapshot,
-        "restrictions": lambda s, f: D.restrictions_snapshot(delivered.feed_table("restrictions")),
+        "restrictions": lambda s, f: (dlv.stored_snapshot(s, stored, "restrictions_snapshot") if stored else
+                                      D.restrictions_snapshot(delivered.feed_table("restrictions"))),
         "trades": snap.trades_snapshot, "transactions": snap.transactions_snapshot,
     }
     tables = {}
@@ -59,9 +63,10 @@ def snapshot_foreign_key_audit(spark: SparkSession, folder: str) -> DataFrame:
     return A.snapshot_foreign_key_audit(audit_tables(spark, folder))
 
 
-def audit_outcomes(spark: SparkSession, folder: str, reconciliation: rec.Reconciliation | None = None) -> DataFrame:
-    """Every audit of a daily run with its violation count and outcome."""
-    fk = snapshot_foreign_key_audit(spark, folder)
+def audit_outcomes(spark: SparkSession, folder: str, reconciliation: rec.Reconciliation | None = None,
+                   stored: str | None = None) -> DataFrame:
+    """Every audit of a daily run with its violation count and outcome; for ``stored`` see ``audit_tables``."""
+    fk = A.snapshot_foreign_key_audit(audit_tables(spark, folder, stored))
     sums = {r["check_name"]: int(r["v"]) for r in
             fk.groupBy("check_name").agg(F.sum("child_rows").alias("v")).collect()}
     results = [A.AuditResult(c.check_name, False, sums.get(c.check_name, 0)) for c in A.SNAPSHOT_FOREIGN_KEYS]

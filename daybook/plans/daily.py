@@ -3,6 +3,8 @@
 1. Load new landing files into bronze (ledger and lineage included). The later steps read
    the given tables together with what has been loaded. Loaded rows with a cell that their
    snapshot could not type are set aside in a quarantine table of their feed, with the reasons.
+   Each run leaves a record of itself. KYC and restriction files are merged into stored daily
+   tables, which outlast the files.
 2. Rebuild the day's snapshots, replacing that day in each stored table; files that came late
    for earlier days replace those days alone. Transactions that came late are merged into their
    own process dates, and counted in the report; trades are replaced for every process date that
@@ -30,6 +32,7 @@ from daybook.plans import audits as audit_jobs
 from daybook.plans import ingest as I
 from daybook.plans import quality as Q
 from daybook.plans import reconciliation as rec
+from daybook.plans.delivered import STORED_SNAPSHOTS, store_delivered
 from daybook.plans.maintenance import BACKFILL_JOBS, store_history, store_reported_trades, store_snapshot
 from daybook.session import materialize, new_work_dir
 from daybook.sources import store
@@ -81,7 +84,7 @@ def run_day(spark: SparkSession, folder: str | Tables, warehouse_root: str, day:
     report: list[tuple[str, str, int]] = []
 
     landing, holidays, ledger = I._inputs(spark, folder)
-    loaded = I.ingest(landing, holidays, ledger, wh, run_id)
+    loaded = I.ingest_logged(landing, holidays, ledger, wh, run_id)
     report.append(("ingest", "loaded_files", store.read_table(spark, wh.ledger)
                    .filter(F.col("loaded_at_utc") == F.lit(loaded.loaded_at).cast("timestamp_ntz")).count()))
 
@@ -93,6 +96,10 @@ def run_day(spark: SparkSession, folder: str | Tables, warehouse_root: str, day:
                 store.overwrite(unread, f"{wh.root}/quarantine/{feed}")
             report.append(("quarantine", feed, unread.count()))
     folder = with_loaded(spark, folder, wh, today)
+    kept = f"{wh.root}/silver"
+    if all(store.path_exists(spark, f"{kept}/{name}") for name in STORED_SNAPSHOTS):
+        landing = landing.join(loaded.ledger_rows.select(F.col("raw_file_path").alias("path")), "path", "left_semi")
+    store_delivered(landing, holidays, kept, today)
     day = day or Q.latest_delivered_day(spark, folder)
     late = late_days(spark, wh, loaded.loaded_at, day)
     for name in BACKFILL_JOBS:
@@ -115,7 +122,7 @@ def run_day(spark: SparkSession, folder: str | Tables, warehouse_root: str, day:
         report.append(("history", path.rsplit("/", 1)[1], store.read_table(spark, path).count()))
 
     r = rec.reconcile(spark, folder, today=today)
-    outcomes = audit_jobs.audit_outcomes(spark, folder, r)
+    outcomes = audit_jobs.audit_outcomes(spark, folder, r, kept)
     try:
         A.enforce(outcomes)
     except A.AuditFailure:

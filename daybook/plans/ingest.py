@@ -47,6 +47,10 @@ class Warehouse:
     def ledger(self) -> str:
         return f"{self.root}/ledger/loaded_files"
 
+    @property
+    def runs(self) -> str:
+        return f"{self.root}/ledger/runs"
+
     @property
     def lineage(self) -> str:
         return f"{self.root}/ledger/loaded_file_targets"
@@ -58,6 +62,8 @@ class IngestResult:
     lineage_rows: DataFrame
     rejected: DataFrame
     loaded_at: dt.datetime
+    discovered: DataFrame
+    plan: DataFrame
 
 
 def full_ledger(spark: SparkSession, history: DataFrame | None, warehouse: Warehouse) -> DataFrame:
@@ -92,7 +98,7 @@ def ingest(landing: DataFrame, holiday_rows: DataFrame, ledger_history: DataFram
            stop_before_ledger: bool = False) -> IngestResult:
     """Load every pending, accepted landing file once; returns the new ledger rows."""
     spark = landing.sparkSession
-    loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    loaded_at = loaded_at or _now()
     ledger = full_ledger(spark, ledger_history, warehouse)
     scanned = scan_landing(landing, holiday_rows)
     plan = plan_load(scanned, ledger, spec_hashes)
@@ -135,7 +141,60 @@ def ingest(landing: DataFrame, holiday_rows: DataFrame, ledger_history: DataFram
     if not stop_before_ledger:
         store.append(ledger_rows, warehouse.ledger)
     rejected = plan.filter(F.col("reason").isNotNull()).select("path", "source_name", "reason")
-    return IngestResult(ledger_rows, lineage_rows, rejected, loaded_at)
+    return IngestResult(ledger_rows, lineage_rows, rejected, loaded_at, scanned.discovered, plan)
+
+
+RUN_COUNTS = ("discovered", "processed", "committed")
+RUNS = ("run_id string, status string, started_at timestamp_ntz, ended_at timestamp_ntz, error string, "
+        "found_sources array<string>, " + ", ".join(f"number_of_files_{c} bigint" for c in RUN_COUNTS))
+
+
+def ingest_logged(landing: DataFrame, holiday_rows: DataFrame, ledger_history: DataFrame | None, warehouse: Warehouse,
+                  run_id: str) -> IngestResult:
+    """``ingest`` with a stored record of the run, kept whatever becomes of it.
+
+    The record is written as RUNNING before anything is read, and again as COMPLETED or FAILED
+    at the end; ``recorded_runs`` takes the newest state.
+    """
+    spark, started = landing.sparkSession, _now()
+
+    def record(status: str, error: str | None = None, facts: tuple = (None,) * 4) -> None:
+        row = (run_id, status, started, None if status == "RUNNING" else _now(), error, *facts)
+        store.append(spark.createDataFrame([row], RUNS), warehouse.runs)
+
+    record("RUNNING")
+    try:
+        done = ingest(landing, holiday_rows, ledger_history, warehouse, run_id)
+        found = done.discovered.agg(F.array_sort(F.collect_set("source_name")), F.count(F.lit(1))).first()
+        counts = done.plan.agg(F.count(F.lit(1)), F.count_if(F.col("reason").isNull())).first()
+    except Exception as problem:
+        record("FAILED", str(problem)[:2000])
+        raise
+    record("COMPLETED", facts=(*found, *counts))
+    return done
+
+
+def _now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
+def recorded_runs(spark: SparkSession, warehouse: Warehouse, earlier: DataFrame) -> DataFrame:
+    """One row per run: those of the warehouse, and others known only from the ``earlier`` ledger.
+
+    Of the latter only the committed files are known. Lists are distinct and ascending.
+    """
+    newest = F.struct("started_at", F.col("status") != "RUNNING", "ended_at")
+    states = store.read_table(spark, warehouse.runs)
+    own = states.groupBy("run_id").agg(F.max_by(F.struct(*states.columns[1:]), newest).alias("s")).select("run_id", "s.*")
+    others = (earlier.distinct().join(own, "run_id", "left_anti").groupBy("run_id").agg(
+        F.array_sort(F.collect_set("source_name")).alias("found_sources"),
+        F.count(F.lit(1)).alias("number_of_files_committed")).withColumn("status", F.lit("COMPLETED")))
+    expected = F.array(*map(F.lit, sorted(FEEDS)))
+    found = F.coalesce("found_sources", F.array().cast("array<string>"))
+    return own.unionByName(others, allowMissingColumns=True).select(
+        "run_id", "status", expected.alias("expected_sources"), found.alias("found_sources"),
+        F.array_except(expected, found).alias("missing_sources"), *(f"number_of_files_{c}" for c in RUN_COUNTS),
+        "started_at", "ended_at", "error")
 
 
 def store_plan(plan: DataFrame) -> DataFrame:
@@ -239,3 +298,11 @@ def load_lineage(spark: SparkSession, folder: str, run_id: str = DEFAULT_RUN_ID)
 def ingest_run_summary(spark: SparkSession, folder: str) -> DataFrame:
     landing, holidays, ledger = _inputs(spark, folder)
     return run_summary(scan_landing(landing, holidays), ledger)
+
+
+def ingest_run_log(spark: SparkSession, folder: str, run_id: str = "current") -> DataFrame:
+    """The stored record of an ingestion run over the folder's landing files, beside those of earlier runs."""
+    landing, holidays, ledger = _inputs(spark, folder)
+    warehouse = Warehouse(new_work_dir(spark, "warehouse"))
+    ingest_logged(landing, holidays, ledger, warehouse, run_id)
+    return recorded_runs(spark, warehouse, ledger).drop("started_at", "ended_at", "error")

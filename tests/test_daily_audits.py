@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from daybook.operators import audits as A
 from daybook.plans import daily
 from daybook.sources import store
-from daybook.sources.feeds import FEEDS
 from daybook.tables import Tables
+from landing_rows import LISTING, landing_file
 
 DAY, NEXT = dt.date(2026, 2, 26), dt.date(2026, 2, 27)
 
@@ -31,16 +31,6 @@ def test_each_foreign_key_check_finds_its_missing_parent(spark):
                          for row in [(fk.check_name, DAY, "2", 2), (fk.check_name, NEXT, "1", 1)])
 
 
-def landing_file(feed, values, stamp):
-    """A landing file with one made-up record."""
-    spec = FEEDS[feed]
-    header_of = {column: header for header, column in reversed(spec.aliases)}
-    lines = [[header_of[c] for c in spec.column_names], [values.get(c, "") for c in spec.column_names]]
-    body = "".join("\t".join(f'"{x}"' for x in line) + "\n" for line in lines).encode("latin-1")
-    return f"/landing/{spec.glob.replace('*', stamp)}", dt.datetime(2026, 2, 27, 9), len(body), bytearray(body)
-
-
-LISTING = "path string, modification_time timestamp, length bigint, content binary"
 TRANSACTION = {"account_number": "001-TEST-A", "process_date": "02/26/26", "trade_date": "02/26/26",
                "settlement_date": "02/27/26", "currency": "C", "transaction_code": "BUY-Buy", "cusip": "NEWCUSIP1",
                "transaction_cancelled": "N", "quantity": "10-", "cash_amount": "5.00", "cost": "5.00",

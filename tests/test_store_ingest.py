@@ -14,6 +14,7 @@ from daybook.plans.maintenance import (bronze_compaction, late_redelivery_refres
                                        trade_days)
 from daybook.plans.snapshots import accounts_snapshot, transactions_snapshot
 from daybook.sources import store
+from daybook.sources.feeds import FEEDS
 from daybook.tables import read_table
 
 
@@ -155,3 +156,22 @@ def test_a_day_of_trades_reads_only_the_files_that_report_it(spark):
     assert [(r["trade_number"], int(r["quantity"])) for r in found] == [(0, 2)]
     with pytest.raises(Exception):
         S.trades_snapshot(stored, days[0], days[0]).collect()
+
+
+def test_every_run_leaves_a_record(spark, small):
+    landing, holidays, ledger = I._inputs(spark, small)
+    warehouse = I.Warehouse(tempfile.mkdtemp(prefix="daybook-runs-"))
+    with pytest.raises(Exception):
+        I.ingest_logged(landing.drop("content"), holidays, ledger, warehouse, "broken")
+    feeds = [r[0] for r in ledger.select("run_id").distinct().collect()]
+    I.ingest_logged(landing.limit(0), holidays, ledger, warehouse, "nothing new")
+    runs = {r["run_id"]: r for r in I.recorded_runs(spark, warehouse, ledger).collect()}
+    assert set(runs) == {"broken", "nothing new", *feeds}
+    assert runs["broken"]["status"] == "FAILED" and "content" in runs["broken"]["error"]
+    quiet = runs["nothing new"]
+    assert (quiet["status"], quiet["found_sources"], quiet["number_of_files_committed"]) == ("COMPLETED", [], 0)
+    assert quiet["missing_sources"] == quiet["expected_sources"] == sorted(FEEDS)
+    files = {(r["run_id"], *r) for r in ledger.collect()}
+    for run_id in feeds:
+        rows = [r for r in files if r[0] == run_id]
+        assert runs[run_id]["number_of_files_committed"] == len(rows)
