@@ -19,7 +19,7 @@ def written(table: DataFrame, name: str) -> DataFrame:
     the table's size, so it broadcasts it in a join only if it is small.
     """
     path = f"{new_work_dir(table.sparkSession, name)}"
-    table.write.parquet(path)
+    table.write.option("compression", "zstd").parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
