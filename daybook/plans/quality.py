@@ -65,7 +65,10 @@ def client_data_quality_report(spark: SparkSession, folder: str, today: str = V.
 
 
 def transaction_rules(spark: SparkSession, folder: str, today: str = V.TODAY) -> DataFrame:
-    tx = S.transactions_snapshot(read_table(spark, folder, "bronze_transactions"), today=today)
-    accounts = S.accounts_snapshot(read_table(spark, folder, "bronze_accounts"), today=today)
-    clients = S.clients_snapshot(read_table(spark, folder, "bronze_clients"), today=today)
-    return V.transaction_rules(tx, accounts, clients, today)
+    """The transaction rules; of accounts and clients only the latest process date is read."""
+    bronze = read_table(spark, folder, "bronze_transactions")
+    process_date = dict(S.transactions_columns(today))["process_date"]
+    day = str(bronze.agg(F.max(process_date)).first()[0] or today)
+    accounts = S.accounts_snapshot(read_table(spark, folder, "bronze_accounts"), day, day, today)
+    clients = S.clients_snapshot(read_table(spark, folder, "bronze_clients"), day, day, today)
+    return V.transaction_rules(S.transactions_snapshot(bronze, today=today), accounts, clients, today)
