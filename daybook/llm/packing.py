@@ -4,7 +4,7 @@ Best-two-fit: a sequence is filled greedily with the longest pieces that fit; th
 smallest piece gives way to two unpacked pieces if these fill the widened gap more tightly.
 Documents are first dealt out evenly, so that every partition tokenizes and packs the whole
 mix of lengths by itself. The last sequence of each packed group can stay part empty for want
-of pieces; the pieces of all these are packed once more, together.
+of pieces; the pieces of these are packed once more, some thousand groups together.
 """
 
 from __future__ import annotations
@@ -20,12 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from daybook.llm.tables import attach, written
+from daybook.llm.tables import written
 from daybook.llm.words import LOWER, Texts, slices, span_hashes
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 GROUP_TOKENS = 32_000_000      # tokens that one task packs, and holds, at a time
+TASKS = 20_000                 # tasks at most; beyond that, each packs several groups one after another
+JOINED_GROUPS = 4096           # groups whose last sequences are packed together
 KNOWN_SPANS = 3_000_000        # spans whose ids a worker remembers
 PIECES = "piece int, start long, length long, ids binary, sequence_id long, offset long"
 
@@ -63,13 +65,16 @@ class Encoder:
     """Token ids of texts, encoding each distinct short span only once.
 
     For lower-casing tokenizers that split at white space, drop it and take digits one by
-    one: a text's ids are then those of its spans in order. Control strings such as
-    ``<|endoftext|>`` count as ordinary text.
+    one: a text's ids are then those of its spans in order. With ``controls``, a control
+    string such as ``<|endoftext|>`` gets its own id, as the tokenizer gives it, and a text
+    that holds one is encoded whole; without, it counts as ordinary text.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, controls: bool = True):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = not controls
+        added = self.tokenizer.get_added_tokens_decoder().values() if controls else ()
+        self.controls = [t.content.lower().encode() for t in added]
         self.forget()
 
     def forget(self) -> None:
@@ -105,9 +110,26 @@ class Encoder:
         self.keys, self.first, self.count = (np.insert(a, at, b) for a, b in (
             (self.keys, keys), (self.first, first), (self.count, count)))
 
+    def with_controls(self, texts: Texts) -> dict[int, list[int]]:
+        """The ids of each text that holds a control string, by the text's number."""
+        data, rows = LOWER[texts.data].tobytes(), set()
+        for control in self.controls:
+            at = data.find(control)
+            while at >= 0:
+                row = int(np.searchsorted(texts.offsets, at, "right")) - 1
+                rows.add(row)
+                at = data.find(control, int(texts.offsets[row + 1]))
+        return {i: self.tokenizer.encode(
+            texts.data[texts.offsets[i]:texts.offsets[i + 1]].tobytes().decode("utf-8", "replace"),
+            add_special_tokens=False).ids for i in sorted(rows)}
+
     def encode(self, texts: Texts, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids, ``end_id`` after each text, and where each text's ids begin and end."""
         start, end, text = self.spans(texts)
+        whole = self.with_controls(texts)
+        if whole:
+            others = ~np.isin(text, list(whole))
+            start, end, text = start[others], end[others], text[others]
         keys, back = np.unique(span_hashes(texts.data, start, end, LOWER), return_inverse=True)
         some = np.empty(len(keys), np.int64)
         some[back] = np.arange(len(back))
@@ -123,21 +145,27 @@ class Encoder:
             self.learn([data[a:b].tobytes() for a, b in zip(start[at].tolist(), end[at].tolist())], keys[new])
             known = np.searchsorted(self.keys, keys)
         first, count = self.first[known][back], self.count[known][back]
-        lengths = np.bincount(text, count, texts.n).astype(np.int64) + 1
+        own = np.bincount(text, count, texts.n).astype(np.int64)
+        lengths = own + 1
+        for i, found in whole.items():
+            lengths[i] += len(found)
         offsets = np.concatenate(([0], np.cumsum(lengths)))
         ids = np.full(offsets[-1], end_id, np.uint32)
         total = int(count.sum())
         if total:
             before = np.cumsum(count) - count
             source = np.repeat(first - before, count) + np.arange(total)
-            ids[np.arange(total) + np.repeat(text, count)] = self.ids[source]
+            shift = offsets[:-1] - (np.cumsum(own) - own)
+            ids[np.arange(total) + np.repeat(shift[text], count)] = self.ids[source]
+        for i, found in whole.items():
+            ids[offsets[i]:offsets[i + 1] - 1] = found
         return ids, offsets
 
 
 @cache
-def encoder(path: str) -> Encoder:
+def encoder(path: str, controls: bool) -> Encoder:
     """One encoder for all tasks of a worker, so that it keeps what it learned."""
-    return Encoder(path)
+    return Encoder(path, controls)
 
 
 def best_two_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -186,7 +214,7 @@ def best_two_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.nda
 
 
 def pack(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID,
-         group_tokens: int = GROUP_TOKENS) -> DataFrame:
+         group_tokens: int = GROUP_TOKENS, controls: bool = True) -> DataFrame:
     """Pack all documents into sequences of at most ``capacity`` tokens; one row per piece.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. A document is its
@@ -194,11 +222,12 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, end_i
     Only documents longer than a sequence are cut. ``ids`` holds a piece's ids as unsigned
     little-endian 32-bit numbers. Rows with the same or no doc_id are packed each for
     itself. ``tokenizer`` is the path of a tokenizer file on every worker. A task packs about
-    ``group_tokens`` at a time.
+    ``group_tokens`` at a time. Control strings in a text get the ids that the tokenizer gives
+    them; without ``controls`` they are tokenized as ordinary text.
     """
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
+        encode = encoder(tokenizer, controls).encode
         task = TaskContext.get().partitionId() << 32
         number, held, tokens = 0, [], 0
         for batch in slices(batches):
@@ -213,30 +242,26 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, end_i
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.select("doc_id", "text")
-    # Texts have no more tokens than bytes, so that a partition is a single group.
+    # Texts have no more tokens than bytes, so that a partition is a single group up to TASKS of them.
     size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + F.lit(1).cast("long"))).first()[0] or 0
-    packed = written(docs.repartition(2 * size // group_tokens + 1).mapInArrow(
+    groups = 2 * size // group_tokens + 1
+    packed = written(docs.repartition(min(groups, TASKS)).mapInArrow(
         place, f"doc_id {kind}, {PIECES}, last boolean"), "packed-pieces")
-    moved = docs.sparkSession.createDataFrame(
-        together(packed.where("last").select("sequence_id", "offset", "length").collect(), capacity),
-        "sequence_id long, offset long, new_id long, new_offset long")
-    return attach(packed, F.broadcast(moved), ["sequence_id", "offset"]).select(
-        "doc_id", "piece", "start", "length", "ids", F.coalesce("new_id", "sequence_id").alias("sequence_id"),
-        F.coalesce("new_offset", "offset").alias("offset"))
-
+    joined = F.pmod(F.xxhash64("sequence_id"), F.lit(groups // JOINED_GROUPS + 1))
+    last = packed.where("last").drop("last").groupBy(joined).applyInArrow(
+        lambda pieces: together(pieces, capacity), f"doc_id {kind}, {PIECES}")
+    return packed.where("not last").drop("last").union(last)
 
-def together(pieces: list, capacity: int) -> list[tuple[int, int, int, int]]:
-    """Pack the pieces of some sequences anew: old sequence and offset, then the new ones.
 
-    Empty if that takes no fewer sequences.
-    """
-    ids = sorted({p["sequence_id"] for p in pieces})
-    if len(ids) < 2:
-        return []
-    sequence, offset = best_two_fit(np.array([p["length"] for p in pieces]), capacity)
+def together(pieces: pa.Table, capacity: int) -> pa.Table:
+    """Pack the pieces of some sequences anew; as they were if that takes no fewer sequences."""
+    pieces = pieces.sort_by([("sequence_id", "ascending"), ("offset", "ascending")])
+    ids = np.unique(pieces["sequence_id"].to_numpy())
+    sequence, offset = best_two_fit(pieces["length"].to_numpy(), capacity)
     if sequence.max() + 1 >= len(ids):
-        return []
-    return [(p["sequence_id"], p["offset"], ids[s], o) for p, s, o in zip(pieces, sequence.tolist(), offset.tolist())]
+        return pieces
+    columns = dict(zip(pieces.column_names, pieces.columns))
+    return pa.table(columns | {"sequence_id": pa.array(ids[sequence]), "offset": pa.array(offset)})
 
 
 def placed(held: list, capacity: int, task: int, number: int) -> Iterator[pa.RecordBatch]:

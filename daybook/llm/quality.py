@@ -125,51 +125,57 @@ def best_labels(scores: list[float], stay: float) -> list[int]:
     return labels[::-1]
 
 
+def settled(own: np.ndarray, pull: np.ndarray, guess: np.ndarray) -> np.ndarray:
+    """What each line's label looks like given its own score and all lines before it.
+
+    Labels count as 1 and -1, and a value is the mean label. ``own`` comes from a line's score
+    alone, and ``pull`` tells how strongly the line before it counts (0: another text). All
+    lines are updated at once until none changes. The way of an update fades with distance, and
+    a good ``guess`` needs few of them.
+    """
+    while True:
+        before = np.append(0.0, guess[:-1]) * pull
+        new = (own + before) / (1 + own * before)
+        if not len(new) or np.abs(new - guess).max() < 1e-6:
+            return new
+        guess = new
+
+
 def fit_lines(features: list[np.ndarray], labels: list[int], steps: int = 300, rate: float = 0.5,
               ridge: float = 1e-3) -> LineModel:
     """Fit the field to labelled texts by gradient ascent on its conditional likelihood.
 
-    ``features`` holds one array of line features for each text. A text's label is that of
-    all its lines; both kinds of text weigh the same in total.
+    ``features`` holds one array of line features for each text, none of them empty. A text's
+    label is that of all its lines; both kinds of text weigh the same in total.
     """
-    n, width = len(features), max(map(len, features))
-    x = np.zeros((n, width, len(LINE_FEATURES)))
-    there = np.zeros((n, width), bool)
-    for i, rows in enumerate(features):
-        x[i, :len(rows)], there[i, :len(rows)] = rows, True
+    size = np.array([len(rows) for rows in features])
+    x = np.concatenate(features)
     y = np.array(labels, float)
-    weight = np.where(y > 0, 0.5 / max(y.sum(), 1), 0.5 / max((1 - y).sum(), 1)) / there.sum(1)
-    both = there[:, 1:]
+    weight = np.repeat(np.where(y > 0, 0.5 / max(y.sum(), 1), 0.5 / max((1 - y).sum(), 1)) / size, size)
+    y = np.repeat(y, size)
+    follows = np.ones(len(x))               # 1 if the line before is of the same text
+    follows[np.cumsum(size) - size] = 0.0
+    followed = np.append(follows[1:], 0.0)
     emit, stay = np.zeros(len(LINE_FEATURES)), 0.0
+    ahead = behind = np.zeros(len(x))
     for _ in range(steps):
-        s = x @ emit
-        ahead, behind = np.zeros((n, width, 2)), np.zeros((n, width, 2))
-        ahead[:, 0, 1] = s[:, 0]
-        for k in range(1, width):
-            a = ahead[:, k - 1]
-            ahead[:, k, 0] = np.logaddexp(a[:, 0] + stay, a[:, 1])
-            ahead[:, k, 1] = np.logaddexp(a[:, 1] + stay, a[:, 0]) + s[:, k]
-        for k in range(width - 2, -1, -1):
-            b = behind[:, k + 1] + np.column_stack((np.zeros(n), s[:, k + 1]))
-            step = np.column_stack((np.logaddexp(b[:, 0] + stay, b[:, 1]), np.logaddexp(b[:, 1] + stay, b[:, 0])))
-            behind[:, k] = np.where(there[:, k + 1, None], step, 0.0)
-        joint = ahead + behind
-        total = np.logaddexp(joint[:, :, 0], joint[:, :, 1])
-        content = np.exp(joint[:, :, 1] - total)
-        after = behind[:, 1:] + np.stack((np.zeros_like(s[:, 1:]), s[:, 1:]), 2)
-        equal = np.exp(ahead[:, :-1, 0] + after[:, :, 0] + stay - total[:, :1]) + np.exp(
-            ahead[:, :-1, 1] + after[:, :, 1] + stay - total[:, :1])
-        gap = np.where(there, y[:, None] - content, 0.0) * weight[:, None]
-        emit += rate * 8 * (np.einsum("nk,nkf->f", gap, x) - ridge * emit)
-        stay += rate * (float((np.where(both, 1 - equal, 0.0) * weight[:, None]).sum()) - 0.1 * stay)
+        own = np.clip(np.tanh(x @ emit / 2), -1 + 1e-12, 1 - 1e-12)
+        pull = np.tanh(stay / 2)
+        ahead = settled(own, pull * follows, ahead)
+        behind = settled(own[::-1], pull * followed[::-1], behind[::-1])[::-1]
+        after = np.append(behind[1:], 0.0) * followed
+        content = (1 + (ahead + pull * after) / (1 + pull * ahead * after)) / 2
+        equal = (1 + (pull + ahead * after) / (1 + pull * ahead * after)) / 2
+        emit += rate * 8 * (((y - content) * weight) @ x - ridge * emit)
+        stay += rate * (float(((1 - equal) * followed * weight).sum()) - 0.1 * stay)
     return LineModel(tuple(map(float, emit)), float(stay))
 
 
-def learn_lines(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS, lines: int = 64) -> LineModel:
+def learn_lines(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> LineModel:
     """Train the field on at most about ``sample`` documents of each quality label.
 
-    ``labels`` holds (doc_id, quality 0 or 1). Only this training uses a sample, and of a
-    text only ``lines`` lines; without documents of both kinds it returns ``PLAIN_MODEL``.
+    ``labels`` holds (doc_id, quality 0 or 1). Only this training uses a sample, of whole
+    texts; without documents of both kinds it returns ``PLAIN_MODEL``.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1)).select("doc_id", "quality")
     sizes = {r["quality"]: r["count"] for r in known.groupBy("quality").count().collect()}
@@ -184,7 +190,7 @@ def learn_lines(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMEN
             found = Lines(Texts(batch.column("text")))
             quality = batch.column("quality").to_pylist()
             cuts = np.searchsorted(found.text, np.arange(batch.num_rows + 1))
-            rows = [(quality[i], found.features[a:min(b, a + lines)].astype("<f8").tobytes())
+            rows = [(quality[i], found.features[a:b].astype("<f8").tobytes())
                     for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
             yield pa.RecordBatch.from_pydict({"quality": pa.array([q for q, _ in rows], pa.int32()),
                                               "features": pa.array([f for _, f in rows], pa.binary())})

@@ -8,6 +8,7 @@ import html
 import json
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -18,15 +19,23 @@ from daybook.llm.words import slices
 RECORDS = ("warc_type string, record_id string, refers_to string, target_uri string, warc_date string, "
            "payload_digest string, content string, record binary")
 LINES = re.compile(rb"\r?\n")
-DROPPED = re.compile(r"<!--.*?-->|<(script|style|noscript|template|head)\b.*?</\1\s*>", re.DOTALL | re.IGNORECASE)
-BREAKS = re.compile(r"<(?:br|hr|/?(?:p|div|li|ul|ol|tr|table|h[1-6]|section|article|header|footer|nav|aside|main|pre|"
-                    r"blockquote|dl|dt|dd|figure|form|title))\b[^>]*>", re.IGNORECASE)
-TAGS = re.compile(r"</?[a-zA-Z!][^>]*>")
+# The rest of a tag: values in quotes may hold ">", and a tag left open ends with the page. So does everything
+# below, so that no page is searched twice from the same place.
+REST = r"""(?=[\s/>])(?:[^>=]+|=\s*(?:"[^"]*(?:"|\Z)|'[^']*(?:'|\Z))?)*+(?:>|\Z)"""
+HIDDEN = re.compile(rf"<!--.*?(?:-->|\Z)|(?P<start><(?P<tag>script|style|noscript|template|title){REST})"
+                    r"(?P<body>.*?)(?:</(?P=tag)\b[^>]*(?:>|\Z)|\Z)", re.DOTALL | re.IGNORECASE)
+BREAKS = re.compile(r"</?(?:br|hr|p|div|li|ul|ol|tr|table|h[1-6]|section|article|header|footer|nav|aside|main|pre|"
+                    rf"blockquote|dl|dt|dd|figure|form|body){REST}", re.IGNORECASE)
+CELLS = re.compile(rf"</?t[dh]{REST}", re.IGNORECASE)
+TAGS = re.compile(rf"</?[a-zA-Z!?][^\s/>]*{REST}")
+LINKED = re.compile(rf"<(a|img|link|script|iframe)({REST})", re.IGNORECASE)
+VALUES = re.compile(r"""([^\s=/>"']+)\s*=\s*("[^"]*"|'[^']*'|[^\s>]*)""")
 SPACES = re.compile(r"[ \t\r\f\v]+")
 BLANKS = re.compile(r" ?\n[\n ]*")
-TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.DOTALL | re.IGNORECASE)
-LINKS = re.compile(r"""<(a|img|link|script|iframe)\b[^>]*?\s(href|src)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.IGNORECASE)
+CHUNK = re.compile(rb"[ \t]*([0-9a-fA-F]+)[^\r\n]*\r?\n")
+ZLIB_FORMATS = {"gzip": (31,), "x-gzip": (31,), "deflate": (15, -15)}
+PLAIN = re.compile(r"text/|application/(?:json|xml|javascript)|[^;]*\+(?:json|xml)", re.IGNORECASE)
 
 
 def digest(data: bytes) -> str:
@@ -42,10 +51,67 @@ def split_head(data: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     return first.decode("utf-8", "replace"), [(k.strip(), v.strip()) for k, _, v in fields], body
 
 
-def plain_text(page: str) -> str:
-    """The readable text of an HTML page, a line for each block."""
-    text = TAGS.sub("", BREAKS.sub("\n", DROPPED.sub(" ", page)))
-    return BLANKS.sub("\n", SPACES.sub(" ", html.unescape(text))).strip()
+def without_chunks(data: bytes) -> bytes:
+    """The content of a chunked body; a body that isn't chunked after all comes back as it is."""
+    parts, at = [], 0
+    while size := CHUNK.match(data, at):
+        length = int(size[1], 16)
+        if not length:
+            return b"".join(parts)
+        parts.append(data[size.end():size.end() + length])
+        at = size.end() + length
+        at += 2 if data[at:at + 2] == b"\r\n" else data[at:at + 1] == b"\n"
+    # A record can be cut off inside its last chunk.
+    return b"".join(parts) if parts and at >= len(data) else data
+
+
+def inflated(data: bytes, formats: tuple[int, ...]) -> bytes:
+    """Compressed data unpacked, as far as it goes if cut off; data in none of the formats comes back as it is."""
+    for bits in formats:
+        parts, rest = [], data
+        try:
+            while rest:
+                unpacker = zlib.decompressobj(bits)
+                parts.append(unpacker.decompress(rest))
+                rest = unpacker.unused_data
+        except zlib.error:
+            pass
+        if any(parts):
+            return b"".join(parts)
+    return data
+
+
+def decoded(payload: bytes, headers: dict[str, str]) -> bytes | None:
+    """The payload without its transfer and content encodings; None if one of them is unknown here.
+
+    Archives often store a payload decoded and keep the headers, so each step is taken only if the data fit it.
+    """
+    if "chunked" in headers.get("transfer-encoding", "").lower():
+        payload = without_chunks(payload)
+    for name in reversed(headers.get("content-encoding", "").lower().split(",")):
+        name = name.strip()
+        if name in ZLIB_FORMATS:
+            payload = inflated(payload, ZLIB_FORMATS[name])
+        elif name not in ("", "identity"):
+            return None
+    return payload
+
+
+def read_page(page: str) -> tuple[str, str | None, list[dict[str, str]]]:
+    """The readable text of an HTML page, a line for each block, its title and its links."""
+    titles = []
+
+    def hide(found: re.Match) -> str:
+        if (found["tag"] or "").lower() == "title":
+            titles.append(html.unescape(found["body"]).strip())
+        return found["start"] or ""
+
+    page = HIDDEN.sub(hide, page)
+    links = [{"path": f"{tag.lower()}@{name.lower()}", "url": html.unescape(value.strip("\"'")).strip()}
+             for tag, rest in LINKED.findall(page) for name, value in VALUES.findall(rest)
+             if name.lower() in ("href", "src")]
+    text = TAGS.sub("", CELLS.sub(" ", BREAKS.sub("\n", page)))
+    return BLANKS.sub("\n", SPACES.sub(" ", html.unescape(text))).strip(), titles[0] if titles else None, links
 
 
 def build(kind: str, source: dict[str, str], content_type: str, block: bytes) -> tuple[dict, bytes]:
@@ -69,25 +135,29 @@ def derived(record: bytes) -> list[tuple]:
     if source.get("content-length", "").isdigit():
         http = http[:int(source["content-length"])]
     status, headers, payload = split_head(http)
-    kind = next((v for k, v in headers if k.lower() == "content-type"), "")
-    found = CHARSET.search(kind) or CHARSET.search(payload[:2048].decode("latin-1"))
+    named = {k.lower(): v for k, v in headers}
+    kind = named.get("content-type", "")
+    body = decoded(payload, named)
+    found = CHARSET.search(kind) or CHARSET.search((body or b"")[:2048].decode("latin-1"))
     try:
-        page = payload.decode(found[1] if found else "utf-8", "replace")
+        text = (body or b"").decode(found[1] if found else "utf-8", "replace")
     except LookupError:
-        page = payload.decode("utf-8", "replace")
-    title = TITLE.search(page)
+        text = (body or b"").decode("utf-8", "replace")
+    title, links = None, []
+    if not kind.strip() or "html" in kind.lower():
+        text, title, links = read_page(text)
+    elif not PLAIN.match(kind.strip()):
+        text = ""
     payload_digest = source.get("warc-payload-digest") or digest(payload)
     metadata = json.dumps({
         "WARC-Header": dict(warc), "HTTP-Status": status, "HTTP-Headers": headers, "Payload-Digest": payload_digest,
-        "Payload-Length": len(payload), "Title": html.unescape(title[1]).strip() if title else None,
-        "Links": [{"path": f"{tag.lower()}@{name.lower()}", "url": html.unescape(url.strip("\"'"))}
-                  for tag, name, url in LINKS.findall(page)]}, ensure_ascii=False)
+        "Payload-Length": len(payload), "Title": title, "Links": links}, ensure_ascii=False)
     out = []
-    for kind, content_type, text in (("metadata", "application/json", metadata), ("conversion", "text/plain", plain_text(page))):
-        text = text.encode("utf-8", "replace").decode()
-        fields, whole = build(kind, source, content_type, text.encode())
+    for kind, content_type, content in (("metadata", "application/json", metadata), ("conversion", "text/plain", text)):
+        content = content.encode("utf-8", "replace").decode()
+        fields, whole = build(kind, source, content_type, content.encode())
         out.append((kind, fields["WARC-Record-ID"], fields.get("WARC-Refers-To"), fields.get("WARC-Target-URI"),
-                    fields.get("WARC-Date"), payload_digest, text, whole))
+                    fields.get("WARC-Date"), payload_digest, content, whole))
     return out
 
 
@@ -95,7 +165,9 @@ def derivatives(responses: DataFrame) -> DataFrame:
     """Two derived records for every response record in the binary column ``record``.
 
     ``metadata`` tells the source's WARC and HTTP headers, title and links as JSON;
-    ``conversion`` is its plain text. Both name the response they refer to. ``record`` is the
+    ``conversion`` is its plain text: the readable text of an HTML page, other text as it is, and
+    nothing for images and the like. Chunked, gzip and deflate bodies are decoded first; a body
+    in another encoding has no text. Both name the response they refer to. ``record`` is the
     whole derived record, so that records written one after another make a WARC file. Other
     columns are kept, but for those named like a result. A null record gives no rows, and
     an empty or broken one gives records with what could be read.

@@ -71,6 +71,36 @@ def test_best_labels_equal_all_labellings():
         assert math.isclose(value(quality.best_labels(scores, stay)), best)
 
 
+def test_line_weights_follow_the_likelihood_of_whole_texts():
+    rng = np.random.default_rng(5)
+    texts = [np.column_stack((np.ones(n), rng.random((n, 7)))) for n in (1, 2, 5, 3, 4)]
+    labels = [1, 0, 1, 0, 1]
+
+    def likelihood(weights: np.ndarray) -> float:
+        """By a sum over all labellings, with the penalties of the fit."""
+        emit, stay, total = weights[:-1], weights[-1], 0.0
+        for rows, label in zip(texts, labels):
+            scores, n = rows @ emit, len(rows)
+            every = [[i >> k & 1 for k in range(n)] for i in range(1 << n)]
+            value = [scores @ x + stay * sum(a == b for a, b in zip(x, x[1:])) for x in every]
+            own = label * scores.sum() + stay * (n - 1)
+            total += (own - np.log(np.exp(value).sum())) * 0.5 / labels.count(label) / n
+        return total - 1e-2 * emit @ emit / 2 - 0.1 * stay ** 2 / 2
+
+    model = quality.fit_lines(texts, labels, steps=6000, rate=0.05, ridge=1e-2)
+    best = np.array([*model.emit, model.stay])
+    around = [likelihood(best + step) for k in range(9) for step in (0.01 * np.eye(9)[k], -0.01 * np.eye(9)[k])]
+    assert likelihood(best) > max(around)
+
+
+def test_late_lines_change_the_weights(spark):
+    body = "\n".join(f"line {k} of some ordinary text with words" for k in range(80))
+    labels = spark.createDataFrame([(i, i % 2) for i in range(20)], "doc_id long, quality int")
+    model = lambda footer: quality.learn_lines(spark.createDataFrame(
+        [(i, body if i % 2 else f"{body}\n{footer}") for i in range(20)], "doc_id long, text string"), labels)
+    assert model("### $$$ | HOME | LOGIN ###").emit != model("another ordinary line with words").emit
+
+
 def test_packing_gives_every_token_once(docs, nothing):
     rows = packing.pack(docs, TOKENIZER).collect()
     tokenizer = Tokenizer.from_file(TOKENIZER)
@@ -106,6 +136,18 @@ def test_encoder_equals_tokenizer_for_every_latin_letter():
     assert not wrong
 
 
+def test_encoder_gives_control_strings_their_ids_or_reads_them_as_text():
+    # Texts made up to hold the tokenizer's control strings.
+    texts = ["plain one", "a <|endoftext|> b", None, "", "<|startoftext|><|endoftext|>", "x<|ENDOFTEXT|>y 12", "last's 1"]
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    for controls in (True, False):
+        tokenizer.encode_special_tokens = not controls
+        ids, offsets = packing.Encoder(TOKENIZER, controls).encode(Texts(pa.array(texts)), packing.END_ID)
+        want = [[*tokenizer.encode(t or "", add_special_tokens=False).ids, packing.END_ID] for t in texts]
+        assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == want
+        assert len(want[1]) == (4 if controls else 9)
+
+
 def test_best_two_fit_swaps_the_smallest_for_two():
     sequence, _ = packing.best_two_fit(np.array([6, 3, 2, 2, 7]), 10)
     assert sorted(Counter(sequence.tolist()).values()) == [2, 3]        # 7 + 3 and 6 + 2 + 2

@@ -1,9 +1,11 @@
 """Vectors, conversations and archive records, all made up for these tests."""
 
 import base64
+import gzip
 import hashlib
 import json
 import os
+import zlib
 
 import numpy as np
 
@@ -73,3 +75,42 @@ def test_archive_records(spark):
     _, fields, block = warc.split_head(bytes(text["record"]))
     assert block == text["content"].encode() + b"\r\n\r\n" and dict(fields)["Content-Length"] == str(len(text["content"]))
     assert warc.derivatives(table.limit(0)).count() == 0
+
+
+def plain(headers: str, body: bytes) -> str:
+    """The text that a response with these headers and this body is converted to."""
+    http = f"HTTP/1.1 200 OK\r\n{headers}\r\n\r\n".encode() + body
+    return next(row[6] for row in warc.derived(b"WARC/1.0\r\nWARC-Type: response\r\n\r\n" + http) if row[0] == "conversion")
+
+
+def chunked(body: bytes, size: int) -> bytes:
+    parts = [body[i:i + size] for i in range(0, len(body), size)]
+    return b"".join(b"%x;note=1\r\n%s\r\n" % (len(p), p) for p in [*parts, b""])
+
+
+def test_archive_bodies_are_decoded():
+    page = "<p>Grüße</p><p>two</p>".encode()
+    html = "Content-Type: text/html; charset=utf-8"
+    want = "Grüße\ntwo"
+    assert plain(f"{html}\r\nContent-Encoding: gzip", gzip.compress(page)) == want
+    assert plain(f"{html}\r\nContent-Encoding: gzip", gzip.compress(page[:9]) + gzip.compress(page[9:])) == want
+    assert plain(f"{html}\r\nContent-Encoding: deflate", zlib.compress(page)) == want
+    assert plain(f"{html}\r\nContent-Encoding: deflate", zlib.compress(page, wbits=-15)) == want
+    assert plain(f"{html}\r\nTransfer-Encoding: chunked", chunked(page, 5)) == want
+    assert plain(f"{html}\r\nTransfer-Encoding: chunked\r\nContent-Encoding: gzip", chunked(gzip.compress(page), 7)) == want
+    # Headers kept from the wire beside a body stored decoded.
+    assert plain(f"{html}\r\nTransfer-Encoding: chunked\r\nContent-Encoding: gzip", page) == want
+    assert plain(f"{html}\r\nContent-Encoding: br", b"\x8b\x00\x80") == ""
+    assert plain("Content-Type: text/plain", b"a < b\n<p>") == "a < b\n<p>"
+    assert plain("Content-Type: image/png", b"\x89PNG") == ""
+
+
+def test_archive_pages_with_odd_markup():
+    html = "Content-Type: text/html"
+    assert plain(html, b'<a title="a > b">x</a>') == "x"
+    assert plain(html, b"<p don't>x<b title='>'>y</b><a href=") == "xy"
+    assert plain(html, b"seen<script>never seen") == "seen"
+    assert plain(html, b"<a " * 300_000) == ""
+    assert plain(html, b"<table><tr><td>a</td><td>b</td></tr><tr><td>c") == "a b\nc"
+    assert plain(html, b"<noscript><p>no</noscript>yes<template><div>no</div></template> &lt;b&gt;") == "yes <b>"
+    assert plain(html, b"<title>one</title><svg><title>two</title></svg>3 < 4") == "3 < 4"
