@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.operators import audits as A
 from daybook.operators import delivered as D
 from daybook.operators import reconcile as R
+from daybook.operators import snapshots as S
 from daybook.plans import delivered as dlv
 from daybook.plans import reconciliation as rec
 from daybook.plans import snapshots as snap
 from daybook.plans.landing import scan
 from daybook.session import materialize
+from daybook.sources import store
+from daybook.tables import Tables, read_table
 
 # The columns each snapshot contributes to the checks (as child or parent).
 _AUDIT_COLUMNS = {
@@ -30,10 +36,13 @@ _AUDIT_COLUMNS = {
 
 
 PARENTS = {"accounts", "clients", "securities"}
+CHILD_DAYS = {fk.child: fk.child_day for fk in A.SNAPSHOT_FOREIGN_KEYS}
+STORED_AUDIT = "check_name string, key_value string, child_rows bigint, day date"
 
 
-def audit_tables(spark: SparkSession, folder: str, stored: str | None = None) -> dict[str, DataFrame]:
-    """Key columns of every snapshot over all days.
+def audit_tables(spark: SparkSession, folder: str | Tables, stored: str | None = None,
+                 days: Iterable[dt.date] | None = None) -> dict[str, DataFrame]:
+    """Key columns of every snapshot over all days, or over ``days`` and the rows without a day.
 
     Parent tables, read by several checks, are materialized once; each child is read by
     its own checks only. KYC and restrictions come from the stored tables under ``stored``, or
@@ -55,6 +64,9 @@ def audit_tables(spark: SparkSession, folder: str, stored: str | None = None) ->
     for name, build in builders.items():
         cols = list(dict.fromkeys(_AUDIT_COLUMNS[name] + [A.DAY]))
         keys = build(spark, folder).select(*cols)
+        if days is not None:
+            day = F.col(CHILD_DAYS.get(name, A.DAY))
+            keys = keys.filter(day.isin(list(days)) | day.isNull())
         tables[name] = materialize(keys) if name in PARENTS else keys
     return tables
 
@@ -63,10 +75,38 @@ def snapshot_foreign_key_audit(spark: SparkSession, folder: str) -> DataFrame:
     return A.snapshot_foreign_key_audit(audit_tables(spark, folder))
 
 
-def audit_outcomes(spark: SparkSession, folder: str, reconciliation: rec.Reconciliation | None = None,
-                   stored: str | None = None) -> DataFrame:
-    """Every audit of a daily run with its violation count and outcome; for ``stored`` see ``audit_tables``."""
-    fk = A.snapshot_foreign_key_audit(audit_tables(spark, folder, stored))
+def touched_days(spark: SparkSession, folder: str | Tables, delivered: Iterable[str], today: str = S.TODAY) -> set[dt.date]:
+    """The as-of days ``delivered`` and all process dates that their trade and transaction files report."""
+    delivered = {str(d) for d in delivered}
+    found = {dt.date.fromisoformat(d) for d in delivered}
+    for table, columns in (("bronze_trades", S.trades_columns), ("bronze_transactions", S.transactions_columns)):
+        rows = read_table(spark, folder, table).filter(F.col(A.DAY).isin([dt.date.fromisoformat(d) for d in delivered]))
+        found |= {r[0] for r in rows.select(dict(columns(today))["process_date"]).distinct().collect()}
+    return found - {None}
+
+
+def store_foreign_key_audit(spark: SparkSession, folder: str | Tables, path: str, delivered: Iterable[str],
+                            stored: str | None = None, today: str = S.TODAY) -> DataFrame:
+    """Bring the stored violations of the same-day foreign keys up to date; returns those of all days.
+
+    A check compares rows of one day only, so a day's result holds until a child or a parent of
+    that day changes. ``delivered`` names the as-of days that got new files since the last call:
+    they, and the process dates in their files, are checked again and replace their partitions.
+    The first call checks every day. For ``stored`` see ``audit_tables``.
+    """
+    if not store.path_exists(spark, path):
+        store.overwrite(A.snapshot_foreign_key_audit(audit_tables(spark, folder, stored)), path, ["day"])
+    else:
+        days = sorted(touched_days(spark, folder, delivered, today))
+        found = A.snapshot_foreign_key_audit(audit_tables(spark, folder, stored, days))
+        store.replace_partitions(found, path, "day", [*map(str, days), None])
+    return spark.read.schema(STORED_AUDIT).parquet(path).select("check_name", "day", "key_value", "child_rows")
+
+
+def audit_outcomes(spark: SparkSession, folder: str | Tables, reconciliation: rec.Reconciliation | None = None,
+                   fk: DataFrame | None = None) -> DataFrame:
+    """Every audit of a daily run with its violation count and outcome; ``fk`` are known foreign-key violations."""
+    fk = fk or A.snapshot_foreign_key_audit(audit_tables(spark, folder))
     sums = {r["check_name"]: int(r["v"]) for r in
             fk.groupBy("check_name").agg(F.sum("child_rows").alias("v")).collect()}
     results = [A.AuditResult(c.check_name, False, sums.get(c.check_name, 0)) for c in A.SNAPSHOT_FOREIGN_KEYS]

@@ -10,7 +10,8 @@
    own process dates, and counted in the report; trades are replaced for every process date that
    the delivered files report. Then merge the day into the type 2 histories of
    accounts and clients.
-3. Rebuild cancellation pairs and key statuses in full, run the audit gate, and only then
+3. Rebuild cancellation pairs and key statuses in full, check the foreign keys of the days that
+   changed, run the audit gate, and only then
    write the reconciliation tables and the effective-transactions table. A failing
    blocking audit stops the run here; the report names it.
 4. Overwrite the data-quality violations table for the latest delivered day.
@@ -122,7 +123,9 @@ def run_day(spark: SparkSession, folder: str | Tables, warehouse_root: str, day:
         report.append(("history", path.rsplit("/", 1)[1], store.read_table(spark, path).count()))
 
     r = rec.reconcile(spark, folder, today=today)
-    outcomes = audit_jobs.audit_outcomes(spark, folder, r, kept)
+    delivered = {str(day)}.union(*late.values())
+    fk = audit_jobs.store_foreign_key_audit(spark, folder, f"{wh.root}/validations/foreign_keys", delivered, kept, today)
+    outcomes = audit_jobs.audit_outcomes(spark, folder, r, fk)
     try:
         A.enforce(outcomes)
     except A.AuditFailure:

@@ -7,7 +7,8 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from daybook.operators import audits as A
-from daybook.plans import daily
+from daybook.plans import audits, daily
+from daybook.plans.ingest import Warehouse
 from daybook.sources import store
 from daybook.tables import Tables
 from landing_rows import LISTING, landing_file
@@ -70,9 +71,9 @@ def test_late_transactions_and_trades_reach_their_process_dates(spark, small):
     assert sorted((r["trade_number"], str(r["process_date"])) for r in trades) == [(987654, "2026-02-24"), (987655, "2026-02-25")]
 
 
-def stored_files(root, table):
+def stored_files(root, table, layer="silver"):
     """The data files of a stored table by partition, with the times at which they were written."""
-    return {(p.parent.name, p.name): p.stat().st_mtime_ns for p in Path(root, "silver", table).glob("*/*.parquet")}
+    return {(p.parent.name, p.name): p.stat().st_mtime_ns for p in Path(root, layer, table).glob("*/*.parquet")}
 
 
 def test_a_second_day_touches_only_its_own_days(spark, small):
@@ -80,7 +81,9 @@ def test_a_second_day_touches_only_its_own_days(spark, small):
     root = tempfile.mkdtemp(prefix="daybook-daily-")
     daily.run_day(spark, Tables(small, {"landing_files": listing}), root, "2026-02-25")
     before = {name: stored_files(root, name) for name in ("accounts_snapshot", "clients_snapshot", "transactions_snapshot")}
-    more = listing.union(spark.createDataFrame([landing_file("transactions", TRANSACTION, "260227999")], LISTING))
+    checked = stored_files(root, "foreign_keys", "validations")
+    # Made-up: the new file names a security that no day has.
+    more = listing.union(spark.createDataFrame([landing_file("transactions", TRANSACTION | {"cusip": "NOSUCHONE"}, "260227999")], LISTING))
     report = daily.run_day(spark, Tables(small, {"landing_files": more}), root, "2026-02-26")
     assert ("ingest", "loaded_files", 1) in report
     assert all(rows == 0 for step, table, rows in report if step == "late delivery" and table != "trades_snapshot")
@@ -88,3 +91,11 @@ def test_a_second_day_touches_only_its_own_days(spark, small):
         after = stored_files(root, name)
         assert before[name].items() <= after.items()
         assert {day for day, _ in after.keys() - before[name].keys()} == {"__data_as_of_date=2026-02-26"}
+
+    rechecked = stored_files(root, "foreign_keys", "validations")
+    assert any(checked[f] == rechecked.get(f) for f in checked) and "day=2026-02-26" in {d for d, _ in rechecked.keys() - checked.keys()}
+    given = daily.with_loaded(spark, Tables(small, {"landing_files": more}), Warehouse(root))
+    whole = A.snapshot_foreign_key_audit(audits.audit_tables(spark, given, f"{root}/silver"))
+    kept = spark.read.schema(audits.STORED_AUDIT).parquet(f"{root}/validations/foreign_keys").select(whole.columns)
+    assert sorted(map(str, kept.collect())) == sorted(map(str, whole.collect()))
+    assert kept.filter("key_value = 'NOSUCHONE'").count() == 1
