@@ -30,7 +30,7 @@ CELLS = re.compile(rf"</?t[dh]{REST}", re.IGNORECASE)
 TAGS = re.compile(rf"</?[a-zA-Z!?][^\s/>]*{REST}")
 LINKED = re.compile(rf"<(a|img|link|script|iframe)({REST})", re.IGNORECASE)
 VALUES = re.compile(r"""([^\s=/>"']+)\s*=\s*("[^"]*"|'[^']*'|[^\s>]*)""")
-SPACES = re.compile(r"[ \t\r\f\v]+")
+SPACES = re.compile(r"[\t\r\f\v][ \t\r\f\v]*| [ \t\r\f\v]+")     # a single space stays
 BLANKS = re.compile(r" ?\n[\n ]*")
 CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.IGNORECASE)
 CHUNK = re.compile(rb"[ \t]*([0-9a-fA-F]+)[^\r\n]*\r?\n")
