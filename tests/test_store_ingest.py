@@ -136,6 +136,11 @@ def test_compaction_keeps_every_row_in_fewer_files(spark, odd):
     assert compacted.count() == table.count() and compacted.exceptAll(table).isEmpty()
 
 
+def test_compaction_writes_each_file_by_a_task_of_its_own(spark, odd):
+    files = [f.rsplit("/", 1)[1] for f in bronze_compaction(spark, odd).inputFiles()]
+    assert len(files) > 1 and len({f.split("-")[1] for f in files}) == len(files)
+
+
 def test_a_day_of_trades_reads_only_the_files_that_report_it(spark):
     days = [f"2026-02-{n:02}" for n in (2, 3, 4, 5)]
     # Made-up trades: each file reports its own day, and that of 4 February also one of 2 February.
