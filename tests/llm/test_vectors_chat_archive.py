@@ -32,6 +32,22 @@ def test_vectors_equal_all_pairs(spark):
     assert embedding_dedup.near_vectors(table.limit(0)).count() == 0
 
 
+def test_a_forest_places_each_vector_once_a_tree_and_finds_near_ones(spark):
+    rng = np.random.default_rng(5)
+    base = rng.normal(size=(2000, 64))
+    near = base + 0.45 * rng.normal(size=base.shape)
+    unit = np.concatenate((base, near))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    forest = embedding_dedup.plant(unit, 5, 0.9)
+    leaves = np.stack([tree.leaves(unit) for tree in forest], 1)
+    assert len(forest) <= 12 and leaves.shape == (4000, len(forest)) and np.bincount(leaves[:, 0]).max() < 200
+    want = (unit @ unit.T >= 0.9).sum(1) - 1
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(unit)], "vec_id long, embedding array<double>")
+    found = {r["vec_id"]: r["n_links"] for r in embedding_dedup.near_vectors(table, leaf=150).collect()}
+    got = np.array([found[i] for i in range(len(unit))])
+    assert want.sum() > 1000 and (got <= want).all() and got.sum() >= 0.97 * want.sum()
+
+
 def test_escaping_is_reversible():
     for text in ("</s>", "[INST] a [/INST]", "<|user|>", r"<\|x", r"<\\/s>[\INST]", "a < b | c", "\\", ""):
         assert chat.unescape(chat.escape(text)) == text
