@@ -32,6 +32,20 @@ def test_each_foreign_key_check_finds_its_missing_parent(spark):
                          for row in [(fk.check_name, DAY, "2", 2), (fk.check_name, NEXT, "1", 1)])
 
 
+def test_audits_run_in_tasks_of_bounded_input(spark, monkeypatch):
+    keys, seen = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"), []
+    before = [spark.conf.get(k) for k in keys]
+
+    def found(*_):
+        seen.append([spark.conf.get(k) for k in keys])
+        return spark.range(1)
+
+    monkeypatch.setattr(audits, "audit_tables", lambda *_: {})
+    monkeypatch.setattr(audits.A, "snapshot_foreign_key_audit", found)
+    audits.snapshot_foreign_key_audit(spark, "")
+    assert seen == [["32m", "16m"]] and [spark.conf.get(k) for k in keys] == before
+
+
 TRANSACTION = {"account_number": "001-TEST-A", "process_date": "02/26/26", "trade_date": "02/26/26",
                "settlement_date": "02/27/26", "currency": "C", "transaction_code": "BUY-Buy", "cusip": "NEWCUSIP1",
                "transaction_cancelled": "N", "quantity": "10-", "cash_amount": "5.00", "cost": "5.00",
