@@ -42,8 +42,10 @@ def test_audits_run_in_tasks_of_bounded_input(spark, monkeypatch):
 
     monkeypatch.setattr(audits, "audit_tables", lambda *_: {})
     monkeypatch.setattr(audits.A, "snapshot_foreign_key_audit", found)
+    monkeypatch.setattr(audits, "audit_outcomes", found)
     audits.snapshot_foreign_key_audit(spark, "")
-    assert seen == [["32m", "16m"]] and [spark.conf.get(k) for k in keys] == before
+    audits.snapshot_audit_gate(spark, "")
+    assert seen == [["32m", "16m"]] * 2 and [spark.conf.get(k) for k in keys] == before
 
 
 TRANSACTION = {"account_number": "001-TEST-A", "process_date": "02/26/26", "trade_date": "02/26/26",
