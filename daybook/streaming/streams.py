@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from daybook.operators import snapshots as S
 from daybook.plans.ingest import Warehouse, ingest
+from daybook.session import small_tasks
 from daybook.sources import store
 
 MAX_FILES_PER_BATCH = 50
@@ -57,7 +58,8 @@ def transactions_dedup_stream(rows: DataFrame, table_path: str, checkpoint_dir:
                         "__source_file")
 
     def merge_batch(batch: DataFrame, epoch_id: int) -> None:
-        store.upsert_latest(batch, table_path, S.TRANSACTION_KEY, "process_date")
+        with small_tasks(batch.sparkSession):     # a batch is merged with all stored rows of the dates it touches
+            store.upsert_latest(batch, table_path, S.TRANSACTION_KEY, "process_date")
 
     query = (typed.writeStream.foreachBatch(merge_batch)
              .option("checkpointLocation", checkpoint_dir)
