@@ -2,8 +2,8 @@
 
 A version is a stretch of consecutive snapshot dates on which a key is present with an
 unchanged row hash. The one-pass build numbers the distinct snapshot dates, compares
-each row with the key's previous row (``lag`` over the key's days), and turns a running
-count of breaks into version ids. Windows are partitioned by key, so a key's work is
+each row with the key's previous row (``lag`` over the key's days), and keeps the first row
+of each version, with the date of its last. Windows are partitioned by key, so a key's work is
 bounded by the number of snapshot dates.
 """
 
@@ -54,19 +54,17 @@ def scd2_history(snapshot: DataFrame, key: str, excluded: Sequence[str] = SYSTEM
     prev_hash = F.lag("scd_hash").over(by_key)
     starts = (prev_number.isNull() | (prev_number != F.col("snapshot_number") - 1)
               | (prev_hash != F.col("scd_hash")))
-    flagged = rows.withColumn("__starts", F.when(starts, 1).otherwise(0))
-    versioned = flagged.withColumn(
-        "__version", F.sum("__starts").over(by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    versions = versioned.groupBy(key, "__version").agg(
-        F.min_by(F.struct(*[F.col(f"`{c}`") for c in value_columns if c != key], F.col("scd_hash")),
-                 F.col("snapshot_number")).alias("v"),
-        F.min("snapshot_date").alias("valid_from"),
-        F.max("snapshot_number").alias("last_number"))
+    flagged = rows.withColumn("__starts", starts)
+    edges = (flagged.withColumn("__ends", F.coalesce(F.lead("__starts").over(by_key), F.lit(True)))
+             .filter("__starts OR __ends"))
+    # After a first row that is not also the last one, the next edge is the version's last row.
+    last = F.when(F.col("__ends"), F.col("snapshot_number")).otherwise(F.lead("snapshot_number").over(by_key))
+    versions = edges.withColumn("last_number", last).filter("__starts")
     following = dates.select(F.col("snapshot_number").alias("last_number"),
                              F.col("next_snapshot_date").alias("valid_to"))
     return (versions.join(F.broadcast(following), "last_number", "left")
-            .select(*[F.col(key) if c == key else F.col(f"v.`{c}`").alias(c) for c in value_columns],
-                    F.col("v.scd_hash").alias("scd_hash"), "valid_from", "valid_to"))
+            .select(*[F.col(f"`{c}`") for c in value_columns], "scd_hash",
+                    F.col("snapshot_date").alias("valid_from"), "valid_to"))
 
 
 def scd2_merge(history: DataFrame, day_snapshot: DataFrame, key: str, day: str,

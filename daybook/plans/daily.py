@@ -22,6 +22,7 @@ Returns one row per step and table with the number of rows written.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,8 @@ from daybook.sources import store
 from daybook.sources.feeds import FEEDS
 from daybook.tables import BRONZE_TABLES, Tables, feed_of
 
+PARALLEL_STEPS = 4
+
 
 def loaded_rows(spark: SparkSession, warehouse: I.Warehouse, table: str, today: str) -> DataFrame:
     """The committed rows of a bronze table, with the reasons in ``errors`` why they could not be typed.
@@ -79,6 +82,31 @@ def late_days(spark: SparkSession, warehouse: I.Warehouse, loaded_at: dt.datetim
     return found
 
 
+def snapshot_step(spark: SparkSession, folder: str | Tables, warehouse: I.Warehouse, name: str, day: str,
+                  late: list[str], today: str) -> list[tuple[str, str, int]]:
+    """Store one snapshot for ``day`` and the ``late`` days; returns its lines of the report."""
+    path, report = f"{warehouse.root}/silver/{name}", []
+    for earlier in late if name != "trades_snapshot" else []:
+        report.append(("late delivery", name, store_snapshot(spark, folder, name, path, earlier, earlier, today).count()))
+    out = store_snapshot(spark, folder, name, path, day, day, today)
+    report.append(("snapshot", name, out.count()))
+    if name == "trades_snapshot":
+        rows = store_reported_trades(spark, folder, path, [str(day), *late], today)
+        other = ~F.col("process_date").eqNullSafe(F.lit(str(day)).cast("date"))
+        report.append(("late delivery", name, rows.filter(other).count()))
+    if name == "transactions_snapshot":
+        report.append(("snapshot", "late_transactions", S.late_transactions(out, day, day).count()))
+    return report
+
+
+def history_step(spark: SparkSession, folder: str | Tables, warehouse: I.Warehouse, name: str, key: str, day: str,
+                 late: list[str], today: str) -> list[tuple[str, str, int]]:
+    """Bring the type 2 history of one snapshot up to ``day``; returns its line of the report."""
+    path = f"{warehouse.root}/silver/{name.removesuffix('s_snapshot')}_history"
+    store_history(spark, BACKFILL_JOBS[name][0](spark, folder, today=today), key, path, day, late)
+    return [("history", path.rsplit("/", 1)[1], store.read_table(spark, path).count())]
+
+
 def run_day(spark: SparkSession, folder: str | Tables, warehouse_root: str, day: str | None = None,
             run_id: str = "daily", today: str = S.TODAY) -> list[tuple[str, str, int]]:
     wh = I.Warehouse(warehouse_root)
@@ -103,28 +131,22 @@ def run_day(spark: SparkSession, folder: str | Tables, warehouse_root: str, day:
     store_delivered(landing, holidays, kept, today)
     day = day or Q.latest_delivered_day(spark, folder)
     late = late_days(spark, wh, loaded.loaded_at, day)
-    for name in BACKFILL_JOBS:
-        for earlier in late.get(name, []) if name != "trades_snapshot" else []:
-            rows = store_snapshot(spark, folder, name, f"{wh.root}/silver/{name}", earlier, earlier, today).count()
-            report.append(("late delivery", name, rows))
-        out = store_snapshot(spark, folder, name, f"{wh.root}/silver/{name}", day, day, today)
-        report.append(("snapshot", name, out.count()))
-        if name == "trades_snapshot":
-            rows = store_reported_trades(spark, folder, f"{wh.root}/silver/{name}", [str(day), *late.get(name, [])], today)
-            other = ~F.col("process_date").eqNullSafe(F.lit(str(day)).cast("date"))
-            report.append(("late delivery", name, rows.filter(other).count()))
-        if name == "transactions_snapshot":
-            report.append(("snapshot", "late_transactions", S.late_transactions(out, day, day).count()))
-
-    for name, key in (("accounts_snapshot", "account_number"), ("clients_snapshot", "client_code")):
-        path = f"{wh.root}/silver/{name.removesuffix('s_snapshot')}_history"
-        store_history(spark, BACKFILL_JOBS[name][0](spark, folder, today=today), key, path, day,
-                      late.get(name, []))
-        report.append(("history", path.rsplit("/", 1)[1], store.read_table(spark, path).count()))
-
-    r = rec.reconcile(spark, folder, today=today)
+
+    # The transactions, the histories and the day's snapshots are built from the bronze tables alone, each into
+    # tables of its own. Submitted together, one's last tasks don't leave the cluster idle.
+    with ThreadPoolExecutor(PARALLEL_STEPS) as pool:
+        reconciled = pool.submit(rec.reconcile, spark, folder, today=today)
+        histories = [pool.submit(history_step, spark, folder, wh, name, key, day, late.get(name, []), today)
+                     for name, key in (("accounts_snapshot", "account_number"), ("clients_snapshot", "client_code"))]
+        snapshots = [pool.submit(snapshot_step, spark, folder, wh, name, day, late.get(name, []), today)
+                     for name in BACKFILL_JOBS]
+        for step in snapshots + histories:
+            report += step.result()
+        r = reconciled.result()
+
     delivered = {str(day)}.union(*late.values())
-    fk = audit_jobs.store_foreign_key_audit(spark, folder, f"{wh.root}/validations/foreign_keys", delivered, kept, today)
+    fk = audit_jobs.store_foreign_key_audit(spark, folder, f"{wh.root}/validations/foreign_keys", delivered, kept, today,
+                                            {"transactions": r.enriched})
     outcomes = audit_jobs.audit_outcomes(spark, folder, r, fk)
     try:
         A.enforce(outcomes)

@@ -48,6 +48,26 @@ def test_audits_run_in_tasks_of_bounded_input(spark, monkeypatch):
     assert seen == [["32m", "16m"]] * 2 and [spark.conf.get(k) for k in keys] == before
 
 
+def test_the_stored_audit_reads_known_snapshots_in_tasks_of_bounded_input(spark, monkeypatch):
+    known = {"transactions": spark.createDataFrame([(DAY, "1", "2", NEXT)], f"{A.DAY} date, account_number string, cusip string, process_date date")}
+    seen = []
+
+    def built(*_):
+        seen.append(spark.conf.get("spark.sql.files.maxPartitionBytes"))
+        return spark.createDataFrame([], ", ".join([f"{A.DAY} date", "process_date date", *(
+            f"{c} string" for c in ("client_code", "account_number", "cusip", "other_side_account_number"))]))
+
+    for name in ("accounts", "clients", "addresses", "associated_parties", "positions", "securities", "trades"):
+        monkeypatch.setattr(audits.snap, f"{name}_snapshot", built)
+    monkeypatch.setattr(audits.snap, "transactions_snapshot", None)      # known, so it must not be built again
+    monkeypatch.setattr(audits.dlv, "stored_snapshot", built)
+    path = tempfile.mkdtemp(prefix="daybook-audit-") + "/foreign_keys"
+    found = audits.store_foreign_key_audit(spark, "", path, [], "stored", known=known)
+    assert sorted(tuple(r) for r in found.collect()) == [
+        ("transactions.account_number", NEXT, "1", 1), ("transactions.cusip", NEXT, "2", 1)]
+    assert set(seen) == {"32m"}
+
+
 TRANSACTION = {"account_number": "001-TEST-A", "process_date": "02/26/26", "trade_date": "02/26/26",
                "settlement_date": "02/27/26", "currency": "C", "transaction_code": "BUY-Buy", "cusip": "NEWCUSIP1",
                "transaction_cancelled": "N", "quantity": "10-", "cash_amount": "5.00", "cost": "5.00",
